@@ -180,3 +180,27 @@ def symbol_exchange_overlap(prices: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trades"),
     )
     return grouped.where(F.size("exchanges") >= 2)
+
+
+def approx_distinct_symbols_by_year(prices: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Per year (text; null dates form a null year): HyperLogLog++ estimate of distinct symbols.
+
+    Null symbols are not counted, so a year of only null symbols gives 0.
+    """
+    rows = prices.select(year_text(F.col("trade_date")).alias("year"), "stock_symbol")
+    return rows.groupBy("year").agg(
+        F.approx_count_distinct("stock_symbol", rsd).cast("double").alias("symbols_estimate")
+    )
+
+
+def approx_per_variance_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per year: exact count and approximate median and 90th percentile of per_variance.
+
+    percentile_approx keeps a bounded, mergeable quantile summary per year
+    with rank error at most n / accuracy.
+    """
+    stats = price_stats(prices).where(F.col("per_variance").isNotNull())
+    return stats.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("per_variance", [0.5, 0.9], accuracy).alias("_q"),
+    ).select("year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

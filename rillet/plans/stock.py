@@ -121,3 +121,11 @@ def rating_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return rp.preview(rating_table(spark, data_dir), n)
+
+
+def approx_distinct_symbols_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.approx_distinct_symbols_by_year(prices(spark, data_dir))
+
+
+def approx_per_variance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.approx_per_variance_quantiles(prices(spark, data_dir))

@@ -53,3 +53,8 @@ def write_band_partitioned(df: DataFrame, path: str, band_col: str, sort_cols: l
         band_col, *[F.col(c).asc_nulls_first() for c in sort_cols]
     )
     out.write.mode("errorifexists").partitionBy(band_col).options(**TSV_OPTIONS).csv(path)
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Parquet folder (exact round trip for any text); fails if ``path`` exists."""
+    df.write.mode("errorifexists").parquet(path)
