@@ -7,12 +7,12 @@ Each constant is named for what it computes.
 _PRICE_YEAR = """
 price_year AS (
   SELECT stock_symbol, substr(CAST(trade_date AS VARCHAR), 1, 4) AS year, closing_price
-  FROM daily_price)"""
+  FROM {prices})"""
 
 _DIVIDEND_YEAR = """
 dividend_year AS (
   SELECT stock_symbol, substr(CAST(div_date AS VARCHAR), 1, 4) AS year, dividend
-  FROM dividends)"""
+  FROM {dividends})"""
 
 _PRICE_STATS = """
 price_stats AS (
@@ -69,13 +69,20 @@ r AS (
          TRY_CAST(coalesce(p_year, d_year) AS INTEGER) AS year, prating, drating
   FROM rating_full_join)"""
 
-_ALL = "WITH " + ",".join(
-    [_PRICE_YEAR, _DIVIDEND_YEAR, _PRICE_STATS, _DIVIDEND_TOTAL, _PRICE_RATING,
-     _DIVIDEND_RATING, _FULL_JOIN, _RATING]
-)
 
-PRICE_YEAR_SQL = "WITH " + _PRICE_YEAR + " SELECT * FROM price_year"
-DIVIDEND_YEAR_SQL = "WITH " + _DIVIDEND_YEAR + " SELECT * FROM dividend_year"
+
+def rating_ctes(prices: str = "daily_price", dividends: str = "dividends") -> str:
+    """The CTE chain from two source relations to the rating table ``r`` (without WITH)."""
+    return ",".join(
+        [_PRICE_YEAR.format(prices=prices), _DIVIDEND_YEAR.format(dividends=dividends), _PRICE_STATS,
+         _DIVIDEND_TOTAL, _PRICE_RATING, _DIVIDEND_RATING, _FULL_JOIN, _RATING]
+    )
+
+
+_ALL = "WITH " + rating_ctes()
+
+PRICE_YEAR_SQL = _ALL + " SELECT * FROM price_year"
+DIVIDEND_YEAR_SQL = _ALL + " SELECT * FROM dividend_year"
 PRICE_STATS_SQL = _ALL + " SELECT * FROM price_stats"
 DIVIDEND_TOTAL_SQL = _ALL + " SELECT * FROM dividend_total"
 PRICE_RATING_SQL = _ALL + " SELECT * FROM price_rating"
