@@ -114,3 +114,8 @@ MANAGED_TABLE_SQL = JDBC_EXPORT_SQL
 EXTERNAL_TABLE_SQL = (
     f"WITH {rating_ctes()} SELECT NULLIF(stock_symbol, '') AS stock_symbol, year, prating, drating FROM r"
 )
+
+# Distinct passing lines of the price files, as the streaming ingest loads them.
+STREAMING_PRICE_INGEST_SQL = f"""WITH {_split('(SELECT DISTINCT ON (source_file, line_no) * FROM price_lines)')}
+SELECT source_file, line_no, {_price_fields(False)} FROM (SELECT *, {_PRICE_REASON} AS reason FROM s)
+WHERE reason IS NULL"""
