@@ -86,3 +86,13 @@ def year_text(date: Column) -> Column:
 def single_precision_mean(total: Column, count: Column) -> Column:
     """total / count in single precision, as ``(float) total / count`` computes it."""
     return (total.cast("float") / count.cast("float")).cast("float")
+
+
+def with_columns_once(df, **columns: Column):
+    """Add columns computed once per row.
+
+    The columns come out of a one-element ``inline``, so a later filter on
+    expressions built from them is evaluated on the computed values instead
+    of being rewritten (pushed below) into copies of the expressions.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))

@@ -7,6 +7,9 @@
 * next-year ratings: random forests over a stock-year's ratings and
   statistics and those of the year before.
 
+Models score with the fit that was measured on the held-out rows, so each
+model is trained once.
+
 All three train on DataFrames the rating and message plans already produce,
 so their work grows with the tables. Held-out quality is computed on a
 random split and returned alongside the predictions.
@@ -34,6 +37,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from rillet.functions import dividend_rating, price_rating
 from rillet.functions.text import SEPARATOR_RUN
 from rillet.operators import ratings as rt
+from rillet.session import checkpoint_root
 
 LANGUAGES = ["en", "es", "fr", "de"]
 
@@ -80,7 +84,9 @@ def train_language_model(messages: DataFrame, holdout: float = 0.2, seed: int =
     model that scores the unlabelled messages is the one whose accuracy is
     reported: it never saw the held-out rows.
     """
-    rows = _with_text(messages)
+    # Read by the split, the fits and the scoring: checkpoint it instead of re-running the de-duplication.
+    checkpoint_root(messages.sparkSession)
+    rows = _with_text(messages).checkpoint(eager=True)
     labelled = rows.where(F.col("lang").isin(LANGUAGES))
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed)
     model = language_pipeline().fit(train)
@@ -111,7 +117,13 @@ def stock_year_features(prices: DataFrame, dividends: DataFrame) -> DataFrame:
 
 def cluster_stock_years(features: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100,
                         tol: float = 1e-6) -> Trained:
-    """k-means clusters of stock-years by price stability and dividend payout."""
+    """k-means clusters of stock-years by price stability and dividend payout.
+
+    The features (one row per stock-year) are checkpointed once and read by
+    the scaler and every k-means pass.
+    """
+    checkpoint_root(features.sparkSession)
+    features = features.checkpoint(eager=True)
     assemble = VectorAssembler(inputCols=["per_variance", "final_dividend"], outputCol="_raw")
     scale = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=tol)
@@ -171,9 +183,13 @@ def forecast_ratings(rows: DataFrame, holdout: float = 0.2, seed: int = 42) -> T
 
     A rating of -1 in the features stands for "no rating that year"; the
     classes are the ratings shifted by one, so a predicted "no rating" comes
-    back as null.
+    back as null. The forests that score the latest years are the ones whose
+    held-out accuracy is reported.
     """
     assemble = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="_features")
+    # One row per stock-year: small next to the price table, and read by every pass.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     shifted = rows.withColumn("_prating_label", (F.col("next_prating") + 1).cast("double")).withColumn(
         "_drating_label", (F.col("next_drating") + 1).cast("double")
     )
@@ -187,11 +203,10 @@ def forecast_ratings(rows: DataFrame, holdout: float = 0.2, seed: int = 42) -> T
             featuresCol="_features", labelCol=label, predictionCol=f"_{target}", numTrees=20, maxDepth=6,
             seed=seed, probabilityCol=f"_{target}_p", rawPredictionCol=f"_{target}_r",
         )
-        trial = forest.fit(train)
+        models[target] = forest.fit(train)
         metrics[f"{target}_holdout_accuracy"] = MulticlassClassificationEvaluator(
             labelCol=label, predictionCol=f"_{target}", metricName="accuracy"
-        ).evaluate(trial.transform(test))
-        models[target] = forest.fit(labelled)
+        ).evaluate(models[target].transform(test))
         out = models[target].transform(out)
     def unshift(c: str):
         return F.when(F.col(c) > 0, (F.col(c) - 1).cast("int"))

@@ -182,7 +182,7 @@ def symbol_exchange_overlap(prices: DataFrame) -> DataFrame:
     return grouped.where(F.size("exchanges") >= 2)
 
 
-def approx_distinct_symbols_by_year(prices: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_symbols_by_year(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per year (text; null dates form a null year): HyperLogLog++ estimate of distinct symbols.
 
     Null symbols are not counted, so a year of only null symbols gives 0.

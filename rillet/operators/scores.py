@@ -30,6 +30,7 @@ from rillet.functions import (
     split_fields,
     strict_int,
 )
+from rillet.functions.fields import with_columns_once
 from rillet.sources.text import keyvalue_split
 
 PROFILES = ("score_only", "trimmed", "strict")
@@ -65,8 +66,7 @@ def classify_lines(lines: DataFrame, profile: str = "strict", column: str = "val
     64-bit integer and an unreadable age gives band 0; elsewhere age and score
     are 32-bit integers and only accepted lines carry them.
     """
-    fields = split_fields(F.col(column))
-    base = lines.select(F.col(column).alias("line"), fields.alias("_f"))
+    base = with_columns_once(lines.select(F.col(column).alias("line")), _f=split_fields(F.col("line")))
     f = F.col("_f")
     if profile == "trimmed":
         age = strict_int(control_trim(field(f, 3)))
@@ -117,8 +117,7 @@ def parse_score(lines: DataFrame, column: str = "value") -> DataFrame:
 
 def parse_age_score_text(lines: DataFrame, column: str = "value") -> DataFrame:
     """(gender, 'age,score') with both parts control-trimmed and unchecked, for lines of 4+ fields."""
-    fields = split_fields(F.col(column))
-    rows = lines.select(fields.alias("_f")).where(F.size("_f") >= 4)
+    rows = with_columns_once(lines.select(column), _f=split_fields(F.col(column))).where(F.size("_f") >= 4)
     text = F.concat(control_trim(field(F.col("_f"), 3)), F.lit(","), control_trim(field(F.col("_f"), 4)))
     return rows.select(field(F.col("_f"), 1).alias("gender"), text.alias("age_score"))
 
@@ -183,7 +182,7 @@ def validation_report(lines: DataFrame, column: str = "value") -> DataFrame:
             for p in PROFILES
         ]
     )
-    exploded = lines.select(fields.alias("_f")).select(F.inline(outcomes))
+    exploded = with_columns_once(lines.select(column), _f=fields).select(F.inline(outcomes))
     return exploded.groupBy("profile", "outcome").agg(F.count(F.lit(1)).alias("lines"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rillet.functions import year_text
 from rillet.operators import ratings as rt
+from rillet.session import checkpoint_root
 
 KEYS = ["stock_symbol", "year"]
 
@@ -77,6 +78,7 @@ def upsert_ratings(spark: SparkSession, path: str, base_prices: DataFrame, base_
     # Rows of the affected year partitions (null-safe: the null year is a partition too).
     affected = current.join(years, current["year"].eqNullSafe(years["year"]), "left_semi")
     kept = _null_safe(affected.withColumn("_year_key", F.col("year")), touched, "left_anti").drop("_year_key")
+    checkpoint_root(spark)
     rewritten = kept.unionByName(recomputed).checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

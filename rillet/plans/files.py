@@ -7,14 +7,13 @@ from the job's JVM (a local-mode stand-in for a real server).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rillet.operators import ratings as rt
 from rillet.operators import reports as rp
 from rillet.operators import upsert as up
 from rillet.plans.stock import dividends, prices, rating_table
-from rillet.session import run_dir, unique_name
+from rillet.session import checkpoint_root, run_dir, unique_name
 from rillet.sources import catalog, jdbc
 from rillet.sources.delimited import (
     DIVIDEND_LAYOUT,
@@ -174,7 +173,8 @@ def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, ur
                                           driver=driver)
     imported_dividends = jdbc.import_to_text(spark, url, "dividends", f"{target}/import/dividends",
                                              DIVIDEND_SCHEMA, driver=driver)
-    ratings = rt.stock_rating(imported_prices, imported_dividends).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    ratings = rt.stock_rating(imported_prices, imported_dividends).checkpoint(eager=True)
     write_tsv(ratings, f"{target}/stock_rating")
     db = db or unique_name("stock_db")
     catalog.create_database(spark, db, f"{target}/warehouse")

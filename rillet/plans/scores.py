@@ -7,11 +7,10 @@ unquoted text file could not carry them back exactly).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import scores as sc
-from rillet.session import run_dir
+from rillet.session import checkpoint_root, run_dir
 from rillet.sources.sinks import write_band_partitioned, write_parquet, write_sorted_tsv, write_tsv
 from rillet.sources.tables import read_table
 from rillet.sources.text import keyvalue_split
@@ -81,7 +80,8 @@ def avg_score_by_gender(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     target = out_dir or run_dir(spark, "avg_score_by_gender")
     lines = score_lines(spark, data_dir)
-    result = sc.avg_score_by_gender(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    result = sc.avg_score_by_gender(lines).checkpoint(eager=True)
     write_sorted_tsv(result, f"{target}/result", ["gender"], files=files)
     write_parquet(sc.malformed_records(lines, "score_only"), f"{target}/skipped")
     return result
@@ -91,7 +91,8 @@ def avg_score_by_band(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Mean score per (band, gender) over trimmed text; one folder per band, sorted by gender."""
     target = out_dir or run_dir(spark, "avg_score_by_band")
     lines = score_lines(spark, data_dir)
-    result = sc.avg_score_by_band(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    result = sc.avg_score_by_band(lines).checkpoint(eager=True)
     write_band_partitioned(result, f"{target}/result", "band", ["gender"])
     write_parquet(sc.malformed_records(lines, "trimmed"), f"{target}/skipped")
     return result
@@ -101,7 +102,8 @@ def avg_score_by_band_struct(spark: SparkSession, data_dir: str, out_dir: str |
     """Mean score per (band, gender) over typed records; one folder per band, sorted by gender."""
     target = out_dir or run_dir(spark, "avg_score_by_band_struct")
     lines = score_lines(spark, data_dir)
-    result = sc.avg_score_by_band_struct(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    result = sc.avg_score_by_band_struct(lines).checkpoint(eager=True)
     write_band_partitioned(result, f"{target}/result", "band", ["gender"])
     write_parquet(sc.malformed_records(lines, "strict"), f"{target}/skipped")
     return result

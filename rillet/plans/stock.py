@@ -6,12 +6,11 @@ that publish files write under a fresh folder of the checkpoint root.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import ratings as rt
 from rillet.operators import reports as rp
-from rillet.session import run_dir
+from rillet.session import checkpoint_root, run_dir
 from rillet.sources.sinks import write_tsv
 from rillet.sources.tables import read_table
 
@@ -32,11 +31,13 @@ def rating_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_stock_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate every stock per year and publish R as a headerless tab-separated folder.
 
-    Fails if ``out_dir`` exists. R is kept (memory, spilling to disk) while it
-    is written so the returned DataFrame does not recompute the aggregations.
+    Fails if ``out_dir`` exists. R is checkpointed to the shared checkpoint
+    folder first, so writing it and returning it do not run the aggregations
+    twice and a lost executor does not re-run them either.
     """
     target = out_dir or run_dir(spark, "stock_rating")
-    table = rating_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    table = rating_table(spark, data_dir).checkpoint(eager=True)
     write_tsv(table, target)
     return table
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import words as wd
-from rillet.session import run_dir
+from rillet.session import checkpoint_root, run_dir
 from rillet.sources.sinks import write_sorted_tsv
 from rillet.sources.tables import read_table
 
@@ -22,7 +21,8 @@ def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None, f
     the aggregation becomes one sorted file. Fails if ``out_dir`` exists.
     """
     target = out_dir or run_dir(spark, "word_count")
-    counts = wd.word_count(text_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    counts = wd.word_count(text_lines(spark, data_dir)).checkpoint(eager=True)
     write_sorted_tsv(counts, target, ["word"], files=files)
     return counts
 

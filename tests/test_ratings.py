@@ -78,10 +78,11 @@ def test_dividend_ladder_edges(spark):
     assert got == [10, 10, 9, 9, 8, 7, 3, 1, 0, 0, None]
 
 
-def test_single_float_dividends_compare_below_double_thresholds(spark):
+def test_single_float_dividends_against_double_thresholds(spark):
     df = spark.createDataFrame([("A", 0.9), ("B", 0.7), ("C", 0.3), ("D", 0.6)], "s string, v float")
     got = dict(df.select("s", dividend_rating(F.col("v").cast("double"))).collect())
-    assert got == {"A": 8, "B": 6, "C": 2, "D": 5}
+    # float 0.9 and 0.7 round down below the double thresholds; 0.3 and 0.6 round up above them.
+    assert got == {"A": 8, "B": 6, "C": 3, "D": 6}
 
 
 def test_price_stats_values(spark):
