@@ -16,7 +16,7 @@ own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from rillet.functions import dividend_rating, price_rating, year_text
 
@@ -204,3 +204,58 @@ def approx_per_variance_quantiles(prices: DataFrame, accuracy: int = 10000) -> D
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("per_variance", [0.5, 0.9], accuracy).alias("_q"),
     ).select("year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def rating_changes(ratings: DataFrame) -> DataFrame:
+    """Year-over-year rating changes per stock, from a rating table.
+
+    For each stock-year with a symbol and a year: the ratings, the stock's
+    previous rated year, and the change of each rating since then (null when
+    either year lacks that rating). The window runs per symbol over its yearly
+    rows only, so it holds at most one row per year of that stock's history.
+    """
+    keyed = ratings.where(F.col("stock_symbol").isNotNull() & F.col("year").isNotNull())
+    w = Window.partitionBy("stock_symbol").orderBy("year")
+    return keyed.select(
+        "stock_symbol",
+        "year",
+        "prating",
+        "drating",
+        F.lag("year").over(w).alias("previous_year"),
+        (F.col("prating") - F.lag("prating").over(w)).alias("prating_change"),
+        (F.col("drating") - F.lag("drating").over(w)).alias("drating_change"),
+    )
+
+
+def symbol_spelling_variants(prices: DataFrame) -> DataFrame:
+    """Stock-years where one symbol is written in several ways (case, surrounding spaces).
+
+    Rows with a null symbol or date are ignored. The canonical form is the
+    symbol trimmed of spaces and upper-cased; a group is reported when it has
+    two or more distinct stored spellings, since ratings keep them apart. The
+    spelling set per group is small however many trades the symbol has.
+    """
+    rows = prices.where(F.col("stock_symbol").isNotNull() & F.col("trade_date").isNotNull()).select(
+        F.upper(F.trim(F.col("stock_symbol"))).alias("canonical_symbol"),
+        year_text(F.col("trade_date")).alias("year"),
+        "stock_symbol",
+    )
+    grouped = rows.groupBy("canonical_symbol", "year").agg(
+        F.array_sort(F.collect_set("stock_symbol")).alias("spellings"),
+        F.count(F.lit(1)).alias("trades"),
+    )
+    return grouped.where(F.size("spellings") >= 2)
+
+
+def exchange_share_by_year(prices: DataFrame) -> DataFrame:
+    """Trades per exchange code and year, with the exchange's share of the year's trades.
+
+    Codes compare as stored ('TEST' and 'test' differ); null exchanges and
+    null dates form their own groups. The share is computed over the small
+    per-(year, exchange) result, one window partition per year.
+    """
+    counts = prices.select(year_text(F.col("trade_date")).alias("year"), "xchange").groupBy("year", "xchange").agg(
+        F.count(F.lit(1)).alias("trades")
+    )
+    total = F.sum("trades").over(Window.partitionBy("year"))
+    return counts.select("year", "xchange", "trades", (F.col("trades") / total).alias("share"))

@@ -1,9 +1,10 @@
 """Message de-duplication and hashtag counts.
 
-Re-delivered messages repeat the whole row under the same ``tweet_id``. Each
-count first reduces a message to the few columns it needs (id, hour, tags),
-then keeps one row per id - so the de-duplication shuffle carries ids and
-short tag arrays, not message text - and then aggregates per tag.
+Re-delivered messages repeat the whole row under the same ``tweet_id``, so
+one distinct row per id is the same as one row per id. Each count first
+reduces a message to the few columns it needs (id, hour, tags) and keeps the
+distinct rows - a hash aggregation whose shuffle carries ids and short tag
+arrays, not message text - and then aggregates per tag.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ TWEET_COLUMNS = ["tweet_id", "posted_at", "handle", "lang", "reply_to_id", "text
 
 
 def dedup_messages(tweets: DataFrame) -> DataFrame:
-    """One row per tweet_id (copies are equal in every column)."""
-    return tweets.dropDuplicates(["tweet_id"]).select(*TWEET_COLUMNS)
+    """One row per tweet_id: the distinct rows, since copies are equal in every column.
+
+    Grouping on every column is a hash aggregation; keeping the first row per
+    id would need a sort-based aggregation to carry the text along.
+    """
+    return tweets.select(*TWEET_COLUMNS).distinct()
 
 
 def hour_of(ts: Column) -> Column:
@@ -45,7 +50,7 @@ def mention_count(tweets: DataFrame, tags: Sequence[str] | None = None) -> DataF
         keep = F.filter(toks, lambda t: t.startswith("#") & (F.length(t) > 1))
     else:
         keep = F.filter(toks, lambda t: F.array_contains(wanted, t))
-    per_message = tweets.select("tweet_id", keep.alias("tags")).dropDuplicates(["tweet_id"])
+    per_message = tweets.select("tweet_id", keep.alias("tags")).distinct()
     return (
         per_message.select(F.explode("tags").alias("tag"))
         .groupBy("tag")
@@ -59,7 +64,7 @@ def _message_tags(tweets: DataFrame, tags: Sequence[str] | None, *extra: str) ->
     if wanted is not None:
         found = F.filter(found, lambda t: F.array_contains(wanted, t))
     cols = [F.col(c) for c in extra]
-    return tweets.select("tweet_id", *cols, found.alias("tags")).dropDuplicates(["tweet_id"])
+    return tweets.select("tweet_id", *cols, found.alias("tags")).distinct()
 
 
 def _distinct_tag_occurrences(per_message: DataFrame, *keys: str) -> DataFrame:

@@ -130,3 +130,15 @@ def approx_distinct_symbols_by_year(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_per_variance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.approx_per_variance_quantiles(prices(spark, data_dir))
+
+
+def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.rating_changes(rating_table(spark, data_dir))
+
+
+def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.symbol_spelling_variants(prices(spark, data_dir))
+
+
+def exchange_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.exchange_share_by_year(prices(spark, data_dir))

@@ -138,3 +138,23 @@ SELECT stock_symbol, year,
 FROM (SELECT stock_symbol, substr(CAST(div_date AS VARCHAR), 1, 4) AS year, dividend
       FROM dividends)
 GROUP BY stock_symbol, year"""
+
+RATING_CHANGES_SQL = _ALL + """
+SELECT stock_symbol, year, prating, drating,
+       lag(year) OVER w AS previous_year,
+       prating - lag(prating) OVER w AS prating_change,
+       drating - lag(drating) OVER w AS drating_change
+FROM r WHERE stock_symbol IS NOT NULL AND year IS NOT NULL
+WINDOW w AS (PARTITION BY stock_symbol ORDER BY year)"""
+
+SYMBOL_SPELLING_VARIANTS_SQL = """
+SELECT canonical_symbol, year, spellings, trades FROM (
+  SELECT upper(trim(stock_symbol)) AS canonical_symbol, substr(CAST(trade_date AS VARCHAR), 1, 4) AS year,
+         list_sort(list_distinct(list(stock_symbol))) AS spellings, CAST(count(*) AS BIGINT) AS trades
+  FROM daily_price WHERE stock_symbol IS NOT NULL AND trade_date IS NOT NULL
+  GROUP BY 1, 2) WHERE len(spellings) >= 2"""
+
+EXCHANGE_SHARE_BY_YEAR_SQL = """
+SELECT year, xchange, trades, trades / sum(trades) OVER (PARTITION BY year) AS share FROM (
+  SELECT substr(CAST(trade_date AS VARCHAR), 1, 4) AS year, xchange, CAST(count(*) AS BIGINT) AS trades
+  FROM daily_price GROUP BY 1, 2)"""

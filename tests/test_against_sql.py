@@ -42,6 +42,9 @@ CASES = {
     "rating_report_summary": (stock.rating_report_summary, stock_sql.RATING_REPORT_SUMMARY_SQL),
     "rating_counts_by_year": (stock.rating_counts_by_year, stock_sql.RATING_COUNTS_BY_YEAR_SQL),
     "preview_rows": (stock.preview_rows, stock_sql.PREVIEW_ROWS_SQL),
+    "rating_changes": (stock.rating_changes, stock_sql.RATING_CHANGES_SQL),
+    "symbol_spelling_variants": (stock.symbol_spelling_variants, stock_sql.SYMBOL_SPELLING_VARIANTS_SQL),
+    "exchange_share_by_year": (stock.exchange_share_by_year, stock_sql.EXCHANGE_SHARE_BY_YEAR_SQL),
     "keyvalue_scan": (scores.keyvalue_scan, score_sql.KEYVALUE_SCAN_SQL),
     "parse_score": (scores.parse_score, score_sql.PARSE_SCORE_SQL),
     "parse_age_score_text": (scores.parse_age_score_text, score_sql.PARSE_AGE_SCORE_TEXT_SQL),
