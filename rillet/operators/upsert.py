@@ -73,10 +73,15 @@ def upsert_ratings(spark: SparkSession, path: str, base_prices: DataFrame, base_
     touched = touched_keys(new_prices, new_dividends).select(
         "_t_symbol", F.col("_t_year").try_cast("int").alias("_t_year")
     )
-    years = touched.select(F.col("_t_year").alias("year")).distinct()
+    # A year is four characters, so at most 10,001 distinct values (null included) come back:
+    # a bounded set that becomes a static partition filter on the stored table.
+    years = [r[0] for r in touched.select("_t_year").distinct().collect()]
+    known = [y for y in years if y is not None]
+    in_years = F.col("year").isin(known) if known else F.lit(False)
+    if None in years:
+        in_years = in_years | F.col("year").isNull()
     current = read_rating_table(spark, path)
-    # Rows of the affected year partitions (null-safe: the null year is a partition too).
-    affected = current.join(years, current["year"].eqNullSafe(years["year"]), "left_semi")
+    affected = current.where(in_years)
     kept = _null_safe(affected.withColumn("_year_key", F.col("year")), touched, "left_anti").drop("_year_key")
     checkpoint_root(spark)
     rewritten = kept.unionByName(recomputed).checkpoint(eager=True)

@@ -19,7 +19,6 @@ from rillet.sources.delimited import (
     DIVIDEND_LAYOUT,
     PRICE_LAYOUT,
     classify_lines,
-    line_rejects,
     parse_lines,
 )
 from rillet.sources.sinks import write_parquet, write_tsv
@@ -150,7 +149,7 @@ def managed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, url: str | None = None,
-              driver: str | None = None, db: str | None = None) -> DataFrame:
+              driver: str | None = None, db: str | None = None, tasks: int = 1) -> DataFrame:
     """The whole stock job, from raw files to reports.
 
     1. append the parsed price and dividend file lines to the source tables;
@@ -161,7 +160,8 @@ def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, ur
     5. write the seven reports (four counts, three listings).
 
     Without a URL, the source tables are created in a fresh in-process
-    database from ``daily_price`` and ``dividends``. Returns the ratings.
+    database from ``daily_price`` and ``dividends``. ``tasks`` parallel readers
+    split each import on its date column. Returns the ratings.
     """
     target = out_dir or run_dir(spark, "stock_etl")
     if url is None:
@@ -170,9 +170,9 @@ def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, ur
     jdbc.append_table(new_price_rows(spark, data_dir), url, "daily_price", driver)
     jdbc.append_table(new_dividend_rows(spark, data_dir), url, "dividends", driver)
     imported_prices = jdbc.import_to_text(spark, url, "daily_price", f"{target}/import/daily_price", PRICE_SCHEMA,
-                                          driver=driver)
+                                          tasks, "trade_date", driver)
     imported_dividends = jdbc.import_to_text(spark, url, "dividends", f"{target}/import/dividends",
-                                             DIVIDEND_SCHEMA, driver=driver)
+                                             DIVIDEND_SCHEMA, tasks, "div_date", driver)
     checkpoint_root(spark)
     ratings = rt.stock_rating(imported_prices, imported_dividends).checkpoint(eager=True)
     write_tsv(ratings, f"{target}/stock_rating")
