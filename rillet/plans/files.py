@@ -97,13 +97,15 @@ def csv_to_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, tabl
     return jdbc.read_table(spark, url, table, driver=driver)
 
 
-def _load_source_tables(spark: SparkSession, data_dir: str, url: str, driver: str | None) -> None:
+def _load_source_tables(spark: SparkSession, data_dir: str, url: str, driver: str | None,
+                        price_table: str = "daily_price", dividend_table: str = "dividends") -> None:
     """Create the database price and dividend tables from the Parquet tables (parallel writers)."""
+    props = {"driver": driver} if driver else {}
     prices(spark, data_dir).select(*[c.split()[0] for c in PRICE_SCHEMA.split(",")]).write.jdbc(
-        url, "daily_price", mode="errorifexists", properties={"driver": driver} if driver else {}
+        url, price_table, mode="errorifexists", properties=props
     )
     dividends(spark, data_dir).select(*[c.split()[0] for c in DIVIDEND_SCHEMA.split(",")]).write.jdbc(
-        url, "dividends", mode="errorifexists", properties={"driver": driver} if driver else {}
+        url, dividend_table, mode="errorifexists", properties=props
     )
 
 
@@ -149,7 +151,9 @@ def managed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, url: str | None = None,
-              driver: str | None = None, db: str | None = None, tasks: int = 1) -> DataFrame:
+              driver: str | None = None, db: str | None = None, tasks: int = 1,
+              price_table: str = "daily_price", dividend_table: str = "dividends",
+              rating_table_name: str = "stock_rating") -> DataFrame:
     """The whole stock job, from raw files to reports.
 
     1. append the parsed price and dividend file lines to the source tables;
@@ -159,26 +163,31 @@ def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, ur
     4. register an external catalog table over that folder if missing;
     5. write the seven reports (four counts, three listings).
 
-    Without a URL, the source tables are created in a fresh in-process
-    database from ``daily_price`` and ``dividends``. ``tasks`` parallel readers
-    split each import on its date column. Returns the ratings.
+    ``data_dir`` holds the incoming ``price_lines`` and ``dividend_lines``;
+    ``url``/``driver`` name the database and ``price_table``/``dividend_table``
+    its source tables; ``rating_table_name`` is the catalog table registered
+    in ``db``. Without a URL, the source tables are created in a fresh
+    in-process database from the ``daily_price`` and ``dividends`` tables of
+    ``data_dir``. ``tasks`` parallel readers split each import on its date
+    column. Outputs go under ``out_dir``: ``import/``, ``stock_rating/``,
+    ``reports/<name>/``. Returns the ratings.
     """
     target = out_dir or run_dir(spark, "stock_etl")
     if url is None:
         url, driver = jdbc.derby_memory_url(unique_name("source")), jdbc.DERBY_DRIVER
-        _load_source_tables(spark, data_dir, url, driver)
-    jdbc.append_table(new_price_rows(spark, data_dir), url, "daily_price", driver)
-    jdbc.append_table(new_dividend_rows(spark, data_dir), url, "dividends", driver)
-    imported_prices = jdbc.import_to_text(spark, url, "daily_price", f"{target}/import/daily_price", PRICE_SCHEMA,
+        _load_source_tables(spark, data_dir, url, driver, price_table, dividend_table)
+    jdbc.append_table(new_price_rows(spark, data_dir), url, price_table, driver)
+    jdbc.append_table(new_dividend_rows(spark, data_dir), url, dividend_table, driver)
+    imported_prices = jdbc.import_to_text(spark, url, price_table, f"{target}/import/{price_table}", PRICE_SCHEMA,
                                           tasks, "trade_date", driver)
-    imported_dividends = jdbc.import_to_text(spark, url, "dividends", f"{target}/import/dividends",
+    imported_dividends = jdbc.import_to_text(spark, url, dividend_table, f"{target}/import/{dividend_table}",
                                              DIVIDEND_SCHEMA, tasks, "div_date", driver)
     checkpoint_root(spark)
     ratings = rt.stock_rating(imported_prices, imported_dividends).checkpoint(eager=True)
     write_tsv(ratings, f"{target}/stock_rating")
     db = db or unique_name("stock_db")
     catalog.create_database(spark, db, f"{target}/warehouse")
-    table = catalog.register_tsv_table(spark, db, "stock_rating", f"{target}/stock_rating")
+    table = catalog.register_tsv_table(spark, db, rating_table_name, f"{target}/stock_rating")
     reports = {
         "count_ratings": rp.count_rows(table),
         "count_price_rated": rp.count_rows(rp.rated(table, price=True)),

@@ -25,14 +25,16 @@ def _lines(spark, values, name="x.csv"):
 
 
 def test_delimited_dividend_rules(spark):
+    # Made up for the test: deliberately malformed dividend lines.
     lines = _lines(spark, ["T,A,1991-01-01,0.5", 'T,"B,C",1991,1', "T,,x,zz", "T,D", "T,E,1992,1,extra", "",
-                           "   ", "﻿T,F,1993-01-01, 1e3 \r"])
+                           "   ", "\ufeffT,F,1993-01-01, 1e3 \r"])
     got = [tuple(r)[2:] for r in parse_lines(lines, DIVIDEND_LAYOUT).collect()]
     assert got == [("T", "A", "1991-01-01", 0.5), ("T", '"B', 'C"', 1991.0), ("T", None, "x", None),
                    ("T", "D", None, None), ("T", "E", "1992", 1.0), ("T", "F", "1993-01-01", 1000.0)]
 
 
 def test_reject_reasons_in_order(spark):
+    # Made up for the test: one price line failing each check in turn.
     lines = _lines(spark, [
         "", "xchange,stock_symbol,trade_date,opening_price,high_price,low_price,closing_price,stock_volume,"
         "adjusted_close", "TEST,A,2020-01-02,1,2,3", ",A,2020-01-02,1,2,3,4,5,6", "TEST,A,2020/01/02,1,2,3,4,5,6",
@@ -155,3 +157,21 @@ def test_upsert_replaces_touched_rows_only_and_is_idempotent(spark, small_dir):
     up.upsert_ratings(spark, path, prices, dividends, new_p, new_d)
     again = sorted(map(tuple, up.read_rating_table(spark, path).collect()), key=repr)
     assert again == first
+
+
+def test_stock_etl_publishes_table_imports_and_reports(spark, small_dir):
+    target = run_dir(spark, "etl")
+    ratings = files.stock_etl(spark, small_dir, out_dir=target, db="etl_test_db", tasks=2,
+                              rating_table_name="ratings")
+    base = _local(target)
+    for folder in ["import/daily_price", "import/dividends", "stock_rating"]:
+        assert os.path.exists(f"{base}/{folder}/_SUCCESS"), folder
+    reports = sorted(os.path.basename(p) for p in glob.glob(f"{base}/reports/*"))
+    assert reports == sorted(["count_ratings", "count_price_rated", "report_price_rated", "count_dividend_rated",
+                              "report_dividend_rated", "count_both_rated", "report_both_rated"])
+    n = ratings.count()
+    assert spark.table("etl_test_db.ratings").count() == n
+    counted = spark.read.csv(f"{target}/reports/count_ratings", sep="\t").first()[0]
+    assert int(counted) == n
+    with pytest.raises(Exception):
+        files.stock_etl(spark, small_dir, out_dir=target, db="etl_test_db")

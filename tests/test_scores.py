@@ -64,12 +64,14 @@ def test_age_score_text_is_trimmed_but_unchecked(dirty):
 
 
 def test_keyvalue_split(spark):
+    # Made up for the test: lines with several, one and no separators.
     lines = spark.createDataFrame([("a,b,c",), ("abc",), ("",), (",x",)], "value string")
     got = [tuple(r) for r in keyvalue_split(lines).collect()]
     assert got == [("a", "b,c"), ("abc", ""), ("", ""), ("", "x")]
 
 
 def test_integer_rules(spark):
+    # Made up for the test: ages with spaces, a sign, Arabic-Indic digits and an overflow.
     lines = spark.createDataFrame(
         [("m,a,20,77",), ("m,a, 20,77",), ("m,a,+20,77",), ("m,a,٢٠,77",), ("m,a,99999999999,77",)],
         "value string",

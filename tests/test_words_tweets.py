@@ -9,6 +9,7 @@ from rillet.operators import words as wd
 
 
 def test_token_separators(spark):
+    # Made up for the test: tokens joined by vertical tab and no-break space, runs of separators.
     lines = spark.createDataFrame([(" a\tb  c\x0bd e\xa0f A,",), ("   ",), ("\f\r\n",)], "value string")
     assert [r["word"] for r in wd.tokenize(lines).collect()] == ["a", "b", "c\x0bd", "e\xa0f", "A,"]
     assert [r["pos"] for r in wd.tokenize(lines).collect()] == [1, 2, 3, 4, 5]
