@@ -92,7 +92,7 @@ def test_approx_median_within_rank_bound(spark, mid_dir):
         assert r["n"] == n
         tol = max(1, 0.01 * n)
         ranks = [i + 1 for i, v in enumerate(scores) if v == r["median_score"]]
-        assert ranks and min(abs(k - n / 2) for k in ranks) <= tol + 1
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= tol
 
 
 def test_trend_matches_least_squares(spark):
