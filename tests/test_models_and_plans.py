@@ -67,3 +67,21 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<stock_symbol:string,trade_date:date,closing_price:float>" in plan
     overlap = _plan(stock.symbol_exchange_overlap(spark, small_dir))
     assert "PushedFilters: [IsNotNull(stock_symbol), IsNotNull(trade_date), IsNotNull(xchange)]" in overlap
+
+
+def test_message_dedup_is_a_hash_aggregation(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/tweets.parquet")
+    for df in [tweets.player_mentions(spark, small_dir), tweets.hourly_mentions(spark, small_dir),
+               tw.dedup_messages(raw)]:
+        assert "SortAggregate" not in _plan(df)
+
+
+def test_counts_aggregate_partially_before_the_shuffle(spark, small_dir):
+    from rillet.operators import scores as sc
+    from rillet.operators import words as wd
+
+    text = spark.read.parquet(f"{small_dir}/text_lines.parquet")
+    score_lines = spark.read.parquet(f"{small_dir}/score_lines.parquet")
+    for df in [wd.word_count(text), stock.price_stats(spark, small_dir), sc.avg_score_by_band_struct(score_lines)]:
+        plan = _plan(df)
+        assert "partial_" in plan and "Exchange hashpartitioning" in plan
