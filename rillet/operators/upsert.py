@@ -14,7 +14,10 @@ deciding which stored rows a recomputation replaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DateType
 
 from rillet.functions import year_text
 from rillet.operators import ratings as rt
@@ -37,17 +40,49 @@ def touched_keys(new_prices: DataFrame, new_dividends: DataFrame) -> DataFrame:
     )
 
 
+def in_years(df: DataFrame, date_col: str, years: list[int | None]) -> Column:
+    """A predicate keeping rows whose date falls in one of ``years`` (None: a null date).
+
+    On a DATE column it is a set of date ranges, which Parquet readers use to
+    skip row groups and date-partitioned folders; on text dates it compares
+    the first four characters.
+    """
+    known = sorted(y for y in years if y is not None)
+    col = F.col(date_col)
+    if isinstance(df.schema[date_col].dataType, DateType):
+        cond = F.lit(False)
+        for y in known:
+            if 1 <= y < 9999:
+                cond = cond | ((col >= F.lit(dt.date(y, 1, 1))) & (col < F.lit(dt.date(y + 1, 1, 1))))
+            else:
+                cond = cond | (year_text(col) == F.lit(f"{y:04d}"))
+    else:
+        cond = year_text(col).isin([f"{y:04d}" for y in known]) if known else F.lit(False)
+    if None in years:
+        cond = cond | col.isNull()
+    return cond
+
+
 def recompute_touched(base_prices: DataFrame, base_dividends: DataFrame, new_prices: DataFrame,
-                      new_dividends: DataFrame) -> DataFrame:
-    """Rating rows of the touched stock-years, from their base rows plus the new rows."""
+                      new_dividends: DataFrame, years: list[int | None] | None = None) -> DataFrame:
+    """Rating rows of the touched stock-years, from their base rows plus the new rows.
+
+    With ``years`` (the touched years), the base tables are first cut to
+    those years by a filter that reaches their scans.
+    """
     touched = touched_keys(new_prices, new_dividends)
     cols_p = new_prices.columns
     cols_d = new_dividends.columns
+    prices = base_prices.select(*cols_p)
+    dividends = base_dividends.select(*cols_d)
+    if years is not None:
+        prices = prices.where(in_years(prices, "trade_date", years))
+        dividends = dividends.where(in_years(dividends, "div_date", years))
     base_p = _null_safe(
-        base_prices.select(*cols_p).withColumn("_year_key", year_text(F.col("trade_date"))), touched, "left_semi"
+        prices.withColumn("_year_key", year_text(F.col("trade_date"))), touched, "left_semi"
     ).drop("_year_key")
     base_d = _null_safe(
-        base_dividends.select(*cols_d).withColumn("_year_key", year_text(F.col("div_date"))), touched, "left_semi"
+        dividends.withColumn("_year_key", year_text(F.col("div_date"))), touched, "left_semi"
     ).drop("_year_key")
     return rt.stock_rating(base_p.unionByName(new_prices), base_d.unionByName(new_dividends))
 
@@ -69,13 +104,13 @@ def upsert_ratings(spark: SparkSession, path: str, base_prices: DataFrame, base_
     rewritten. The new partition contents are checkpointed before the
     overwrite, since Spark cannot overwrite files it is still reading.
     """
-    recomputed = recompute_touched(base_prices, base_dividends, new_prices, new_dividends)
     touched = touched_keys(new_prices, new_dividends).select(
         "_t_symbol", F.col("_t_year").try_cast("int").alias("_t_year")
     )
     # A year is four characters, so at most 10,001 distinct values (null included) come back:
-    # a bounded set that becomes a static partition filter on the stored table.
+    # a bounded set that becomes a static filter on the stored table and on the base tables.
     years = [r[0] for r in touched.select("_t_year").distinct().collect()]
+    recomputed = recompute_touched(base_prices, base_dividends, new_prices, new_dividends, years)
     known = [y for y in years if y is not None]
     in_years = F.col("year").isin(known) if known else F.lit(False)
     if None in years:
