@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the library by name."""
-    from rillet.plans import files, models, scores, stock, tweets, words
+    from rillet.plans import files, models, outputs, scores, stock, tweets, words
     from rillet.streaming import counts, messages, prices
 
     table: dict[str, Callable[[SparkSession, str], DataFrame]] = {"stock_rating": stock.publish_stock_rating}
@@ -42,6 +42,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         (messages, ["streaming_player_mentions", "streaming_hourly_mentions", "streaming_tweet_dedup"]),
         (prices, ["streaming_price_ingest", "streaming_stock_rating"]),
         (models, ["tweet_lang_model", "stock_clusters", "rating_forecast"]),
+        (outputs, ["text_scan", "tsv_sink", "keyvalue_sink", "sharded_sink", "band_partitioned_sink",
+                   "sorted_output", "merge_join_keys"]),
     ]:
         for name in names:
             table[name] = getattr(module, name)

@@ -10,6 +10,8 @@ from compare import assert_same, duck_rows, spark_rows
 from rillet.plans import (
     file_sql,
     files,
+    output_sql,
+    outputs,
     score_sql,
     scores,
     stock,
@@ -76,6 +78,12 @@ CASES = {
     "managed_table": (files.managed_table, file_sql.MANAGED_TABLE_SQL),
     "stock_etl": (files.stock_etl, file_sql.STOCK_ETL_SQL),
     "stock_rating_upsert": (files.stock_rating_upsert, file_sql.STOCK_RATING_UPSERT_SQL),
+    "text_scan": (outputs.text_scan, output_sql.TEXT_SCAN_SQL),
+    "tsv_sink": (outputs.tsv_sink, output_sql.TSV_SINK_SQL),
+    "keyvalue_sink": (outputs.keyvalue_sink, output_sql.KEYVALUE_SINK_SQL),
+    "band_partitioned_sink": (outputs.band_partitioned_sink, output_sql.BAND_PARTITIONED_SINK_SQL),
+    "sorted_output": (outputs.sorted_output, output_sql.SORTED_OUTPUT_SQL),
+    "merge_join_keys": (outputs.merge_join_keys, output_sql.MERGE_JOIN_KEYS_SQL),
 }
 
 

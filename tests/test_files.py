@@ -175,3 +175,16 @@ def test_stock_etl_publishes_table_imports_and_reports(spark, small_dir):
     assert int(counted) == n
     with pytest.raises(Exception):
         files.stock_etl(spark, small_dir, out_dir=target, db="etl_test_db")
+
+
+def test_sharded_sink_puts_each_gender_in_one_ordered_shard(spark, small_dir):
+    from rillet.plans import outputs
+
+    rows = outputs.sharded_sink(spark, small_dir).collect()
+    shard_of = {}
+    for r in rows:
+        assert shard_of.setdefault(r["gender"], r["shard"]) == r["shard"]
+    by_shard = sorted(shard_of.items(), key=lambda kv: (kv[1], (kv[0] or "").encode()))
+    genders = [(g or "").encode() for g, _ in by_shard]
+    assert genders == sorted(genders)
+    assert set(shard_of.values()) <= {0, 1}
