@@ -116,3 +116,24 @@ def test_preview_is_ordered_top_k(spark, table):
     rows = [tuple(r) for r in rp.preview(table, 4).collect()]
     assert rows[0][0] is None and rows[1][0] is None
     assert rows[2][0] == "ABX" and len(rows) == 4
+
+
+def test_both_sides_of_every_threshold(spark):
+    import numpy as np
+
+    from rillet.functions.ladders import DIVIDEND_EDGES, PRICE_EDGES
+
+    rows = []
+    for rating, edge in zip(range(10, 0, -1), PRICE_EDGES):
+        rows.append(("p", edge, rating))
+        rows.append(("p", float(np.nextafter(edge, np.inf)), rating - 1))
+    for rating, edge in zip(range(10, 0, -1), DIVIDEND_EDGES):
+        rows.append(("d", edge, rating))
+        rows.append(("d", float(np.nextafter(edge, -np.inf)), rating - 1))
+    df = spark.createDataFrame(rows, "side string, v double, expected int")
+    got = df.select(
+        "side", "v", "expected",
+        F.when(F.col("side") == "p", price_rating(F.col("v"))).otherwise(dividend_rating(F.col("v"))).alias("r"),
+    ).collect()
+    assert len(got) == 40
+    assert all(r["r"] == r["expected"] for r in got), [tuple(r) for r in got if r["r"] != r["expected"]]

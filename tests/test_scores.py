@@ -102,3 +102,20 @@ def test_trend_matches_least_squares(spark):
     got = {r["gender"]: r for r in sc.score_trend_by_age(lines).collect()}
     assert math.isclose(got["m"]["slope"], 2.0) and math.isclose(got["m"]["intercept"], 10.0, abs_tol=1e-9)
     assert got["f"]["slope"] is None and got["f"]["intercept"] == 70.0 and got["f"]["n"] == 2
+
+
+def test_sample_records(spark):
+    # The three sample records of the score walkthrough (third name changed).
+    lines = spark.createDataFrame([("m,Albert,31,77",), ("f,Jessica,33,89",), ("m,Sam,20,99",)], "value string")
+    assert _means(sc.avg_score_by_gender(lines), "gender") == {("m",): 88.0, ("f",): 89.0}
+    expected = {(0, "m"): 99.0, (2, "f"): 89.0, (2, "m"): 77.0}
+    assert _means(sc.avg_score_by_band(lines), "band", "gender") == expected
+    assert _means(sc.avg_score_by_band_struct(lines), "band", "gender") == expected
+
+
+def test_trimmed_equals_strict_on_clean_lines(spark, mid_dir):
+    lines = spark.read.parquet(f"{mid_dir}/score_lines.parquet")
+    clean = sc.accepted(lines, "strict").select("line").withColumnRenamed("line", "value")
+    trimmed = _means(sc.avg_score_by_band(clean), "band", "gender")
+    strict = _means(sc.avg_score_by_band_struct(clean), "band", "gender")
+    assert trimmed == strict and len(strict) > 0
