@@ -118,7 +118,9 @@ def jdbc_import(spark: SparkSession, data_dir: str, tasks: int = 1, out_dir: str
     url, driver = jdbc.derby_memory_url(unique_name("source")), jdbc.DERBY_DRIVER
     _load_source_tables(spark, data_dir, url, driver)
     target = out_dir or run_dir(spark, "jdbc_import")
-    return jdbc.import_to_text(spark, url, "daily_price", target, PRICE_SCHEMA, tasks, "trade_date", driver)
+    imported = jdbc.import_to_text(spark, url, "daily_price", target, PRICE_SCHEMA, tasks, "trade_date", driver)
+    jdbc.drop_derby_memory(spark, url)
+    return imported
 
 
 def jdbc_export(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "stock_rating",
@@ -173,7 +175,8 @@ def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, ur
     ``reports/<name>/``. Returns the ratings.
     """
     target = out_dir or run_dir(spark, "stock_etl")
-    if url is None:
+    own_database = url is None
+    if own_database:
         url, driver = jdbc.derby_memory_url(unique_name("source")), jdbc.DERBY_DRIVER
         _load_source_tables(spark, data_dir, url, driver, price_table, dividend_table)
     jdbc.append_table(new_price_rows(spark, data_dir), url, price_table, driver)
@@ -182,6 +185,8 @@ def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, ur
                                           tasks, "trade_date", driver)
     imported_dividends = jdbc.import_to_text(spark, url, dividend_table, f"{target}/import/{dividend_table}",
                                              DIVIDEND_SCHEMA, tasks, "div_date", driver)
+    if own_database:
+        jdbc.drop_derby_memory(spark, url)
     checkpoint_root(spark)
     ratings = rt.stock_rating(imported_prices, imported_dividends).checkpoint(eager=True)
     write_tsv(ratings, f"{target}/stock_rating")
