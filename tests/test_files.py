@@ -188,3 +188,16 @@ def test_sharded_sink_puts_each_gender_in_one_ordered_shard(spark, small_dir):
     genders = [(g or "").encode() for g, _ in by_shard]
     assert genders == sorted(genders)
     assert set(shard_of.values()) <= {0, 1}
+
+
+def test_delimited_reader_over_text_files(spark, small_dir):
+    from rillet.sources.delimited import read_delimited
+    from rillet.sources.text import read_text_lines
+
+    lines = spark.read.parquet(f"{small_dir}/dividend_lines.parquet")
+    target = run_dir(spark, "dividend_files")
+    lines.select("value").write.option("lineSep", "\n").text(target)
+    assert read_text_lines(spark, target).count() == lines.count()
+    from_files = read_delimited(spark, target, DIVIDEND_LAYOUT, typed_dates=True)
+    from_table = parse_lines(lines, DIVIDEND_LAYOUT, typed_dates=True, keep=())
+    assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_table.collect()), key=repr)
