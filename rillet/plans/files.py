@@ -58,23 +58,29 @@ def delimited_scan_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, lines: DataFrame, layout, label: str, out_dir: str | None) -> DataFrame:
-    """Write rejects to ``<out>/quarantine``, passing parsed lines to ``<out>/loaded`` and
-    counts per reason to ``<out>/reason_counts``; return the quarantined lines."""
+    """Classify every line once and write it to ``<out>/lines/status=loaded`` (parsed, passing
+    lines) or ``<out>/lines/status=quarantine`` (line and reason), in one scan and one write;
+    then write the counts per reason to ``<out>/reason_counts``. Returns the quarantined lines.
+
+    Reading one status back prunes to its folder, and Parquet column pruning
+    reads only that side's columns.
+    """
     target = out_dir or run_dir(spark, label)
-    classified = classify_lines(lines, layout)
-    write_parquet(
-        classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason"),
-        f"{target}/quarantine",
-    )
-    write_parquet(
-        classified.where(F.col("reason").isNull()).select("source_file", "line_no", *layout.names),
-        f"{target}/loaded",
-    )
-    quarantined = spark.read.parquet(f"{target}/quarantine")
+    status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantine"))
+    classified = classify_lines(lines, layout).withColumn("status", status)
+    classified.write.mode("errorifexists").partitionBy("status").parquet(f"{target}/lines")
+    stored = spark.read.parquet(f"{target}/lines")
+    quarantined = stored.where(F.col("status") == "quarantine").select("source_file", "line_no", "line", "reason")
     write_parquet(quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")), f"{target}/reason_counts")
     return quarantined
 
 
+def loaded_lines(spark: SparkSession, out_dir: str, layout) -> DataFrame:
+    """The passing, parsed lines stored by a quarantine job under ``out_dir``."""
+    stored = spark.read.parquet(f"{out_dir}/lines")
+    return stored.where(F.col("status") == "loaded").select("source_file", "line_no", *layout.names)
+
+
 def price_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return _quarantine(spark, price_lines(spark, data_dir), PRICE_LAYOUT, "price_line_rejects", out_dir)
 

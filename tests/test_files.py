@@ -201,3 +201,19 @@ def test_delimited_reader_over_text_files(spark, small_dir):
     from_files = read_delimited(spark, target, DIVIDEND_LAYOUT, typed_dates=True)
     from_table = parse_lines(lines, DIVIDEND_LAYOUT, typed_dates=True, keep=())
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_table.collect()), key=repr)
+
+
+def test_quarantine_splits_lines_in_one_write(spark, small_dir):
+    from rillet.sources.delimited import passing_lines
+
+    target = run_dir(spark, "quarantine")
+    rejects = files.price_line_rejects(spark, small_dir, out_dir=target)
+    lines = spark.read.parquet(f"{small_dir}/price_lines.parquet")
+    loaded = files.loaded_lines(spark, target, PRICE_LAYOUT)
+    assert rejects.count() + loaded.count() == lines.count()
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(
+        map(tuple, passing_lines(lines, PRICE_LAYOUT).collect()), key=repr)
+    counts = {r["reason"]: r["lines"] for r in spark.read.parquet(f"{target}/reason_counts").collect()}
+    assert sum(counts.values()) == rejects.count()
+    listed = sorted(n for n in os.listdir(_local(f"{target}/lines")) if not n.startswith("."))
+    assert listed == ["_SUCCESS", "status=loaded", "status=quarantine"]
