@@ -153,7 +153,8 @@ def avg_score_by_band(lines: DataFrame, column: str = "value") -> DataFrame:
     A group containing any line whose score text is not a 64-bit integer gives
     no row. Sums are exact (decimal) before the single-precision division.
     """
-    rows = classify_lines(lines, "trimmed", column).where(F.col("reason").isNull() | (F.col("reason") == BAD_SCORE))
+    classified = classify_lines(lines, "trimmed", column)
+    rows = classified.where(F.col("reason").isNull() | (F.col("reason") == BAD_SCORE))
     agg = rows.groupBy("band", "gender").agg(
         F.sum(F.col("score").cast("decimal(20,0)")).alias("_total"),
         F.count(F.lit(1)).alias("_n"),

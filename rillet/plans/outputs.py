@@ -93,5 +93,7 @@ def sorted_output(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def merge_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched rating rows with each key taken from whichever side has it; year still text."""
-    joined = rt.rating_full_join(rt.price_ratings(prices(spark, data_dir)), rt.dividend_ratings(dividends(spark, data_dir)))
+    price_side = rt.price_ratings(prices(spark, data_dir))
+    dividend_side = rt.dividend_ratings(dividends(spark, data_dir))
+    joined = rt.rating_full_join(price_side, dividend_side)
     return rt.merge_join_keys(joined)

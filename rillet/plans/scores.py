@@ -72,7 +72,8 @@ def malformed_records(
     return spark.read.parquet(f"{target}/rejects")
 
 
-def avg_score_by_gender(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = 2) -> DataFrame:
+def avg_score_by_gender(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        files: int = 2) -> DataFrame:
     """Mean score per gender, published as gender<TAB>avg_score in ``files`` range-sharded files.
 
     Each gender lands in exactly one file and each file is sorted by gender;

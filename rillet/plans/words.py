@@ -14,7 +14,8 @@ def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
 
 
-def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int | None = None) -> DataFrame:
+def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+               files: int | None = None) -> DataFrame:
     """Count every token and publish word<TAB>count files, each sorted by the word's bytes.
 
     With ``files=1`` the order is total; by default every output partition of

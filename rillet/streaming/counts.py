@@ -9,7 +9,7 @@ from rillet.operators import scores as sc
 from rillet.operators import words as wd
 from rillet.session import run_dir
 from rillet.sources.tables import table_path
-from rillet.streaming.runner import latest, read_stream, run_update
+from rillet.streaming.runner import DEFAULT_FILES_PER_BATCH, latest, read_stream, run_update
 
 
 def running_word_count(lines: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def running_gender_totals(lines: DataFrame) -> DataFrame:
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         source: str | None = None, max_files: int | None = None) -> DataFrame:
+                         source: str | None = None,
+                         max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Keep token counts current over arriving text lines; return the counts so far.
 
     Each micro-batch's changed counts go to ``<out>/changes``; offsets and
@@ -41,7 +42,8 @@ def streaming_word_count(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def streaming_avg_score_by_gender(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  source: str | None = None, max_files: int | None = None) -> DataFrame:
+                                  source: str | None = None,
+                                  max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Keep score sum and count per gender current over arriving score lines; return the averages."""
     target = out_dir or run_dir(spark, "streaming_avg_score_by_gender")
     path = source or table_path(data_dir, "score_lines")

@@ -14,7 +14,7 @@ from rillet.functions import hashtags
 from rillet.operators.tweets import TWEET_COLUMNS, hour_of
 from rillet.session import run_dir
 from rillet.sources.tables import table_path
-from rillet.streaming.runner import latest, read_stream, run_append, run_update
+from rillet.streaming.runner import DEFAULT_FILES_PER_BATCH, latest, read_stream, run_append, run_update
 
 
 def _tags_once(stream: DataFrame, *extra: str) -> DataFrame:
@@ -49,7 +49,8 @@ def _source(spark: SparkSession, data_dir: str, source: str | None, max_files: i
 
 
 def streaming_player_mentions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              source: str | None = None, max_files: int | None = None) -> DataFrame:
+                              source: str | None = None,
+                              max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Keep hashtag counts current over the message stream; return the counts so far."""
     target = out_dir or run_dir(spark, "streaming_player_mentions")
     counts = running_player_mentions(_source(spark, data_dir, source, max_files))
@@ -58,7 +59,8 @@ def streaming_player_mentions(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def streaming_hourly_mentions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              source: str | None = None, max_files: int | None = None) -> DataFrame:
+                              source: str | None = None,
+                              max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Keep per-hour hashtag counts current, late messages included; return the counts so far."""
     target = out_dir or run_dir(spark, "streaming_hourly_mentions")
     counts = running_hourly_mentions(_source(spark, data_dir, source, max_files))
@@ -67,7 +69,8 @@ def streaming_hourly_mentions(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def streaming_tweet_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          source: str | None = None, max_files: int | None = None) -> DataFrame:
+                          source: str | None = None,
+                          max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Append each message to a Parquet table the first time its id arrives; return the table."""
     target = out_dir or run_dir(spark, "streaming_tweet_dedup")
     first = _source(spark, data_dir, source, max_files).dropDuplicates(["tweet_id"]).select(*TWEET_COLUMNS)

@@ -9,7 +9,7 @@ from rillet.operators.ratings import finish_rating_table
 from rillet.session import run_dir
 from rillet.sources.delimited import PRICE_LAYOUT, classify_lines
 from rillet.sources.tables import table_path
-from rillet.streaming.runner import latest, read_stream, run_to_end, run_update
+from rillet.streaming.runner import DEFAULT_FILES_PER_BATCH, latest, read_stream, run_to_end, run_update
 
 KEYS = ["stock_symbol", "year"]
 
@@ -22,18 +22,17 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     """
     classified = classify_lines(batch, PRICE_LAYOUT).persist()
     try:
-        classified.where(F.col("reason").isNull()).select("source_file", "line_no", *PRICE_LAYOUT.names).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/daily_price/batch={batch_id}")
-        classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{target}/quarantine/batch={batch_id}")
+        loaded = classified.where(F.col("reason").isNull()).select("source_file", "line_no", *PRICE_LAYOUT.names)
+        loaded.write.mode("overwrite").parquet(f"{target}/daily_price/batch={batch_id}")
+        rejected = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+        rejected.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
     finally:
         classified.unpersist()
 
 
 def streaming_price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           source: str | None = None, max_files: int | None = None) -> DataFrame:
+                           source: str | None = None,
+                           max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Load price file lines as they land: each distinct (file, line) once, rejects to quarantine.
 
     A re-delivered file adds nothing because lines are de-duplicated on
@@ -122,7 +121,7 @@ def ratings_from_totals(totals: DataFrame) -> DataFrame:
 
 def streaming_stock_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            price_source: str | None = None, dividend_source: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Keep yearly ratings current while price and dividend rows stream in; return the ratings."""
     target = out_dir or run_dir(spark, "streaming_stock_rating")
     p_path = price_source or table_path(data_dir, "daily_price")

@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+# Files per micro-batch by default: a backlog is worked off in bounded batches
+# instead of one batch holding every file that has landed.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 def source_path(path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
