@@ -18,6 +18,7 @@ from rillet.sources import catalog, jdbc
 from rillet.sources.delimited import (
     DIVIDEND_LAYOUT,
     PRICE_LAYOUT,
+    Layout,
     classify_lines,
     parse_lines,
 )
@@ -57,7 +58,8 @@ def delimited_scan_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(dividend_lines(spark, data_dir), DIVIDEND_LAYOUT)
 
 
-def _quarantine(spark: SparkSession, lines: DataFrame, layout, label: str, out_dir: str | None) -> DataFrame:
+def _quarantine(spark: SparkSession, lines: DataFrame, layout: Layout, label: str,
+                out_dir: str | None) -> DataFrame:
     """Classify every line once and write it to ``<out>/lines/status=loaded`` (parsed, passing
     lines) or ``<out>/lines/status=quarantine`` (line and reason), in one scan and one write;
     then write the counts per reason to ``<out>/reason_counts``. Returns the quarantined lines.
@@ -75,7 +77,7 @@ def _quarantine(spark: SparkSession, lines: DataFrame, layout, label: str, out_d
     return quarantined
 
 
-def loaded_lines(spark: SparkSession, out_dir: str, layout) -> DataFrame:
+def loaded_lines(spark: SparkSession, out_dir: str, layout: Layout) -> DataFrame:
     """The passing, parsed lines stored by a quarantine job under ``out_dir``."""
     stored = spark.read.parquet(f"{out_dir}/lines")
     return stored.where(F.col("status") == "loaded").select("source_file", "line_no", *layout.names)
