@@ -12,6 +12,7 @@ from rillet.functions.fields import (
     split_all,
     split_fields,
     strict_int,
+    year_of,
     year_text,
 )
 from rillet.functions.ladders import age_band, dividend_rating, price_rating
@@ -35,5 +36,6 @@ __all__ = [
     "split_fields",
     "strict_int",
     "tokens",
+    "year_of",
     "year_text",
 ]

@@ -9,6 +9,7 @@ ASCII digits only.
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import DateType
 
 # Optional sign and ASCII digits, nothing else (no spaces, no other scripts).
 SIGNED_DIGITS = "\\A[+-]?[0-9]+\\z"
@@ -96,3 +97,17 @@ def with_columns_once(df, **columns: Column):
     of being rewritten (pushed below) into copies of the expressions.
     """
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def year_of(df, column: str) -> Column:
+    """``year_text`` of a column of ``df``, computed without formatting the date when it is a DATE.
+
+    For a DATE in years 0-9999 the first four characters of YYYY-MM-DD are
+    the zero-padded year, so the year is taken as a number and padded; other
+    years and text dates take the first four characters of the text.
+    """
+    col = F.col(column)
+    if isinstance(df.schema[column].dataType, DateType):
+        year = F.year(col)
+        return F.when(year.between(0, 9999), F.lpad(year.cast("string"), 4, "0")).otherwise(year_text(col))
+    return year_text(col)

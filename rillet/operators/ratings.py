@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from rillet.functions import dividend_rating, price_rating, year_text
+from rillet.functions import dividend_rating, price_rating, year_of
 
 KEYS = ["stock_symbol", "year"]
 
@@ -27,7 +27,7 @@ def price_year(prices: DataFrame) -> DataFrame:
     """Cut daily prices to (stock_symbol, year text, closing_price); no row dropped."""
     return prices.select(
         F.col("stock_symbol"),
-        year_text(F.col("trade_date")).alias("year"),
+        year_of(prices, "trade_date").alias("year"),
         F.col("closing_price"),
     )
 
@@ -36,7 +36,7 @@ def dividend_year(dividends: DataFrame) -> DataFrame:
     """Cut dividends to (stock_symbol, year text, dividend); no row dropped."""
     return dividends.select(
         F.col("stock_symbol"),
-        year_text(F.col("div_date")).alias("year"),
+        year_of(dividends, "div_date").alias("year"),
         F.col("dividend"),
     )
 
@@ -174,7 +174,7 @@ def symbol_exchange_overlap(prices: DataFrame) -> DataFrame:
     """
     rows = prices.where(
         F.col("stock_symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("xchange").isNotNull()
-    ).select("stock_symbol", year_text(F.col("trade_date")).alias("year"), "xchange")
+    ).select("stock_symbol", year_of(prices, "trade_date").alias("year"), "xchange")
     grouped = rows.groupBy(*KEYS).agg(
         F.array_sort(F.collect_set("xchange")).alias("exchanges"),
         F.count(F.lit(1)).alias("trades"),
@@ -187,7 +187,7 @@ def approx_distinct_symbols_by_year(prices: DataFrame, rsd: float = 0.01) -> Dat
 
     Null symbols are not counted, so a year of only null symbols gives 0.
     """
-    rows = prices.select(year_text(F.col("trade_date")).alias("year"), "stock_symbol")
+    rows = prices.select(year_of(prices, "trade_date").alias("year"), "stock_symbol")
     return rows.groupBy("year").agg(
         F.approx_count_distinct("stock_symbol", rsd).cast("double").alias("symbols_estimate")
     )
@@ -237,7 +237,7 @@ def symbol_spelling_variants(prices: DataFrame) -> DataFrame:
     """
     rows = prices.where(F.col("stock_symbol").isNotNull() & F.col("trade_date").isNotNull()).select(
         F.upper(F.trim(F.col("stock_symbol"))).alias("canonical_symbol"),
-        year_text(F.col("trade_date")).alias("year"),
+        year_of(prices, "trade_date").alias("year"),
         "stock_symbol",
     )
     grouped = rows.groupBy("canonical_symbol", "year").agg(
@@ -254,7 +254,7 @@ def exchange_share_by_year(prices: DataFrame) -> DataFrame:
     null dates form their own groups. The share is computed over the small
     per-(year, exchange) result, one window partition per year.
     """
-    counts = prices.select(year_text(F.col("trade_date")).alias("year"), "xchange").groupBy("year", "xchange").agg(
+    counts = prices.select(year_of(prices, "trade_date").alias("year"), "xchange").groupBy("year", "xchange").agg(
         F.count(F.lit(1)).alias("trades")
     )
     total = F.sum("trades").over(Window.partitionBy("year"))

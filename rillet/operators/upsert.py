@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType
 
-from rillet.functions import year_text
+from rillet.functions import year_of, year_text
 from rillet.operators import ratings as rt
 from rillet.session import checkpoint_root
 
@@ -79,10 +79,10 @@ def recompute_touched(base_prices: DataFrame, base_dividends: DataFrame, new_pri
         prices = prices.where(in_years(prices, "trade_date", years))
         dividends = dividends.where(in_years(dividends, "div_date", years))
     base_p = _null_safe(
-        prices.withColumn("_year_key", year_text(F.col("trade_date"))), touched, "left_semi"
+        prices.withColumn("_year_key", year_of(prices, "trade_date")), touched, "left_semi"
     ).drop("_year_key")
     base_d = _null_safe(
-        dividends.withColumn("_year_key", year_text(F.col("div_date"))), touched, "left_semi"
+        dividends.withColumn("_year_key", year_of(dividends, "div_date")), touched, "left_semi"
     ).drop("_year_key")
     return rt.stock_rating(base_p.unionByName(new_prices), base_d.unionByName(new_dividends))
 

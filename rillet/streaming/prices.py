@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rillet.functions import dividend_rating, price_rating, year_text
+from rillet.functions import dividend_rating, price_rating, year_of
 from rillet.operators.ratings import finish_rating_table
 from rillet.session import run_dir
 from rillet.sources.delimited import PRICE_LAYOUT, classify_lines
@@ -66,12 +66,12 @@ def streaming_price_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _side_rows(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     p = prices.select(
-        "stock_symbol", year_text(F.col("trade_date")).alias("year"),
+        "stock_symbol", year_of(prices, "trade_date").alias("year"),
         F.col("closing_price").alias("close"), F.lit(None).cast("float").alias("dividend"),
         F.lit(True).alias("is_price"),
     )
     d = dividends.select(
-        "stock_symbol", year_text(F.col("div_date")).alias("year"),
+        "stock_symbol", year_of(dividends, "div_date").alias("year"),
         F.lit(None).cast("float").alias("close"), F.col("dividend"), F.lit(False).alias("is_price"),
     )
     return p.unionByName(d)

@@ -137,3 +137,17 @@ def test_both_sides_of_every_threshold(spark):
     ).collect()
     assert len(got) == 40
     assert all(r["r"] == r["expected"] for r in got), [tuple(r) for r in got if r["r"] != r["expected"]]
+
+
+def test_year_of_date_equals_first_four_characters(spark):
+    import datetime as dt
+
+    from rillet.functions import year_of, year_text
+
+    dates = [dt.date(1, 1, 1), dt.date(999, 12, 31), dt.date(1900, 1, 1), dt.date(2020, 2, 29),
+             dt.date(9999, 12, 31), None]
+    df = spark.createDataFrame([(d,) for d in dates], "d date")
+    got = df.select(year_of(df, "d").alias("fast"), year_text(F.col("d")).alias("text")).collect()
+    assert [r["fast"] for r in got] == [r["text"] for r in got] == ["0001", "0999", "1900", "2020", "9999", None]
+    text = spark.createDataFrame([("2020-01-02",), ("20",), (None,)], "d string")
+    assert [r[0] for r in text.select(year_of(text, "d")).collect()] == ["2020", "20", None]
