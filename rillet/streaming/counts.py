@@ -26,7 +26,8 @@ def running_gender_totals(lines: DataFrame) -> DataFrame:
 
 def streaming_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          source: str | None = None,
-                         max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                         max_files: int | None = DEFAULT_FILES_PER_BATCH,
+                         state_partitions: int | None = None) -> DataFrame:
     """Keep token counts current over arriving text lines; return the counts so far.
 
     Each micro-batch's changed counts go to ``<out>/changes``; offsets and
@@ -37,18 +38,21 @@ def streaming_word_count(spark: SparkSession, data_dir: str, out_dir: str | None
     path = source or table_path(data_dir, "text_lines")
     schema = spark.read.parquet(path).schema
     counts = running_word_count(read_stream(spark, path, schema, max_files))
-    run_update(counts, f"{target}/changes", f"{target}/checkpoint")
+    run_update(counts, f"{target}/changes", f"{target}/checkpoint",
+               state_partitions=state_partitions)
     return latest(spark, f"{target}/changes", ["word"], counts.schema)
 
 
 def streaming_avg_score_by_gender(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   source: str | None = None,
-                                  max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                                  max_files: int | None = DEFAULT_FILES_PER_BATCH,
+                                  state_partitions: int | None = None) -> DataFrame:
     """Keep score sum and count per gender current over arriving score lines; return the averages."""
     target = out_dir or run_dir(spark, "streaming_avg_score_by_gender")
     path = source or table_path(data_dir, "score_lines")
     schema = spark.read.parquet(path).schema
     totals = running_gender_totals(read_stream(spark, path, schema, max_files))
-    run_update(totals, f"{target}/changes", f"{target}/checkpoint")
+    run_update(totals, f"{target}/changes", f"{target}/checkpoint",
+               state_partitions=state_partitions)
     current = latest(spark, f"{target}/changes", ["gender"], totals.schema)
     return current.select("gender", single_precision_mean(F.col("total"), F.col("n")).alias("avg_score"))

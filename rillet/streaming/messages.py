@@ -50,29 +50,35 @@ def _source(spark: SparkSession, data_dir: str, source: str | None, max_files: i
 
 def streaming_player_mentions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               source: str | None = None,
-                              max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                              max_files: int | None = DEFAULT_FILES_PER_BATCH,
+                              state_partitions: int | None = None) -> DataFrame:
     """Keep hashtag counts current over the message stream; return the counts so far."""
     target = out_dir or run_dir(spark, "streaming_player_mentions")
     counts = running_player_mentions(_source(spark, data_dir, source, max_files))
-    run_update(counts, f"{target}/changes", f"{target}/checkpoint")
+    run_update(counts, f"{target}/changes", f"{target}/checkpoint",
+               state_partitions=state_partitions)
     return latest(spark, f"{target}/changes", ["tag"], counts.schema)
 
 
 def streaming_hourly_mentions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               source: str | None = None,
-                              max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                              max_files: int | None = DEFAULT_FILES_PER_BATCH,
+                              state_partitions: int | None = None) -> DataFrame:
     """Keep per-hour hashtag counts current, late messages included; return the counts so far."""
     target = out_dir or run_dir(spark, "streaming_hourly_mentions")
     counts = running_hourly_mentions(_source(spark, data_dir, source, max_files))
-    run_update(counts, f"{target}/changes", f"{target}/checkpoint")
+    run_update(counts, f"{target}/changes", f"{target}/checkpoint",
+               state_partitions=state_partitions)
     return latest(spark, f"{target}/changes", ["hour", "tag"], counts.schema)
 
 
 def streaming_tweet_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           source: str | None = None,
-                          max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                          max_files: int | None = DEFAULT_FILES_PER_BATCH,
+                          state_partitions: int | None = None) -> DataFrame:
     """Append each message to a Parquet table the first time its id arrives; return the table."""
     target = out_dir or run_dir(spark, "streaming_tweet_dedup")
     first = _source(spark, data_dir, source, max_files).dropDuplicates(["tweet_id"]).select(*TWEET_COLUMNS)
-    run_append(first, f"{target}/messages", f"{target}/checkpoint")
+    run_append(first, f"{target}/messages", f"{target}/checkpoint",
+               state_partitions=state_partitions)
     return spark.read.parquet(f"{target}/messages")

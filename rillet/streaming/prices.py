@@ -9,7 +9,7 @@ from rillet.operators.ratings import finish_rating_table
 from rillet.session import run_dir
 from rillet.sources.delimited import PRICE_LAYOUT, classify_lines
 from rillet.sources.tables import table_path
-from rillet.streaming.runner import DEFAULT_FILES_PER_BATCH, latest, read_stream, run_to_end, run_update
+from rillet.streaming.runner import DEFAULT_FILES_PER_BATCH, latest, read_stream, run_update, start
 
 KEYS = ["stock_symbol", "year"]
 
@@ -32,7 +32,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 def streaming_price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            source: str | None = None,
-                           max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                           max_files: int | None = DEFAULT_FILES_PER_BATCH,
+                           state_partitions: int | None = None) -> DataFrame:
     """Load price file lines as they land: each distinct (file, line) once, rejects to quarantine.
 
     A re-delivered file adds nothing because lines are de-duplicated on
@@ -43,14 +44,12 @@ def streaming_price_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     path = source or table_path(data_dir, "price_lines")
     lines = read_stream(spark, path, spark.read.parquet(path).schema, max_files)
     distinct = lines.dropDuplicates(["source_file", "line_no"])
-    query = (
+    writer = (
         distinct.writeStream.outputMode("append")
         .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, target))
         .option("checkpointLocation", f"{target}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    start(writer, spark, available_now=True, state_partitions=state_partitions)
     schema = (
         "source_file STRING, line_no BIGINT, xchange STRING, stock_symbol STRING, trade_date STRING, "
         "opening_price FLOAT, high_price FLOAT, low_price FLOAT, closing_price FLOAT, stock_volume BIGINT, "
@@ -121,7 +120,8 @@ def ratings_from_totals(totals: DataFrame) -> DataFrame:
 
 def streaming_stock_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            price_source: str | None = None, dividend_source: str | None = None,
-                           max_files: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                           max_files: int | None = DEFAULT_FILES_PER_BATCH,
+                           state_partitions: int | None = None) -> DataFrame:
     """Keep yearly ratings current while price and dividend rows stream in; return the ratings."""
     target = out_dir or run_dir(spark, "streaming_stock_rating")
     p_path = price_source or table_path(data_dir, "daily_price")
@@ -129,5 +129,6 @@ def streaming_stock_rating(spark: SparkSession, data_dir: str, out_dir: str | No
     prices = read_stream(spark, p_path, spark.read.parquet(p_path).schema, max_files)
     dividends = read_stream(spark, d_path, spark.read.parquet(d_path).schema, max_files)
     totals = running_yearly_totals(prices, dividends)
-    run_update(totals, f"{target}/changes", f"{target}/checkpoint")
+    run_update(totals, f"{target}/changes", f"{target}/checkpoint",
+               state_partitions=state_partitions)
     return ratings_from_totals(latest(spark, f"{target}/changes", KEYS, totals.schema))

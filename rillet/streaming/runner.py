@@ -11,7 +11,8 @@ checkpoint folder, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,32 +55,56 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-def run_update(stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+@contextmanager
+def state_partitions_for_new_queries(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Use ``partitions`` shuffle (and state-store) partitions for queries started inside the block.
+
+    A stream fixes its number of state partitions in its checkpoint when it
+    first starts, so this only matters for new checkpoints; the session's own
+    setting is restored afterwards. None keeps the session's setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def start(writer, spark: SparkSession, available_now: bool = True,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start a configured stream writer; with ``available_now`` run it until its input is consumed."""
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    with state_partitions_for_new_queries(spark, state_partitions):
+        query = writer.start()
+        if available_now:
+            run_to_end(query)
+    return query
+
+
+def run_update(stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = True,
+               state_partitions: int | None = None) -> StreamingQuery:
     """Start an update-mode query feeding a changelog; with ``available_now`` run it to the end."""
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(changelog_writer(changelog))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        run_to_end(query)
-    return query
+    return start(writer, stream.sparkSession, available_now, state_partitions)
 
 
-def run_append(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def run_append(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+               state_partitions: int | None = None) -> StreamingQuery:
     """Start an append-mode query into a Parquet file sink; with ``available_now`` run it to the end."""
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", path).option(
         "checkpointLocation", checkpoint
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        run_to_end(query)
-    return query
+    return start(writer, stream.sparkSession, available_now, state_partitions)
 
 
 def latest(spark: SparkSession, changelog: str, keys: list[str], schema: StructType) -> DataFrame:

@@ -113,3 +113,14 @@ def test_streaming_stock_rating(spark, odd_dir):
     expected = rt.stock_rating(spark.read.parquet(f"{odd_dir}/daily_price.parquet"),
                                spark.read.parquet(f"{odd_dir}/dividends.parquet"))
     assert_same(spark_rows(got), spark_rows(expected))
+
+
+def test_state_partitions_apply_to_a_new_checkpoint_only(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = run_dir(spark, "stream")
+    got = counts.streaming_word_count(spark, small_dir, out_dir=out, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = [p for p in os.listdir(_local(f"{out}/checkpoint/state/0")) if p.isdigit()]
+    assert sorted(state) == ["0", "1", "2"]
+    expected = wd.word_count(spark.read.parquet(f"{small_dir}/text_lines.parquet"))
+    assert_same(spark_rows(got), spark_rows(expected))
