@@ -107,18 +107,82 @@ def run_append(stream: DataFrame, path: str, checkpoint: str, available_now: boo
     return start(writer, stream.sparkSession, available_now, state_partitions)
 
 
+def _missing(error: Exception) -> bool:
+    text = str(error)
+    return "PATH_NOT_FOUND" in text or "Path does not exist" in text
+
+
+def _read_or_none(spark: SparkSession, schema: StructType, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as error:
+        if not _missing(error):
+            raise
+        return None
+
+
+def snapshot_root(changelog: str) -> str:
+    """Where compacted snapshots of a changelog are kept: ``<changelog>_snapshots/upto=<batch>``."""
+    return changelog.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, changelog: str, schema: StructType) -> tuple[DataFrame | None, int]:
+    with_upto = StructType(list(schema.fields) + [StructField("upto", LongType())])
+    snaps = _read_or_none(spark, with_upto, snapshot_root(changelog))
+    if snaps is None:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def _current_rows(spark: SparkSession, changelog: str, keys: list[str], schema: StructType) -> DataFrame | None:
+    """Every key's latest row with the batch it came from, starting from the newest snapshot."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    with_batch = StructType(list(schema.fields) + [StructField("batch", LongType())])
+    snapshot, upto = _latest_snapshot(spark, changelog, schema)
+    rows = _read_or_none(spark, with_batch, changelog)
+    if rows is not None:
+        rows = rows.where(F.col("batch") > upto)
+    if snapshot is not None:
+        snapshot = snapshot.withColumn("batch", F.lit(upto).cast("long"))
+        rows = snapshot if rows is None else snapshot.unionByName(rows)
+    if rows is None:
+        return None
+    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("_v"))
+    return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.batch").alias("batch"))
+
+
 def latest(spark: SparkSession, changelog: str, keys: list[str], schema: StructType) -> DataFrame:
     """The current row of every key: its row in the latest batch that changed it.
 
-    Null keys form one group each, like the streaming aggregation's own keys.
+    Reads the newest snapshot (see ``compact_changelog``) and only the batch
+    folders after it; the batch folders it skips are pruned from the scan by
+    their ``batch`` value. Null keys form one group each, like the streaming
+    aggregation's own keys.
     """
-    values = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        with_batch = StructType(list(schema.fields) + [StructField("batch", LongType())])
-        rows = spark.read.schema(with_batch).parquet(changelog)
-    except Exception as error:  # no batch has produced output yet
-        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
-            raise
+    current = _current_rows(spark, changelog, keys, schema)
+    if current is None:  # no batch has produced output yet
         return spark.createDataFrame([], schema)
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return current.drop("batch")
+
+
+def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], schema: StructType) -> int | None:
+    """Fold every batch so far into a snapshot ``upto=<last batch>``; return that batch number.
+
+    Later reads start from the snapshot, so their cost no longer grows with
+    the number of batches. The batch folders themselves are left in place.
+    Returns None when there is nothing to compact yet.
+    """
+    current = _current_rows(spark, changelog, keys, schema)
+    if current is None:
+        return None
+    upto = current.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    target = f"{snapshot_root(changelog)}/upto={int(upto)}"
+    existing = _read_or_none(spark, schema, target)
+    if existing is None:
+        current.drop("batch").write.mode("errorifexists").parquet(target)
+    return int(upto)

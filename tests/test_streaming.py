@@ -124,3 +124,23 @@ def test_state_partitions_apply_to_a_new_checkpoint_only(spark, small_dir):
     assert sorted(state) == ["0", "1", "2"]
     expected = wd.word_count(spark.read.parquet(f"{small_dir}/text_lines.parquet"))
     assert_same(spark_rows(got), spark_rows(expected))
+
+
+def test_compacted_changelog_gives_the_same_current_rows(spark, small_dir):
+    from rillet.streaming.runner import compact_changelog, latest
+
+    path = f"{small_dir}/text_lines.parquet"
+    landing, land = _land(spark, path, 4)
+    out = run_dir(spark, "stream")
+    land(0)
+    land(1)
+    first = counts.streaming_word_count(spark, None, out_dir=out, source=landing, max_files=1)
+    schema = spark.createDataFrame([], "word string, count bigint").schema
+    upto = compact_changelog(spark, f"{out}/changes", ["word"], schema)
+    assert upto == 1
+    assert_same(spark_rows(latest(spark, f"{out}/changes", ["word"], schema)), spark_rows(first))
+    assert compact_changelog(spark, f"{out}/changes", ["word"], schema) == 1
+    land(2)
+    land(3)
+    got = counts.streaming_word_count(spark, None, out_dir=out, source=landing, max_files=1)
+    assert_same(spark_rows(got), spark_rows(wd.word_count(spark.read.parquet(path))))
