@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import tweets as tw
-from rillet.session import run_dir
-from rillet.sources.sinks import write_parquet
+from rillet.session import run_dir, unique_name
+from rillet.sources.catalog import create_database
 from rillet.sources.tables import read_table
 
 
@@ -14,11 +14,20 @@ def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweets")
 
 
-def tweet_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one row per message id as a Parquet table and return the table."""
+def tweet_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None, db: str | None = None,
+                table: str = "messages") -> DataFrame:
+    """Store one row per message id as the catalog table ``db.table`` and return the table.
+
+    The table is Parquet, owned by the catalog, in a database located under
+    ``out_dir``.
+    """
     target = out_dir or run_dir(spark, "tweet_dedup")
-    write_parquet(tw.dedup_messages(tweets(spark, data_dir)), target)
-    return spark.read.parquet(target)
+    db = db or unique_name("messages_db")
+    create_database(spark, db, f"{target}/warehouse")
+    tw.dedup_messages(tweets(spark, data_dir)).write.mode("errorifexists").format("parquet").saveAsTable(
+        f"{db}.{table}"
+    )
+    return spark.table(f"{db}.{table}")
 
 
 def mention_count(spark: SparkSession, data_dir: str, tags: list[str] | None = None) -> DataFrame:
