@@ -9,7 +9,13 @@ from rillet.operators import scores as sc
 from rillet.operators import words as wd
 from rillet.session import run_dir
 from rillet.sources.tables import table_path
-from rillet.streaming.runner import DEFAULT_FILES_PER_BATCH, latest, read_stream, run_update
+from rillet.streaming.runner import (
+    DEFAULT_FILES_PER_BATCH,
+    compact_if_due,
+    latest,
+    read_stream,
+    run_update,
+)
 
 
 def running_word_count(lines: DataFrame) -> DataFrame:
@@ -40,6 +46,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = running_word_count(read_stream(spark, path, schema, max_files))
     run_update(counts, f"{target}/changes", f"{target}/checkpoint",
                state_partitions=state_partitions)
+    compact_if_due(spark, f"{target}/changes", ["word"], counts.schema)
     return latest(spark, f"{target}/changes", ["word"], counts.schema)
 
 
@@ -54,5 +61,6 @@ def streaming_avg_score_by_gender(spark: SparkSession, data_dir: str, out_dir: s
     totals = running_gender_totals(read_stream(spark, path, schema, max_files))
     run_update(totals, f"{target}/changes", f"{target}/checkpoint",
                state_partitions=state_partitions)
+    compact_if_due(spark, f"{target}/changes", ["gender"], totals.schema)
     current = latest(spark, f"{target}/changes", ["gender"], totals.schema)
     return current.select("gender", single_precision_mean(F.col("total"), F.col("n")).alias("avg_score"))

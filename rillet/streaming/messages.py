@@ -14,7 +14,14 @@ from rillet.functions import hashtags
 from rillet.operators.tweets import TWEET_COLUMNS, hour_of
 from rillet.session import run_dir
 from rillet.sources.tables import table_path
-from rillet.streaming.runner import DEFAULT_FILES_PER_BATCH, latest, read_stream, run_append, run_update
+from rillet.streaming.runner import (
+    DEFAULT_FILES_PER_BATCH,
+    compact_if_due,
+    latest,
+    read_stream,
+    run_append,
+    run_update,
+)
 
 
 def _tags_once(stream: DataFrame, *extra: str) -> DataFrame:
@@ -57,6 +64,7 @@ def streaming_player_mentions(spark: SparkSession, data_dir: str, out_dir: str |
     counts = running_player_mentions(_source(spark, data_dir, source, max_files))
     run_update(counts, f"{target}/changes", f"{target}/checkpoint",
                state_partitions=state_partitions)
+    compact_if_due(spark, f"{target}/changes", ["tag"], counts.schema)
     return latest(spark, f"{target}/changes", ["tag"], counts.schema)
 
 
@@ -69,6 +77,7 @@ def streaming_hourly_mentions(spark: SparkSession, data_dir: str, out_dir: str |
     counts = running_hourly_mentions(_source(spark, data_dir, source, max_files))
     run_update(counts, f"{target}/changes", f"{target}/checkpoint",
                state_partitions=state_partitions)
+    compact_if_due(spark, f"{target}/changes", ["hour", "tag"], counts.schema)
     return latest(spark, f"{target}/changes", ["hour", "tag"], counts.schema)
 
 

@@ -9,7 +9,14 @@ from rillet.operators.ratings import finish_rating_table
 from rillet.session import run_dir
 from rillet.sources.delimited import PRICE_LAYOUT, classify_lines
 from rillet.sources.tables import table_path
-from rillet.streaming.runner import DEFAULT_FILES_PER_BATCH, latest, read_stream, run_update, start
+from rillet.streaming.runner import (
+    DEFAULT_FILES_PER_BATCH,
+    compact_if_due,
+    latest,
+    read_stream,
+    run_update,
+    start,
+)
 
 KEYS = ["stock_symbol", "year"]
 
@@ -131,4 +138,5 @@ def streaming_stock_rating(spark: SparkSession, data_dir: str, out_dir: str | No
     totals = running_yearly_totals(prices, dividends)
     run_update(totals, f"{target}/changes", f"{target}/checkpoint",
                state_partitions=state_partitions)
+    compact_if_due(spark, f"{target}/changes", KEYS, totals.schema)
     return ratings_from_totals(latest(spark, f"{target}/changes", KEYS, totals.schema))

@@ -186,3 +186,21 @@ def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], sche
     if existing is None:
         current.drop("batch").write.mode("errorifexists").parquet(target)
     return int(upto)
+
+
+# Batches a changelog may gather beyond its newest snapshot before a job compacts it.
+COMPACT_EVERY = 100
+
+
+def compact_if_due(spark: SparkSession, changelog: str, keys: list[str], schema: StructType,
+                   every: int = COMPACT_EVERY) -> int | None:
+    """Compact the changelog when ``every`` or more batches follow its newest snapshot."""
+    _, upto = _latest_snapshot(spark, changelog, schema)
+    with_batch = StructType(list(schema.fields) + [StructField("batch", LongType())])
+    rows = _read_or_none(spark, with_batch, changelog)
+    if rows is None:
+        return None
+    pending = rows.where(F.col("batch") > upto).select("batch").distinct().count()
+    if pending < every:
+        return None
+    return compact_changelog(spark, changelog, keys, schema)

@@ -144,3 +144,20 @@ def test_compacted_changelog_gives_the_same_current_rows(spark, small_dir):
     land(3)
     got = counts.streaming_word_count(spark, None, out_dir=out, source=landing, max_files=1)
     assert_same(spark_rows(got), spark_rows(wd.word_count(spark.read.parquet(path))))
+
+
+def test_compaction_runs_when_due(spark, small_dir):
+    from rillet.streaming.runner import compact_if_due, snapshot_root
+
+    path = f"{small_dir}/score_lines.parquet"
+    landing, land = _land(spark, path, 3)
+    out = run_dir(spark, "stream")
+    for k in range(3):
+        land(k)
+    counts.streaming_avg_score_by_gender(spark, None, out_dir=out, source=landing, max_files=1)
+    schema = spark.createDataFrame([], "gender string, total bigint, n bigint").schema
+    assert compact_if_due(spark, f"{out}/changes", ["gender"], schema, every=10) is None
+    assert compact_if_due(spark, f"{out}/changes", ["gender"], schema, every=2) == 2
+    assert os.path.isdir(_local(f"{snapshot_root(f'{out}/changes')}/upto=2"))
+    got = counts.streaming_avg_score_by_gender(spark, None, out_dir=out, source=landing, max_files=1)
+    assert_same(spark_rows(got), spark_rows(sc.avg_score_by_gender(spark.read.parquet(path))))
