@@ -3,7 +3,8 @@
 Aggregating streams run in update mode and hand each micro-batch's changed
 rows to a *changelog*: ``<path>/batch=<id>`` folders written with overwrite,
 so a batch replayed after a failure replaces its own output instead of
-adding to it. The current result is the latest row per key across batches.
+adding to it. The current result is the latest row per key across batches,
+read from the newest compacted snapshot plus the batches after it.
 Appending streams use Spark's file sink, whose metadata log makes each batch
 visible exactly once. Every query keeps its offsets and state in its own
 checkpoint folder, so a stopped job resumes where it left off.
