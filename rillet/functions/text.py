@@ -17,13 +17,27 @@ def tokens(line: Column) -> Column:
     return F.filter(F.split(line, SEPARATOR_RUN, -1), lambda t: t != F.lit(""))
 
 
+def simple_upper(text: Column) -> Column:
+    """Upper case one character at a time, following simple case mapping.
+
+    A character whose full upper-case form has several characters (such as
+    'ß', whose full form is 'SS') keeps its own form, which is its simple
+    mapping; the exception is the Greek letters with iota subscript, whose
+    simple upper-case form is another single letter and which stay as they
+    are here. Pure ASCII text takes the plain ``upper``.
+    """
+    chars = F.split(text, "(?<=.)", -1)
+    mapped = F.transform(chars, lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c))
+    return F.when(text.rlike("\\A[\\x00-\\x7F]*\\z"), F.upper(text)).otherwise(F.array_join(mapped, ""))
+
+
 def hashtags(text: Column) -> Column:
     """Array of hashtags in a text, upper-cased ('#valdrin' -> '#VALDRIN'); [] for null text."""
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(HASHTAG), 0)
-    return F.transform(found, lambda t: F.upper(t))
+    return F.transform(found, lambda t: simple_upper(t))
 
 
 def normalise_tag(tag: Column) -> Column:
     """The reporting form of a tag given by a user: '#' plus the upper-cased name."""
     name = F.regexp_replace(tag, "\\A#", "")
-    return F.concat(F.lit("#"), F.upper(name))
+    return F.concat(F.lit("#"), simple_upper(name))

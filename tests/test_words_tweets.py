@@ -85,3 +85,11 @@ def test_top_hashtags_bounds(spark, mid_dir):
             assert tag not in got
     for tag, est in got.items():
         assert abs(est - exact[tag]) <= 0.01 * exact[tag]
+
+
+def test_tags_upper_case_one_character_at_a_time(spark):
+    t0 = dt.datetime(2024, 1, 20, 9, 0)
+    # Made up for the test: tags with letters whose full upper-case form is longer.
+    df = _tweets(spark, [(9, t0, "@x", "de", None, "#Straße #straße #éTé #𐐨a")])
+    got = {r["tag"]: r["mentions"] for r in tw.player_mentions(df).collect()}
+    assert got == {"#STRAßE": 2, "#ÉTÉ": 1, "#𐐀A": 1}
