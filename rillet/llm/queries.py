@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..sources.tables import read_table
-from . import decontaminate, licenses, mixing, quality, simhash, token_shards, vectors
+from . import decontaminate, language_model, licenses, mixing, quality, simhash, token_shards, vectors
 
 _DRAW = F.crc32(F.col("doc_id").cast("string"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is held out of the training."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _DRAW % 7 == 2
+    checkpoint_root(spark)
+    training = docs.where(~held_out)
+    counts = language_model.word_counts(training).checkpoint()
+    scores = language_model.score_documents(docs, language_model.fit_language_model(training, counts), counts)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
