@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.tables import read_table
 from . import decontaminate, language_model, licenses, mixing, quality, simhash, token_shards, vectors
 
-_DRAW = F.crc32(F.col("doc_id").cast("string"))
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document falls into the part that training must not see, by the CRC-32 of its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; a seventh of them is held out of the training."""
-    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _DRAW % 7 == 2
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _held_out(7, 2)
     checkpoint_root(spark)
     training = docs.where(~held_out)
     counts = language_model.word_counts(training).checkpoint()
@@ -39,7 +42,7 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is held out of the training."""
-    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _DRAW % 5 == 0
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _held_out(5, 0)
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
