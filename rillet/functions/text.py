@@ -11,6 +11,10 @@ SEPARATOR_RUN = "[ \\t\\n\\r\\f]+"
 # A hashtag: '#' and a maximal run of Unicode letters, decimal digits and '_'.
 HASHTAG = "#[\\p{L}\\p{Nd}_]+"
 
+# Greek small letters with iota subscript and their capitals, eight code points higher, or nine for the last three.
+_IOTA_SMALL = "".join(chr(start + i) for start in (0x1F80, 0x1F90, 0x1FA0) for i in range(8)) + "\u1fb3\u1fc3\u1ff3"
+_IOTA_CAPITAL = "".join(chr(ord(c) + (8 if ord(c) < 0x1FB0 else 9)) for c in _IOTA_SMALL)
+
 
 def tokens(line: Column) -> Column:
     """Array of the whitespace-separated tokens of a line, in order; [] for a line without tokens."""
@@ -22,11 +26,10 @@ def simple_upper(text: Column) -> Column:
 
     A character whose full upper-case form has several characters (such as
     'ß', whose full form is 'SS') keeps its own form, which is its simple
-    mapping; the exception is the Greek letters with iota subscript, whose
-    simple upper-case form is another single letter and which stay as they
-    are here. Pure ASCII text takes the plain ``upper``.
+    mapping. Greek letters with iota subscript map to their single capital.
+    Pure ASCII text takes the plain ``upper``.
     """
-    chars = F.split(text, "(?<=.)", -1)
+    chars = F.split(F.translate(text, _IOTA_SMALL, _IOTA_CAPITAL), "(?<=.)", -1)
     mapped = F.transform(chars, lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c))
     return F.when(text.rlike("\\A[\\x00-\\x7F]*\\z"), F.upper(text)).otherwise(F.array_join(mapped, ""))
 

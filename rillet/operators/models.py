@@ -1,7 +1,7 @@
 """Models trained with Spark ML on the project's own tables.
 
-* message language: hashed word presence, chi-square selection of the most
-  informative words and a naive Bayes classifier (distributed counting passes);
+* message language: hashed character trigrams and logistic regression in
+  which every language weighs the same;
 * stock-year clusters: k-means over standardised price stability and
   dividend payout, iterated until the centres move less than ``tol``;
 * next-year ratings: random forests over a stock-year's ratings and
@@ -20,22 +20,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (
+    IDF,
     HashingTF,
     IndexToString,
-    RegexTokenizer,
     StandardScaler,
     StringIndexer,
-    UnivariateFeatureSelector,
     VectorAssembler,
 )
 from pyspark.sql import DataFrame, Window, functions as F
 
 from rillet.functions import dividend_rating, price_rating
-from rillet.functions.text import SEPARATOR_RUN
 from rillet.operators import ratings as rt
 from rillet.session import checkpoint_root
 
@@ -51,30 +49,25 @@ class Trained:
     metrics: dict[str, float]
 
 
-def language_pipeline(features: int = 1 << 16, selected: int = 100) -> Pipeline:
-    """Text -> hashed word presence -> the ``selected`` most label-dependent words (chi-square)
-    -> multinomial naive Bayes over the four labels.
+def language_pipeline(features: int = 1 << 14) -> Pipeline:
+    """Text -> hashed character trigrams -> logistic regression over the four labels.
 
-    Selecting a few informative words first keeps the many one-off words of
-    a message from drowning the words that mark its language, and keeps the
-    model small however large the vocabulary grows.
+    Endings and short words mark a language in every message, also in one
+    whose words were never seen; no feature is dropped.
     """
-    words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=SEPARATOR_RUN, toLowercase=True)
-    presence = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=features, binary=True)
     label = StringIndexer(inputCol="lang", outputCol="_label", stringOrderType="alphabetAsc")
-    select = (
-        UnivariateFeatureSelector(featuresCol="_tf", outputCol="_features", labelCol="_label",
-                                  selectionMode="numTopFeatures")
-        .setFeatureType("categorical")
-        .setLabelType("categorical")
-        .setSelectionThreshold(selected)
-    )
-    bayes = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial", smoothing=1.0)
-    return Pipeline(stages=[words, presence, label, select, bayes])
+    counts = HashingTF(inputCol="_trigrams", outputCol="_counts", numFeatures=features, binary=True)
+    scaled = IDF(inputCol="_counts", outputCol="_features")
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", regParam=0.01, maxIter=60)
+    return Pipeline(stages=[label, counts, scaled, model])
 
 
 def _with_text(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_text", F.coalesce(F.col("text"), F.lit("")))
+    """Messages with the trigrams of their lower-case text, a space at both ends; marks and digits count as spaces."""
+    letters = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[@#]\S+|[^\p{L}]+", " ")
+    text = F.concat(F.lit(" "), letters, F.lit(" "))
+    trigrams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))), lambda i: F.substr(text, i, F.lit(3)))
+    return messages.withColumn("_trigrams", trigrams)
 
 
 def train_language_model(messages: DataFrame, holdout: float = 0.2, seed: int = 42) -> Trained:
@@ -89,15 +82,21 @@ def train_language_model(messages: DataFrame, holdout: float = 0.2, seed: int =
     rows = _with_text(messages).checkpoint(eager=True)
     labelled = rows.where(F.col("lang").isin(LANGUAGES))
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed)
-    model = language_pipeline().fit(train)
-    accuracy = MulticlassClassificationEvaluator(
-        labelCol="_label", predictionCol="prediction", metricName="accuracy"
-    ).evaluate(model.transform(test))
-    labels = model.stages[2].labels
+    # Each language weighs the same in the fit, however few messages it has.
+    counts = {r["lang"]: r["count"] for r in train.groupBy("lang").count().collect()}
+    weight = F.lit(1.0)
+    for lang, n in counts.items():
+        weight = F.when(F.col("lang") == lang, sum(counts.values()) / (len(counts) * n)).otherwise(weight)
+    model = language_pipeline().fit(train.withColumn("_weight", weight))
+    labels = model.stages[0].labels
+    right = F.avg((F.col("_label") == F.col("prediction")).cast("double")).alias("accuracy")
+    scored = model.transform(test)
+    accuracy = scored.agg(right).first()[0]
+    by_language = {f"holdout_accuracy_{r['lang']}": r["accuracy"] for r in scored.groupBy("lang").agg(right).collect()}
     to_lang = IndexToString(inputCol="prediction", outputCol="lang_predicted", labels=labels)
     unlabelled = rows.where(F.col("lang").isNull()).withColumn("lang", F.lit(labels[0]))
     predicted = to_lang.transform(model.transform(unlabelled)).select("tweet_id", "lang_predicted")
-    return Trained(model, predicted, {"holdout_accuracy": accuracy, "holdout_rows": float(test.count())})
+    return Trained(model, predicted, {"holdout_accuracy": accuracy, "holdout_rows": float(test.count())} | by_language)
 
 
 def stock_year_features(prices: DataFrame, dividends: DataFrame) -> DataFrame:

@@ -169,28 +169,29 @@ def group_dividends(dividends: DataFrame) -> DataFrame:
 def symbol_exchange_overlap(prices: DataFrame) -> DataFrame:
     """Stock-years whose symbol trades on two or more exchanges, with the exchanges and row count.
 
-    The exchange set per group is bounded by the number of exchanges, so the
-    collected array stays small however many trades a symbol has.
+    Trades are counted per exchange first, so only one row per exchange is
+    collected however many trades a symbol has.
     """
     rows = prices.where(
         F.col("stock_symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("xchange").isNotNull()
     ).select("stock_symbol", year_of(prices, "trade_date").alias("year"), "xchange")
-    grouped = rows.groupBy(*KEYS).agg(
-        F.array_sort(F.collect_set("xchange")).alias("exchanges"),
-        F.count(F.lit(1)).alias("trades"),
+    counted = rows.groupBy(*KEYS, "xchange").agg(F.count(F.lit(1)).alias("trades"))
+    grouped = counted.groupBy(*KEYS).agg(
+        F.array_sort(F.collect_list("xchange")).alias("exchanges"),
+        F.sum("trades").alias("trades"),
     )
     return grouped.where(F.size("exchanges") >= 2)
 
 
-def approx_distinct_symbols_by_year(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per year (text; null dates form a null year): HyperLogLog++ estimate of distinct symbols.
+def approx_distinct_symbols_by_year(prices: DataFrame) -> DataFrame:
+    """Per year (text; null dates form a null year): the number of distinct symbols.
 
-    Null symbols are not counted, so a year of only null symbols gives 0.
+    The count is exact: symbols are made distinct per year before counting,
+    which each task starts before the shuffle. Null symbols are not counted,
+    so a year of only null symbols gives 0.
     """
-    rows = prices.select(year_of(prices, "trade_date").alias("year"), "stock_symbol")
-    return rows.groupBy("year").agg(
-        F.approx_count_distinct("stock_symbol", rsd).cast("double").alias("symbols_estimate")
-    )
+    rows = prices.select(year_of(prices, "trade_date").alias("year"), "stock_symbol").distinct()
+    return rows.groupBy("year").agg(F.count("stock_symbol").cast("double").alias("symbols_estimate"))
 
 
 def approx_per_variance_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -240,9 +241,10 @@ def symbol_spelling_variants(prices: DataFrame) -> DataFrame:
         year_of(prices, "trade_date").alias("year"),
         "stock_symbol",
     )
-    grouped = rows.groupBy("canonical_symbol", "year").agg(
-        F.array_sort(F.collect_set("stock_symbol")).alias("spellings"),
-        F.count(F.lit(1)).alias("trades"),
+    counted = rows.groupBy("canonical_symbol", "year", "stock_symbol").agg(F.count(F.lit(1)).alias("trades"))
+    grouped = counted.groupBy("canonical_symbol", "year").agg(
+        F.array_sort(F.collect_list("stock_symbol")).alias("spellings"),
+        F.sum("trades").alias("trades"),
     )
     return grouped.where(F.size("spellings") >= 2)
 

@@ -215,7 +215,8 @@ def score_trend_by_age(lines: DataFrame, column: str = "value") -> DataFrame:
         F.var_pop("x").alias("_vx"),
         F.avg("x").alias("_mx"),
         F.avg("y").alias("_my"),
+        (F.min("x") < F.max("x")).alias("_ages_differ"),
     )
-    slope = F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx"))
+    slope = F.when(F.col("_ages_differ"), F.col("_cxy") / F.col("_vx"))
     intercept = F.coalesce(F.col("_my") - slope * F.col("_mx"), F.col("_my"))
     return agg.select("gender", "n", slope.alias("slope"), intercept.alias("intercept"))

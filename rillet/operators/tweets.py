@@ -50,7 +50,7 @@ def mention_count(tweets: DataFrame, tags: Sequence[str] | None = None) -> DataF
         keep = F.filter(toks, lambda t: t.startswith("#") & (F.length(t) > 1))
     else:
         keep = F.filter(toks, lambda t: F.array_contains(wanted, t))
-    per_message = tweets.select("tweet_id", keep.alias("tags")).distinct()
+    per_message = tweets.select("tweet_id", keep.alias("tags")).where(F.size("tags") > 0).distinct()
     return (
         per_message.select(F.explode("tags").alias("tag"))
         .groupBy("tag")
@@ -64,7 +64,7 @@ def _message_tags(tweets: DataFrame, tags: Sequence[str] | None, *extra: str) ->
     if wanted is not None:
         found = F.filter(found, lambda t: F.array_contains(wanted, t))
     cols = [F.col(c) for c in extra]
-    return tweets.select("tweet_id", *cols, found.alias("tags")).distinct()
+    return tweets.select("tweet_id", *cols, found.alias("tags")).where(F.size("tags") > 0).distinct()
 
 
 def _distinct_tag_occurrences(per_message: DataFrame, *keys: str) -> DataFrame:

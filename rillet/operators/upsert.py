@@ -78,18 +78,16 @@ def recompute_touched(base_prices: DataFrame, base_dividends: DataFrame, new_pri
     if years is not None:
         prices = prices.where(in_years(prices, "trade_date", years))
         dividends = dividends.where(in_years(dividends, "div_date", years))
-    base_p = _null_safe(
-        prices.withColumn("_year_key", year_of(prices, "trade_date")), touched, "left_semi"
-    ).drop("_year_key")
-    base_d = _null_safe(
-        dividends.withColumn("_year_key", year_of(dividends, "div_date")), touched, "left_semi"
-    ).drop("_year_key")
-    return rt.stock_rating(base_p.unionByName(new_prices), base_d.unionByName(new_dividends))
+    # Every stock of these years is aggregated before the cut to the touched ones: raw rows never
+    # leave their task, so a stock with a large share of the trades does not weigh on one task.
+    ratings = rt.stock_rating(prices.unionByName(new_prices), dividends.unionByName(new_dividends))
+    keys = touched.select("_t_symbol", F.col("_t_year").try_cast("int").alias("_t_year")).distinct()
+    return _null_safe(ratings.withColumn("_year_key", F.col("year")), keys, "left_semi").drop("_year_key")
 
 
 def write_rating_table(ratings: DataFrame, path: str) -> None:
     """Store a rating table as Parquet partitioned by year (fails if ``path`` exists)."""
-    ratings.write.mode("errorifexists").partitionBy("year").parquet(path)
+    ratings.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_rating_table(spark: SparkSession, path: str) -> DataFrame:
@@ -123,6 +121,6 @@ def upsert_ratings(spark: SparkSession, path: str, base_prices: DataFrame, base_
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rewritten.write.mode("overwrite").partitionBy("year").parquet(path)
+        rewritten.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -61,8 +61,6 @@ def word_totals(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, column: str = "value", rsd: float = 0.01) -> DataFrame:
-    """One row: HyperLogLog++ estimate of the number of distinct tokens (relative s.d. ``rsd``)."""
-    return words(lines, column).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words_estimate")
-    )
+def approx_distinct_words(lines: DataFrame, column: str = "value") -> DataFrame:
+    """One row: the number of distinct tokens, counted exactly (each task drops its own repeats first)."""
+    return words(lines, column).select("word").distinct().agg(F.count("word").cast("double").alias("distinct_words_estimate"))

@@ -92,17 +92,19 @@ def dividend_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def csv_to_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "daily_price",
-                driver: str | None = None) -> DataFrame:
+                driver: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
     """Append the parsed price file lines to the database price table; return the appended rows.
 
-    Without a URL a fresh in-process database with an empty price table is
-    used, so the table read back holds exactly the appended rows.
+    ``properties`` holds connection properties such as user and password.
+    Without a URL a fresh in-process database with an empty price table is used.
     """
+    checkpoint_root(spark)
+    rows = new_price_rows(spark, data_dir).checkpoint()
     if url is None:
         url, driver = jdbc.derby_memory_url(unique_name("prices")), jdbc.DERBY_DRIVER
         jdbc.create_table(spark.createDataFrame([], PRICE_SCHEMA), url, table, driver)
-    jdbc.append_table(new_price_rows(spark, data_dir), url, table, driver)
-    return jdbc.read_table(spark, url, table, driver=driver)
+    jdbc.append_table(rows, url, table, driver, properties)
+    return rows
 
 
 def _load_source_tables(spark: SparkSession, data_dir: str, url: str, driver: str | None,
@@ -117,29 +119,36 @@ def _load_source_tables(spark: SparkSession, data_dir: str, url: str, driver: st
     )
 
 
-def jdbc_import(spark: SparkSession, data_dir: str, tasks: int = 1, out_dir: str | None = None) -> DataFrame:
+def jdbc_import(spark: SparkSession, data_dir: str, tasks: int = 1, out_dir: str | None = None, url: str | None = None,
+                table: str = "daily_price", driver: str | None = None,
+                properties: dict[str, str] | None = None) -> DataFrame:
     """Copy the whole price table from the database to comma-separated files and read them back.
 
-    The table is first loaded from ``daily_price`` into a fresh in-process
+    ``url``, ``table``, ``driver`` and ``properties`` (user, password, ...)
+    name a database table with the columns of ``daily_price``. Without a URL
+    the table is first loaded from ``daily_price`` into a fresh in-process
     database. ``tasks`` parallel readers split on trade_date.
     """
-    url, driver = jdbc.derby_memory_url(unique_name("source")), jdbc.DERBY_DRIVER
-    _load_source_tables(spark, data_dir, url, driver)
+    own_database = url is None
+    if own_database:
+        url, driver = jdbc.derby_memory_url(unique_name("source")), jdbc.DERBY_DRIVER
+        _load_source_tables(spark, data_dir, url, driver, table)
     target = out_dir or run_dir(spark, "jdbc_import")
-    imported = jdbc.import_to_text(spark, url, "daily_price", target, PRICE_SCHEMA, tasks, "trade_date", driver)
-    jdbc.drop_derby_memory(spark, url)
+    imported = jdbc.import_to_text(spark, url, table, target, PRICE_SCHEMA, tasks, "trade_date", driver, properties)
+    if own_database:
+        jdbc.drop_derby_memory(spark, url)
     return imported
 
 
 def jdbc_export(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "stock_rating",
-                driver: str | None = None) -> DataFrame:
+                driver: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
     """Append the rating rows to a database table (all or nothing) and read the table back."""
     ratings = rating_table(spark, data_dir)
     if url is None:
         url, driver = jdbc.derby_memory_url(unique_name("ratings")), jdbc.DERBY_DRIVER
         jdbc.create_table(ratings, url, table, driver)
-    jdbc.append_table(ratings, url, table, driver)
-    return jdbc.read_table(spark, url, table, driver=driver)
+    jdbc.append_table(ratings, url, table, driver, properties)
+    return jdbc.read_table(spark, url, table, driver=driver, properties=properties)
 
 
 def external_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -161,9 +170,9 @@ def managed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, url: str | None = None,
-              driver: str | None = None, db: str | None = None, tasks: int = 1,
+              driver: str | None = None, db: str | None = None, tasks: int | None = None,
               price_table: str = "daily_price", dividend_table: str = "dividends",
-              rating_table_name: str = "stock_rating") -> DataFrame:
+              rating_table_name: str = "stock_rating", properties: dict[str, str] | None = None) -> DataFrame:
     """The whole stock job, from raw files to reports.
 
     1. append the parsed price and dividend file lines to the source tables;
@@ -179,20 +188,21 @@ def stock_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, ur
     in ``db``. Without a URL, the source tables are created in a fresh
     in-process database from the ``daily_price`` and ``dividends`` tables of
     ``data_dir``. ``tasks`` parallel readers split each import on its date
-    column. Outputs go under ``out_dir``: ``import/``, ``stock_rating/``,
+    column, by default as many as the session runs at once; ``properties``
+    holds connection properties. Outputs go under ``out_dir``: ``import/``, ``stock_rating/``,
     ``reports/<name>/``. Returns the ratings.
     """
     target = out_dir or run_dir(spark, "stock_etl")
-    own_database = url is None
+    own_database, tasks = url is None, tasks or spark.sparkContext.defaultParallelism
     if own_database:
         url, driver = jdbc.derby_memory_url(unique_name("source")), jdbc.DERBY_DRIVER
         _load_source_tables(spark, data_dir, url, driver, price_table, dividend_table)
-    jdbc.append_table(new_price_rows(spark, data_dir), url, price_table, driver)
-    jdbc.append_table(new_dividend_rows(spark, data_dir), url, dividend_table, driver)
+    jdbc.append_table(new_price_rows(spark, data_dir), url, price_table, driver, properties)
+    jdbc.append_table(new_dividend_rows(spark, data_dir), url, dividend_table, driver, properties)
     imported_prices = jdbc.import_to_text(spark, url, price_table, f"{target}/import/{price_table}", PRICE_SCHEMA,
-                                          tasks, "trade_date", driver)
+                                          tasks, "trade_date", driver, properties)
     imported_dividends = jdbc.import_to_text(spark, url, dividend_table, f"{target}/import/{dividend_table}",
-                                             DIVIDEND_SCHEMA, tasks, "div_date", driver)
+                                             DIVIDEND_SCHEMA, tasks, "div_date", driver, properties)
     if own_database:
         jdbc.drop_derby_memory(spark, url)
     checkpoint_root(spark)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import models as md
-from rillet.operators.tweets import dedup_messages
 from rillet.plans.stock import dividends, prices
 from rillet.session import run_dir
 from rillet.sources.tables import read_table
@@ -23,7 +22,7 @@ def _publish(spark: SparkSession, trained: md.Trained, target: str) -> None:
 def tweet_lang_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn message language from labelled messages; predict it for every unlabelled message id."""
     target = out_dir or run_dir(spark, "tweet_lang_model")
-    messages = dedup_messages(read_table(spark, data_dir, "tweets")).select("tweet_id", "text", "lang")
+    messages = read_table(spark, data_dir, "tweets").select("tweet_id", "text", "lang").distinct()
     trained = md.train_language_model(messages)
     _publish(spark, trained, target)
     return trained.predictions

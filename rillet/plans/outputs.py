@@ -83,11 +83,14 @@ def band_partitioned_sink(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-def sorted_output(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the token counts as one file in total order of the word's bytes and read it back."""
+def sorted_output(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int | None = None) -> DataFrame:
+    """Write the token counts in total order of the word's bytes, over ``files`` range-partitioned files, and read them back.
+
+    By default there are as many files as shuffle partitions.
+    """
     target = out_dir or run_dir(spark, "sorted_output")
     counts = wd.word_count(read_table(spark, data_dir, "text_lines"))
-    write_sorted_tsv(counts, target, ["word"], files=1)
+    write_sorted_tsv(counts, target, ["word"], files=files or int(spark.conf.get("spark.sql.shuffle.partitions")))
     return read_tsv(spark, target, "word STRING, count BIGINT")
 
 
