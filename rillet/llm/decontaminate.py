@@ -38,12 +38,13 @@ _FILTER_BITS = 22
 def _describe(raw: bytes) -> tuple[int, int, bool, bool]:
     """Hash of the bare lower-case word, kind, whether it ends a sentence, whether it is no word at all."""
     word = raw.strip(_PUNCTUATION)
-    small = word.lower()
+    plain = word.decode("utf-8", "replace")
+    small = plain.lower().encode()
     if word[:1].isdigit() and _DIGITS.fullmatch(word):
         kind = _NUMBER
     elif small in UNITS:
         kind = _UNIT
-    elif word[:1].isupper() or word[:1] > b"\x7f" and word.decode("utf-8", "replace")[0].isupper():
+    elif plain[:1].isupper() and not plain.isupper():
         kind = _NAME
     else:
         kind = _WORD
@@ -57,16 +58,18 @@ class Templates:
         self.window = window
         self.table = WordTable(_describe, (np.uint64, np.int8, np.bool_, np.bool_))
 
-    def windows(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, text: bytes, names: bool = True, opening: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of all windows, and per word its value and whether it fills a slot.
 
-        A capital makes a name only inside a sentence. A window in which
-        placeholders outnumber words says too little and gets hash zero.
+        A capital makes a name only inside a sentence, and only before small
+        letters; ``opening`` says whether the text starts a sentence. Without
+        ``names`` they are words like others. A window in which placeholders
+        outnumber words says too little and gets hash zero.
         """
         rows = self.table.rows(text.split())
         value, kind, ends, empty = (c[rows] for c in self.table.columns)
-        start = np.concatenate([[True], ends[:-1]])[: len(rows)]
-        slot = (kind != _WORD) & ~((kind == _NAME) & start)
+        start = np.concatenate([[opening], ends[:-1]])[: len(rows)]
+        slot = (kind != _WORD) & ~((kind == _NAME) & (start if names else True))
         word = ~empty
         code, value, slot = np.where(slot, kind.astype(np.uint64), value)[word], value[word], slot[word]
         n = len(code) - self.window + 1
@@ -89,8 +92,11 @@ def shared_templates(window: int) -> Templates:
 _WINDOWS = "doc_id long, hash long, place int, slots array<struct<at: int, value: long>>"
 
 
-def template_windows(docs: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(doc_id, hash, place, slots) of each template window; ``wanted`` is a bitmap that lets few other hashes pass."""
+def template_windows(docs: DataFrame, window: int, wanted: np.ndarray | None = None, **reading: bool) -> DataFrame:
+    """(doc_id, hash, place, slots) of each template window; ``wanted`` is a bitmap that lets few other hashes pass.
+
+    ``reading`` is passed on to ``Templates.windows``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
     kind = pa.list_(pa.struct([("at", pa.int32()), ("value", pa.int64())]))
 
@@ -99,7 +105,7 @@ def template_windows(docs: DataFrame, window: int, wanted: np.ndarray | None = N
         for batch in batches:
             rows, hashes, places, slots = [], [], [], []
             for row, text in enumerate(texts(batch)):
-                found, value, slot = templates.windows(text)
+                found, value, slot = templates.windows(text, **reading)
                 keep = found != 0
                 if bitmap is not None:
                     keep &= bitmap[found >> np.uint64(64 - _FILTER_BITS)]
@@ -125,17 +131,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 5, m
     in line and with consistent slots, at least ``min_share``; ``place`` is the
     word at which the item starts. Null or empty texts, items with fewer words
     than a window, and rows without an id leak nothing; repeated rows count
-    once. Which hashes can match is first tested in a bitmap of fixed size;
+    once. An item is also looked for in capitals throughout, where names do not
+    show, and in the middle of a sentence. Which hashes can match is first tested in a bitmap of fixed size;
     the join with the benchmark then works for a benchmark of any size.
     """
     checkpoint_root(docs.sparkSession)
-    items = template_windows(benchmark.select(F.col("item_id").alias("doc_id"), "text"), window).where("doc_id is not null")
-    items = items.select(F.col("doc_id").alias("item_id"), "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    items = items.distinct().checkpoint()
+    asked = benchmark.where("item_id is not null").select(F.col("item_id").alias("doc_id"), "text")
+    readings = [template_windows(asked, window, **reading) for reading in ({}, {"names": False}, {"opening": False})]
+    items = functools.reduce(DataFrame.union, readings).select(
+        F.col("doc_id").alias("item_id"), "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
+    ).distinct().checkpoint()
     bucket = F.shiftrightunsigned("hash", 64 - _FILTER_BITS).cast("int").alias("bucket")
     wanted = np.zeros(2**_FILTER_BITS, np.bool_)
     wanted[items.select(bucket).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
+    sizes = readings[0].groupBy(F.col("doc_id").alias("item_id")).agg(F.countDistinct("place").alias("windows"))
 
     found = (
         template_windows(docs, window, wanted).where("doc_id is not null").join(items, "hash")
@@ -150,7 +159,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 5, m
     return (
         consistent.groupBy("doc_id", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"), F.max_by("line", F.size("places")).alias("place"))
-        .join(sizes, "item_id").select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), "place")
+        .join(sizes, "item_id").select("doc_id", "item_id", F.least(F.col("found") / F.col("windows"), F.lit(1.0)).alias("share"), "place")
         .where(F.col("share") >= min_share)
     )
 

@@ -95,9 +95,10 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark, docs, non
     mixed = other.replace("31 sheep", "44 sheep").replace("before Carla", "before Emma").replace("9 km", "31 km")
     bench = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "too short"), (None, item)], "item_id long, text string")
     texts = [(900, prose(50, 90) + " " + item + " " + prose(50, 91)), (901, prose(9, 92) + " " + other), (902, mixed), (903, item[:60])]
+    texts += [(904, prose(9, 93).upper() + " " + item.upper() + "!! MORE"), (905, "here it says " + item)]
     table = docs.select("doc_id", "text").union(spark.createDataFrame(texts, "doc_id long, text string"))
-    assert sorted(r["doc_id"] for r in decontaminate.benchmark_leaks(table, bench).collect()) == [900, 901]
-    assert decontaminate.drop_leaks(table, bench).count() == table.count() - 2
+    assert sorted(r["doc_id"] for r in decontaminate.benchmark_leaks(table, bench).collect()) == [900, 901, 904, 905]
+    assert decontaminate.drop_leaks(table, bench).count() == table.count() - 4
     assert decontaminate.benchmark_leaks(none, bench).count() == decontaminate.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
