@@ -119,3 +119,31 @@ EXTERNAL_TABLE_SQL = (
 STREAMING_PRICE_INGEST_SQL = f"""WITH {_split('(SELECT DISTINCT ON (source_file, line_no) * FROM price_lines)')}
 SELECT source_file, line_no, {_price_fields(False)} FROM (SELECT *, {_PRICE_REASON} AS reason FROM s)
 WHERE reason IS NULL"""
+
+LATE_PRICE_CORRECTIONS_SQL = """WITH l AS (SELECT DISTINCT source_file, line_no, value FROM price_update_lines),
+f AS (SELECT substr(source_file, 13, 10) AS day, string_split(regexp_replace(value, '\\r$', ''), ',')[3] AS traded FROM l),
+d AS (SELECT TRY_CAST(day AS DATE) AS file_day, TRY_CAST(traded AS DATE) AS trade_date FROM f
+      WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND regexp_full_match(traded, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+SELECT file_day, count(*) AS dated_lines, count(*) FILTER (trade_date < file_day) AS late_lines,
+       min(trade_date) FILTER (trade_date < file_day) AS oldest_trade_date
+FROM d WHERE file_day IS NOT NULL AND trade_date IS NOT NULL GROUP BY file_day"""
+
+_PASSING = (
+    f"SELECT DISTINCT 0 AS feed, s.* FROM ({DELIMITED_SCAN_PRICES_SQL}) s"
+    f" ANTI JOIN ({PRICE_LINE_REJECTS_SQL}) r ON s.source_file = r.source_file AND s.line_no = r.line_no"
+)
+CORRECTED_PRICE_TABLE_SQL = f"""WITH p AS ({_PASSING}
+UNION ALL {_PASSING.replace("price_lines", "price_update_lines").replace("0 AS feed", "1 AS feed")})
+SELECT xchange, stock_symbol, CAST(trade_date AS DATE) AS trade_date, opening_price, high_price, low_price, closing_price,
+       stock_volume, adjusted_close, count(*) OVER (PARTITION BY xchange, stock_symbol, trade_date) AS versions
+FROM p QUALIFY row_number() OVER (PARTITION BY xchange, stock_symbol, trade_date
+                                  ORDER BY feed DESC, source_file DESC, line_no DESC) = 1"""
+
+DATABASE_IMPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count({column}) AS filled_count FROM {table}"
+    for table, columns in (
+        ("daily_price", "xchange stock_symbol trade_date opening_price high_price low_price closing_price stock_volume adjusted_close"),
+        ("dividends", "xchange stock_symbol div_date dividend"),
+    )
+    for column in columns.split()
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from rillet.operators import corrections
 from rillet.operators import ratings as rt
 from rillet.operators import reports as rp
 from rillet.operators import upsert as up
@@ -235,3 +236,54 @@ def stock_rating_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
         new_price_rows(spark, data_dir), new_dividend_rows(spark, data_dir),
     )
     return up.read_rating_table(spark, path)
+
+
+def late_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each day's price files correct earlier days."""
+    return corrections.late_price_corrections(read_table(spark, data_dir, "price_update_lines"))
+
+
+def corrected_price_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the prices of the first files, merge the later files into them, return the current prices."""
+    target = out_dir or run_dir(spark, "corrected_price_table")
+    corrections.apply_price_lines(spark, target, price_lines(spark, data_dir), 0)
+    return corrections.apply_price_lines(spark, target, read_table(spark, data_dir, "price_update_lines"), 1)
+
+
+def _digest(table: DataFrame) -> tuple:
+    """Row count and an order-free hash of all rows, nulls told apart by column."""
+    columns = [F.col(c) for c in table.columns]
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    return tuple(table.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first())
+
+
+def database_import(spark: SparkSession, data_dir: str, url: str | None = None, driver: str | None = None,
+                    user: str | None = None, password: str | None = None, price_table: str = "daily_price",
+                    dividend_table: str = "dividends", tasks: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Copy the price and dividend tables of a database to text folders and count what arrived.
+
+    Returns (table_name, column_name, row_count, filled_count) per column of
+    the copies. Fails if a folder exists or a copy's rows differ from its
+    source. Without a URL a fresh in-process database is filled from the
+    tables of ``data_dir``.
+    """
+    own_database, tasks = url is None, tasks or spark.sparkContext.defaultParallelism
+    if own_database:
+        url, driver = jdbc.derby_memory_url(unique_name("source")), jdbc.DERBY_DRIVER
+        _load_source_tables(spark, data_dir, url, driver, price_table, dividend_table)
+    properties = {k: v for k, v in (("user", user), ("password", password)) if v is not None}
+    target, counts = out_dir or run_dir(spark, "database_import"), []
+    for table, schema, split in ((price_table, PRICE_SCHEMA, "trade_date"), (dividend_table, DIVIDEND_SCHEMA, "div_date")):
+        copy = jdbc.import_to_text(spark, url, table, f"{target}/{table}", schema, tasks, split, driver, properties)
+        source = jdbc.read_table(spark, url, table, tasks, split, driver, properties).select(*copy.columns)
+        if _digest(source) != _digest(copy):
+            raise ValueError(f"the copy of {table} differs from its source")
+        filled = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled_count")) for c in copy.columns]
+        counts.append(
+            copy.agg(F.count(F.lit(1)).alias("row_count"), F.array(*filled).alias("columns"))
+            .select(F.lit(table.lower()).alias("table_name"), "row_count", F.inline("columns"))
+            .select("table_name", "column_name", "row_count", "filled_count")
+        )
+    if own_database:
+        jdbc.drop_derby_memory(spark, url)
+    return counts[0].union(counts[1])

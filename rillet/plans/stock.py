@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import ratings as rt
 from rillet.operators import reports as rp
+from rillet.operators import returns
 from rillet.session import checkpoint_root, run_dir
 from rillet.sources.sinks import write_tsv
 from rillet.sources.tables import read_table
@@ -142,3 +143,13 @@ def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.exchange_share_by_year(prices(spark, data_dir))
+
+
+def stock_total_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stock returned per year, dividends included, and its deepest fall."""
+    return returns.stock_total_return(prices(spark, data_dir), dividends(spark, data_dir))
+
+
+def rating_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's mean return and fall for every rating value."""
+    return returns.rating_backtest(rating_table(spark, data_dir), stock_total_return(spark, data_dir))

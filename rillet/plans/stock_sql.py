@@ -158,3 +158,23 @@ EXCHANGE_SHARE_BY_YEAR_SQL = """
 SELECT year, xchange, trades, trades / sum(trades) OVER (PARTITION BY year) AS share FROM (
   SELECT substr(CAST(trade_date AS VARCHAR), 1, 4) AS year, xchange, CAST(count(*) AS BIGINT) AS trades
   FROM daily_price GROUP BY 1, 2)"""
+
+STOCK_TOTAL_RETURN_SQL = """WITH d AS (
+  SELECT stock_symbol, year(trade_date) AS year, trade_date, avg(closing_price::DOUBLE) AS price FROM daily_price
+  WHERE stock_symbol IS NOT NULL AND trade_date IS NOT NULL AND closing_price > 0 AND isfinite(closing_price) GROUP BY ALL),
+p AS (SELECT *, max(price) OVER (PARTITION BY stock_symbol, year ORDER BY trade_date) AS peak FROM d),
+y AS (SELECT stock_symbol, year, arg_min(price, trade_date) AS first_price, arg_max(price, trade_date) AS last_price,
+             max(1 - price / peak) AS max_drawdown FROM p GROUP BY ALL),
+v AS (SELECT stock_symbol, year(div_date) AS year, sum(dividend::DOUBLE) AS paid FROM dividends
+      WHERE isfinite(dividend) GROUP BY ALL)
+SELECT stock_symbol, CAST(year AS INT) AS year, first_price, last_price, coalesce(paid, 0) AS dividends,
+       (last_price + coalesce(paid, 0)) / first_price - 1 AS total_return, max_drawdown
+FROM y LEFT JOIN v USING (stock_symbol, year)"""
+
+RATING_BACKTEST_SQL = f"""WITH r AS ({STOCK_RATING_SQL}), t AS ({STOCK_TOTAL_RETURN_SQL}),
+k AS (SELECT 'price' AS rating_kind, prating AS rating, stock_symbol, year FROM r
+      UNION ALL SELECT 'dividend', drating, stock_symbol, year FROM r)
+SELECT rating_kind, rating, count(*) AS stock_years, count(t.year) AS followed,
+       avg(total_return) AS mean_return, avg(max_drawdown) AS mean_drawdown
+FROM k LEFT JOIN t ON t.stock_symbol = k.stock_symbol AND t.year = k.year + 1
+WHERE rating IS NOT NULL AND k.stock_symbol IS NOT NULL AND k.year IS NOT NULL GROUP BY 1, 2"""

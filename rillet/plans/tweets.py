@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillet.operators import topics
 from rillet.operators import tweets as tw
 from rillet.session import run_dir, unique_name
 from rillet.sources.catalog import create_database
@@ -44,3 +45,18 @@ def hourly_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tw.approx_top_hashtags(tweets(spark, data_dir))
+
+
+def player_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.player_pairs(tweets(spark, data_dir))
+
+
+def player_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.player_conversations(tweets(spark, data_dir))
+
+
+def message_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the word index of the messages to ``<out>/index`` and return it."""
+    path = f"{out_dir or run_dir(spark, 'message_search_index')}/index"
+    topics.write_search_index(tweets(spark, data_dir), path)
+    return spark.read.parquet(path)

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = [
     "daily_price", "dividends", "price_lines", "dividend_lines", "score_lines", "text_lines", "tweets",
+    "price_update_lines",
 ]
 
 

@@ -84,6 +84,13 @@ CASES = {
     "band_partitioned_sink": (outputs.band_partitioned_sink, output_sql.BAND_PARTITIONED_SINK_SQL),
     "sorted_output": (outputs.sorted_output, output_sql.SORTED_OUTPUT_SQL),
     "merge_join_keys": (outputs.merge_join_keys, output_sql.MERGE_JOIN_KEYS_SQL),
+    "stock_total_return": (stock.stock_total_return, stock_sql.STOCK_TOTAL_RETURN_SQL),
+    "rating_backtest": (stock.rating_backtest, stock_sql.RATING_BACKTEST_SQL),
+    "player_pairs": (tweets.player_pairs, tweet_sql.PLAYER_PAIRS_SQL),
+    "message_search_index": (tweets.message_search_index, tweet_sql.MESSAGE_SEARCH_INDEX_SQL),
+    "late_price_corrections": (files.late_price_corrections, file_sql.LATE_PRICE_CORRECTIONS_SQL),
+    "corrected_price_table": (files.corrected_price_table, file_sql.CORRECTED_PRICE_TABLE_SQL),
+    "database_import": (files.database_import, file_sql.DATABASE_IMPORT_SQL),
 }
 
 
