@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import checkpoint_root
-from .components import connected_components, merge
+from .components import merge
 from .words import map_documents, texts
 
 _CHUNK = 100_000
