@@ -131,39 +131,26 @@ def stock_rating(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     return finish_rating_table(merge_join_keys(joined))
 
 
+def _grouped_records(rows: DataFrame, amount: str, name: str) -> DataFrame:
+    """Collect only the amounts of each group; symbol and year are the same throughout and join them afterwards."""
+    groups = rows.groupBy(*KEYS).agg(F.sort_array(F.collect_list(F.struct(amount))).alias("_amounts"))
+    record = F.transform("_amounts", lambda r: F.struct(*KEYS, r[amount].alias(amount)))
+    return groups.select(*KEYS, record.alias(name))
+
+
 def group_prices(prices: DataFrame) -> DataFrame:
     """One row per (symbol, year) with every (symbol, year, close) record, ascending, nulls first.
 
     For inspection of bounded groups: the whole group becomes one array value.
     """
     rows = price_year(prices)
-    ordered = F.sort_array(F.collect_list(F.struct("closing_price", "stock_symbol", "year")))
-    return rows.groupBy(*KEYS).agg(
-        F.transform(
-            ordered,
-            lambda r: F.struct(
-                r["stock_symbol"].alias("stock_symbol"),
-                r["year"].alias("year"),
-                r["closing_price"].alias("closing_price"),
-            ),
-        ).alias("prices")
-    )
+    return _grouped_records(rows, "closing_price", "prices")
 
 
 def group_dividends(dividends: DataFrame) -> DataFrame:
     """One row per (symbol, year) with every (symbol, year, dividend) record, ascending, nulls first."""
     rows = dividend_year(dividends)
-    ordered = F.sort_array(F.collect_list(F.struct("dividend", "stock_symbol", "year")))
-    return rows.groupBy(*KEYS).agg(
-        F.transform(
-            ordered,
-            lambda r: F.struct(
-                r["stock_symbol"].alias("stock_symbol"),
-                r["year"].alias("year"),
-                r["dividend"].alias("dividend"),
-            ),
-        ).alias("dividends")
-    )
+    return _grouped_records(rows, "dividend", "dividends")
 
 
 def symbol_exchange_overlap(prices: DataFrame) -> DataFrame:

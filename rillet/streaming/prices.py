@@ -22,19 +22,14 @@ KEYS = ["stock_symbol", "year"]
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Split one micro-batch of distinct lines into loaded rows and quarantined lines.
+    """Write one micro-batch of distinct lines, parsed, as loaded or, with a reason, as quarantine.
 
-    Both outputs go to ``batch=<id>`` folders written with overwrite, so a
-    replayed batch replaces its own files.
+    Both go in one write to ``lines/batch=<id>/status=...`` with overwrite, so
+    a replayed batch replaces its own files.
     """
-    classified = classify_lines(batch, PRICE_LAYOUT).persist()
-    try:
-        loaded = classified.where(F.col("reason").isNull()).select("source_file", "line_no", *PRICE_LAYOUT.names)
-        loaded.write.mode("overwrite").parquet(f"{target}/daily_price/batch={batch_id}")
-        rejected = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
-        rejected.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
-    finally:
-        classified.unpersist()
+    status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantine"))
+    classified = classify_lines(batch, PRICE_LAYOUT).withColumn("status", status)
+    classified.write.mode("overwrite").partitionBy("status").parquet(f"{target}/lines/batch={batch_id}")
 
 
 def streaming_price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -63,7 +58,8 @@ def streaming_price_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
         "adjusted_close FLOAT"
     )
     try:
-        return spark.read.schema(schema + ", batch BIGINT").parquet(f"{target}/daily_price").drop("batch")
+        stored = spark.read.schema(schema + ", batch BIGINT, status STRING").parquet(f"{target}/lines")
+        return stored.where(F.col("status") == "loaded").drop("batch", "status")
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise

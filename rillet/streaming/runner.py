@@ -56,24 +56,32 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-@contextmanager
-def state_partitions_for_new_queries(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Use ``partitions`` shuffle (and state-store) partitions for queries started inside the block.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
-    A stream fixes its number of state partitions in its checkpoint when it
-    first starts, so this only matters for new checkpoints; the session's own
-    setting is restored afterwards. None keeps the session's setting.
+@contextmanager
+def settings_for_new_queries(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Keep the state of queries started inside the block in RocksDB, over ``partitions`` partitions.
+
+    RocksDB holds state on disk, so it may outgrow the executors' memory; it
+    replaces only Spark's in-memory default, not another store the session
+    names. A stream fixes both settings in its checkpoint when it first
+    starts, so they only matter for new checkpoints; the session's own are
+    restored afterwards. None keeps the session's number of shuffle partitions.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    wanted = {} if partitions is None else {"spark.sql.shuffle.partitions": str(partitions)}
+    if spark.conf.get(STATE_STORE) == _IN_MEMORY:
+        wanted[STATE_STORE] = _ROCKSDB
+    previous = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def start(writer, spark: SparkSession, available_now: bool = True,
@@ -81,7 +89,7 @@ def start(writer, spark: SparkSession, available_now: bool = True,
     """Start a configured stream writer; with ``available_now`` run it until its input is consumed."""
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with state_partitions_for_new_queries(spark, state_partitions):
+    with settings_for_new_queries(spark, state_partitions):
         query = writer.start()
         if available_now:
             run_to_end(query)
@@ -151,8 +159,8 @@ def _current_rows(spark: SparkSession, changelog: str, keys: list[str], schema:
         rows = snapshot if rows is None else snapshot.unionByName(rows)
     if rows is None:
         return None
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.batch").alias("batch"))
+    # A batch has one row per key, so the columns picked one by one belong together; single numbers aggregate by hash.
+    return rows.groupBy(*keys).agg(*[F.max_by(v, "batch").alias(v) for v in values], F.max("batch").alias("batch"))
 
 
 def latest(spark: SparkSession, changelog: str, keys: list[str], schema: StructType) -> DataFrame:

@@ -98,6 +98,21 @@ def test_map_only_extract_keeps_input_order(spark):
     assert [int(ln.split("\t")[2]) for ln in open(part).read().split("\n") if ln] == list(range(50))
 
 
+def test_rows_staged_twice_are_moved_once(spark):
+    url = jdbc.derby_memory_url("repeated_task_test")
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id int, name string").repartition(3)
+    jdbc.create_table(rows, url, "t", jdbc.DERBY_DRIVER)
+    staged = jdbc.numbered_rows(rows)
+    jdbc.create_table(staged, url, "s", jdbc.DERBY_DRIVER)
+    for _ in range(2):  # as if every task had been repeated after its commit
+        staged.write.jdbc(url, "s", mode="append", properties={"driver": jdbc.DERBY_DRIVER})
+    names = [jdbc.quoted(spark, url, c) for c in staged.columns]
+    jdbc.execute(spark, url, [jdbc.move_rows_sql("t", "s", names[:2], *names[2:])], jdbc.DERBY_DRIVER)
+    assert jdbc.read_table(spark, url, "s", driver=jdbc.DERBY_DRIVER).count() == 6
+    moved = jdbc.read_table(spark, url, "t", driver=jdbc.DERBY_DRIVER).collect()
+    assert sorted(map(tuple, moved), key=str) == [(1, "a"), (1, "a"), (2, None)]
+
+
 def test_jdbc_append_is_all_or_nothing(spark):
     url = jdbc.derby_memory_url("atomic_test")
     good = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")

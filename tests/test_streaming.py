@@ -161,3 +161,23 @@ def test_compaction_runs_when_due(spark, small_dir):
     assert os.path.isdir(_local(f"{snapshot_root(f'{out}/changes')}/upto=2"))
     got = counts.streaming_avg_score_by_gender(spark, None, out_dir=out, source=landing, max_files=1)
     assert_same(spark_rows(got), spark_rows(sc.avg_score_by_gender(spark.read.parquet(path))))
+
+
+def test_new_checkpoints_keep_state_in_rocksdb_and_the_session_its_settings(spark, small_dir):
+    from rillet.streaming.runner import STATE_STORE
+
+    before = spark.conf.get(STATE_STORE)
+    out = run_dir(spark, "stream")
+    counts.streaming_word_count(spark, small_dir, out_dir=out)
+    assert spark.conf.get(STATE_STORE) == before
+    assert "RocksDBStateStoreProvider" in open(_local(f"{out}/checkpoint/offsets/0")).read()
+
+
+def test_current_rows_are_read_without_a_sort(spark, small_dir, capsys):
+    from rillet.streaming.runner import latest
+
+    out = run_dir(spark, "stream")
+    counts.streaming_word_count(spark, small_dir, out_dir=out)
+    latest(spark, f"{out}/changes", ["word"], spark.createDataFrame([], "word string, count bigint").schema).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
