@@ -5,14 +5,15 @@
 * stock-year clusters: k-means over standardised price stability and
   dividend payout, iterated until the centres move less than ``tol``;
 * next-year ratings: random forests over a stock-year's ratings and
-  statistics and those of the year before.
+  statistics, those of the year before and the stock's history so far.
 
 Models score with the fit that was measured on the held-out rows, so each
 model is trained once.
 
 All three train on DataFrames the rating and message plans already produce,
-so their work grows with the tables. Held-out quality is computed on a
-random split and returned alongside the predictions.
+so their work grows with the tables. Held-out quality is returned alongside
+the predictions: on a random split of the messages, and on the latest year
+whose next ratings are known.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (
     IDF,
     HashingTF,
@@ -31,7 +31,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rillet.functions import dividend_rating, price_rating
 from rillet.operators import ratings as rt
@@ -159,6 +159,12 @@ def forecast_rows(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     w = Window.partitionBy("stock_symbol").orderBy("year")
     prev_ok = F.lag("year").over(w) == F.col("year") - 1
     next_ok = F.lead("year").over(w) == F.col("year") + 1
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+
+    def history(rating: str, value: str) -> Column:
+        """Mean of ``value`` over the stock's rated years up to this one; -1 before the first."""
+        return F.coalesce(F.avg(F.when(F.col(rating) >= 0, F.col(value))).over(so_far), F.lit(-1.0))
+
     return yearly.select(
         "stock_symbol", "year", "per_variance", "final_dividend", "prating", "drating",
         F.when(prev_ok, F.lag("prating").over(w)).otherwise(F.lit(-1)).alias("prev_prating"),
@@ -167,46 +173,56 @@ def forecast_rows(prices: DataFrame, dividends: DataFrame) -> DataFrame:
         F.when(prev_ok, F.lag("final_dividend").over(w)).otherwise(F.lit(0.0)).alias("prev_final_dividend"),
         F.when(next_ok, F.lead("prating").over(w)).alias("next_prating"),
         F.when(next_ok, F.lead("drating").over(w)).alias("next_drating"),
+        history("prating", "per_variance").alias("mean_per_variance"),
+        history("prating", "prating").alias("mean_prating"),
+        F.avg((F.col("prating") < 0).cast("double")).over(so_far).alias("unrated_prating"),
+        history("drating", "final_dividend").alias("mean_final_dividend"),
+        history("drating", "drating").alias("mean_drating"),
+        F.avg((F.col("drating") < 0).cast("double")).over(so_far).alias("unrated_drating"),
         (F.lead("year").over(w).isNull()).alias("is_latest"),
     )
 
 
-FORECAST_FEATURES = [
-    "per_variance", "final_dividend", "prating", "drating",
-    "prev_prating", "prev_drating", "prev_per_variance", "prev_final_dividend",
-]
+FORECAST_FEATURES = {
+    "prating": ["per_variance", "prating", "prev_prating", "mean_per_variance", "mean_prating", "unrated_prating"],
+    "drating": ["final_dividend", "drating", "prev_final_dividend", "prev_drating", "mean_final_dividend", "mean_drating",
+                "unrated_drating"],
+}
 
 
-def forecast_ratings(rows: DataFrame, holdout: float = 0.2, seed: int = 42) -> Trained:
+def forecast_ratings(rows: DataFrame, seed: int = 42) -> Trained:
     """Random forests predicting next year's prating and drating; each symbol's latest year is scored.
 
     A rating of -1 in the features stands for "no rating that year"; the
     classes are the ratings shifted by one, so a predicted "no rating" comes
-    back as null. The forests that score the latest years are the ones whose
-    held-out accuracy is reported.
+    back as null. The latest year with known next ratings is held out, as a
+    forecast sees no later year either; its accuracy is reported beside that
+    of "same rating as this year". The forests measured there also score.
     """
-    assemble = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="_features")
     # One row per stock-year: small next to the price table, and read by every pass.
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     shifted = rows.withColumn("_prating_label", (F.col("next_prating") + 1).cast("double")).withColumn(
         "_drating_label", (F.col("next_drating") + 1).cast("double")
     )
-    labelled = assemble.transform(shifted.where(F.col("next_prating").isNotNull()))
-    latest = assemble.transform(shifted.where(F.col("is_latest")))
-    models, metrics, out = {}, {}, latest
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed)
-    for target in ("prating", "drating"):
+    labelled = shifted.where(F.col("next_prating").isNotNull())
+    models, metrics, out = {}, {}, shifted.where(F.col("is_latest"))
+    last = F.lit(labelled.agg(F.max("year")).first()[0])
+    train, test = labelled.where(F.col("year") < last), labelled.where(F.col("year") == last)
+    for target, features in FORECAST_FEATURES.items():
         label = f"_{target}_label"
+        assemble = VectorAssembler(inputCols=features, outputCol=f"_{target}_features")
         forest = RandomForestClassifier(
-            featuresCol="_features", labelCol=label, predictionCol=f"_{target}", numTrees=20, maxDepth=6,
-            seed=seed, probabilityCol=f"_{target}_p", rawPredictionCol=f"_{target}_r",
+            featuresCol=f"_{target}_features", labelCol=label, predictionCol=f"_{target}", numTrees=60, maxDepth=5,
+            minInstancesPerNode=4, seed=seed, probabilityCol=f"_{target}_p", rawPredictionCol=f"_{target}_r",
         )
-        models[target] = forest.fit(train)
-        metrics[f"{target}_holdout_accuracy"] = MulticlassClassificationEvaluator(
-            labelCol=label, predictionCol=f"_{target}", metricName="accuracy"
-        ).evaluate(models[target].transform(test))
+        models[target] = Pipeline(stages=[assemble, forest]).fit(train)
+        right = F.avg((F.col(label) == F.col(f"_{target}")).cast("double"))
+        same = F.avg((F.col(target) == F.col(f"next_{target}")).cast("double"))
+        measured = models[target].transform(test).agg(right, same).first()
+        metrics[f"{target}_holdout_accuracy"], metrics[f"{target}_same_as_this_year"] = measured
         out = models[target].transform(out)
+
     def unshift(c: str):
         return F.when(F.col(c) > 0, (F.col(c) - 1).cast("int"))
 

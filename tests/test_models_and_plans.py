@@ -38,6 +38,14 @@ def test_forecast_one_row_per_symbol(spark, mid_dir):
     assert predicted.count() == rows.where("is_latest").count() == predicted.select("stock_symbol").distinct().count()
 
 
+def test_forecast_beats_repeating_this_years_rating(spark, large_dir):
+    prices = spark.read.parquet(f"{large_dir}/daily_price.parquet")
+    dividends = spark.read.parquet(f"{large_dir}/dividends.parquet")
+    metrics = md.forecast_ratings(md.forecast_rows(prices, dividends)).metrics
+    for rating in ("prating", "drating"):
+        assert metrics[f"{rating}_holdout_accuracy"] > metrics[f"{rating}_same_as_this_year"]
+
+
 def test_no_python_evaluation_in_plans(spark, small_dir):
     for df in [stock.rating_table(spark, small_dir), words.word_totals(spark, small_dir),
                tweets.player_mentions(spark, small_dir), files.delimited_scan_prices(spark, small_dir),
