@@ -5,7 +5,9 @@ vantage points, fitted on a bounded sample, deals the distinct fingerprints
 out to shards by Hamming distance. By the triangle inequality two fingerprints
 within ``max_bits`` have distances to any vantage point that differ by at most
 ``max_bits``; so a fingerprint that close to a boundary is also sent across it,
-and each shard finds its pairs exactly.
+and each shard finds its pairs exactly. A shard that holds too many
+fingerprints, such as those of one very large group, is cut into blocks that
+are compared two by two.
 """
 
 from __future__ import annotations
@@ -107,6 +109,20 @@ def route(bits: np.ndarray, nodes: list[tuple[int, int, int, int]], max_bits: in
     return np.concatenate(rows), np.concatenate(shards)
 
 
+def block_pairs(first: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, a, b) for every pair of blocks in which a row must stand, when its shard has ``blocks`` of them.
+
+    A row's block hangs on ``first``. Any two rows of a shard meet in a pair,
+    also two of the same block; a shard in one piece has the pair (0, 0).
+    """
+    times = np.maximum(blocks - 1, 1)
+    row = np.repeat(np.arange(len(first)), times)
+    own = ((first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % blocks.astype(np.uint64)).astype(np.int64)[row]
+    other = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    other = np.where(blocks[row] > 1, other + (other >= own), 0)
+    return row, np.minimum(own, other), np.maximum(own, other)
+
+
 def close_components(bits: np.ndarray, max_bits: int) -> np.ndarray:
     """For each fingerprint the smallest index reachable by steps of at most ``max_bits``; no pair list is kept."""
     n = len(bits)
@@ -121,7 +137,7 @@ def close_components(bits: np.ndarray, max_bits: int) -> np.ndarray:
 
 
 def near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 4, max_bits: int = 4, shard_size: int = 8192, sample_size: int = 16384
+    docs: DataFrame, *, shingle_words: int = 4, max_bits: int = 4, shard_size: int = 8192, sample_size: int = 16384, block: int = 65536
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, fingerprint (16 hex digits), component_id.
 
@@ -130,7 +146,8 @@ def near_duplicates(
     empty texts have fingerprint zero and are linked like any other. Rows that
     repeat a doc_id share its component. A row without doc_id gets the
     component of its fingerprint, or null. The tree is fitted on at most
-    ``sample_size`` distinct fingerprints; all of them are indexed.
+    ``sample_size`` distinct fingerprints; all of them are indexed. A task
+    compares about two times ``block`` fingerprints at most.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -140,10 +157,23 @@ def near_duplicates(
     leaves = -(-distinct.count() // shard_size)
     nodes = plant_tree(sample.to_numpy(np.int64).view(np.uint64), min(leaves, max(1, sample_size // 8)))
 
+    def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard, rows = np.unique(route(batch.column(0).to_numpy().view(np.uint64), nodes, max_bits)[1], return_counts=True)
+            yield pa.record_batch([pa.array(shard, pa.int64()), pa.array(rows, pa.int64())], names=["shard", "rows"])
+
+    blocks = np.ones(len(nodes) + 1, np.int64)
+    for r in distinct.mapInArrow(sizes, "shard long, rows long").groupBy("shard").agg(F.sum("rows").alias("rows")).collect():
+        blocks[r["shard"]] = -(-r["rows"] // block)
+
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, shard = route(batch.column(0).to_numpy().view(np.uint64), nodes, max_bits)
-            yield pa.record_batch([pa.array(shard, pa.int64()), *(c.take(pa.array(row)) for c in batch.columns)], names=["shard", "bits", "first"])
+            again, a, b = block_pairs(batch.column(1).to_numpy()[row], blocks[shard])
+            yield pa.record_batch(
+                [pa.array(shard[again]), pa.array(a), pa.array(b), *(c.take(pa.array(row[again])) for c in batch.columns)],
+                names=["shard", "a", "b", "bits", "first"],
+            )
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("first")
@@ -152,7 +182,8 @@ def near_duplicates(
         joined = root != np.arange(len(ids))
         return pd.DataFrame({"a": ids[joined], "b": ids[root[joined]]})
 
-    links = distinct.mapInArrow(deal, "shard long, bits long, first long").groupBy("shard").applyInPandas(link, "a long, b long")
+    dealt = distinct.mapInArrow(deal, "shard long, a long, b long, bits long, first long")
+    links = dealt.groupBy("shard", "a", "b").applyInPandas(link, "a long, b long")
     groups = (
         distinct.join(connected_components(links), F.col("first") == F.col("node"), "left")
         .select("bits", F.coalesce("component", "first").alias("component_id"))

@@ -51,8 +51,9 @@ def test_near_copies_match_all_pairs(docs, none):
     for _ in rows:
         for a in rows:
             group[a] = min(group[b] for b in rows if (rows[a] ^ rows[b]).bit_count() <= 4)
-    found = simhash.near_duplicates(docs, shard_size=8).where("doc_id is not null").collect()
-    assert {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in found} == {d: (f"{rows[d]:016x}", group[d]) for d in rows}
+    for options in ({"shard_size": 8}, {"block": 9}):
+        found = simhash.near_duplicates(docs, **options).where("doc_id is not null").collect()
+        assert {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in found} == {d: (f"{rows[d]:016x}", group[d]) for d in rows}
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and {101, 104, 105}.isdisjoint(r["doc_id"] for r in kept.collect())
     assert simhash.near_duplicates(none).count() == 0
@@ -68,6 +69,15 @@ def test_tree_never_parts_a_close_pair():
     assert all(shards[0][row] & shards[1][row] for row in range(200))
 
 
+def test_any_two_rows_of_a_large_shard_meet():
+    ids = np.arange(-20, 40)
+    for blocks in (1, 2, 3, 5):
+        row, a, b = simhash.block_pairs(ids, np.full(len(ids), blocks))
+        stands = [{(x, y) for r, x, y in zip(row, a, b, strict=True) if r == i} for i in range(len(ids))]
+        assert all(one & other for one in stands for other in stands)
+        assert len(row) == len(ids) * max(1, blocks - 1)
+
+
 def test_slots_are_a_permutation():
     for size in (1, 2, 5, 64, 1000, 4097):
         assert sorted(token_shards.permute(np.arange(size), size, 3).tolist()) == list(range(size))
