@@ -4,19 +4,23 @@ Texts are canonicalised to templates: numbers, names and units become typed
 placeholders. Windows of five template words are hashed and joined with those
 of the benchmark. A document leaks an item if windows that line up cover
 enough of it and if the slots agree: whatever was put in place of one number
-or name must be the same throughout, and different for different ones.
+or name must be the same throughout, and different for different ones. Texts
+are also read as plain words, which finds verbatim copies of items that are
+short or consist mostly of numbers, units and names.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -32,6 +36,10 @@ UNITS = frozenset(
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "%")
 _DIGITS = re.compile(rb"[\d.,:/]*\d[\d.,:/]*%?")
+#: Characters of scripts written without spaces (Thai, Lao, Tibetan, Burmese, Khmer, Chinese, Japanese), each a word of its own.
+_UNSPACED = re.compile(
+    rb"\xe0[\xb8-\xbf][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}|\xef[\xbc-\xbe][\x80-\xbf]|\xf0[\xa0-\xb3][\x80-\xbf]{2}"
+)
 _FILTER_BITS = 22
 
 
@@ -48,7 +56,18 @@ def _describe(raw: bytes) -> tuple[int, int, bool, bool]:
         kind = _NAME
     else:
         kind = _WORD
-    return xxhash.xxh64_intdigest(small, 1), kind, raw[-1] in b".!?:", not word
+    empty = not word or (_UNSPACED.fullmatch(word) is not None and unicodedata.category(plain)[0] in "PZ")
+    return xxhash.xxh64_intdigest(small, 1), kind, raw[-1] in b".!?:", empty
+
+
+def _hashes(code: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """Hash of every window of ``width`` codes; windows of another seed hash differently."""
+    n = max(0, len(code) - width + 1)
+    hashes = np.full(n, seed, np.uint64)
+    for i in range(width):
+        hashes = (hashes ^ code[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(31)
+    return hashes
 
 
 class Templates:
@@ -58,29 +77,36 @@ class Templates:
         self.window = window
         self.table = WordTable(_describe, (np.uint64, np.int8, np.bool_, np.bool_))
 
-    def windows(self, text: bytes, names: bool = True, opening: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of all windows, and per word its value and whether it fills a slot.
+    def words(self, text: bytes, names: bool = True, opening: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per word its template code, its value and whether it fills a slot.
 
         A capital makes a name only inside a sentence, and only before small
         letters; ``opening`` says whether the text starts a sentence. Without
-        ``names`` they are words like others. A window in which placeholders
-        outnumber words says too little and gets hash zero.
+        ``names`` they are words like others.
         """
+        if not text.isascii():
+            text = _UNSPACED.sub(rb" \g<0> ", text)
         rows = self.table.rows(text.split())
         value, kind, ends, empty = (c[rows] for c in self.table.columns)
         start = np.concatenate([[opening], ends[:-1]])[: len(rows)]
         slot = (kind != _WORD) & ~((kind == _NAME) & (start if names else True))
         word = ~empty
-        code, value, slot = np.where(slot, kind.astype(np.uint64), value)[word], value[word], slot[word]
-        n = len(code) - self.window + 1
-        if n <= 0:
-            return np.zeros(0, np.uint64), value, slot
-        hashes, slots = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-        for i in range(self.window):
-            hashes = (hashes ^ code[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
-            hashes ^= hashes >> np.uint64(31)
-            slots += slot[i : i + n]
-        return np.where(2 * slots > self.window, np.uint64(0), hashes), value, slot
+        return np.where(slot, kind.astype(np.uint64), value)[word], value[word], slot[word]
+
+    def windows(self, code: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Hashes of all template windows. One in which placeholders outnumber words says too little and gets hash zero."""
+        hashes = _hashes(code, self.window)
+        slots = sum(slot[i : i + len(hashes)].astype(np.int64) for i in range(self.window))
+        return np.where(2 * slots > self.window, np.uint64(0), hashes)
+
+    def phrases(self, value: np.ndarray, width: int) -> np.ndarray:
+        """Hashes of all windows of ``width`` plain words. Below the full window only the first of equal ones keeps its hash."""
+        hashes = _hashes(value, width, seed=width)
+        if width < self.window:
+            again = np.ones(len(hashes), np.bool_)
+            again[np.unique(hashes, return_index=True)[1]] = False
+            hashes[again] = 0
+        return hashes
 
 
 @functools.cache
@@ -92,10 +118,15 @@ def shared_templates(window: int) -> Templates:
 _WINDOWS = "doc_id long, hash long, place int, slots array<struct<at: int, value: long>>"
 
 
-def template_windows(docs: DataFrame, window: int, wanted: np.ndarray | None = None, **reading: bool) -> DataFrame:
-    """(doc_id, hash, place, slots) of each template window; ``wanted`` is a bitmap that lets few other hashes pass.
+def text_windows(
+    docs: DataFrame, window: int, wanted: np.ndarray | None = None, *, template: bool = True, widths: tuple[int, ...] = (), whole: bool = False, **reading: bool
+) -> DataFrame:
+    """(doc_id, hash, place, slots) of the windows of each text; ``wanted`` is a bitmap that lets few other hashes pass.
 
-    ``reading`` is passed on to ``Templates.windows``.
+    ``template`` asks for template windows, ``reading`` is passed on to
+    ``Templates.words``; ``widths`` asks for windows of so many plain words,
+    which have no slots. With ``whole``, a width below ``window`` is for texts
+    of just that length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
     kind = pa.list_(pa.struct([("at", pa.int32()), ("value", pa.int64())]))
@@ -105,16 +136,19 @@ def template_windows(docs: DataFrame, window: int, wanted: np.ndarray | None = N
         for batch in batches:
             rows, hashes, places, slots = [], [], [], []
             for row, text in enumerate(texts(batch)):
-                found, value, slot = templates.windows(text, **reading)
-                keep = found != 0
-                if bitmap is not None:
-                    keep &= bitmap[found >> np.uint64(64 - _FILTER_BITS)]
-                for place in np.flatnonzero(keep).tolist():
-                    rows.append(row)
-                    places.append(place)
-                    at = np.flatnonzero(slot[place : place + window]) + place
-                    slots.append([{"at": a, "value": v} for a, v in zip(at.tolist(), value[at].view(np.int64).tolist(), strict=True)])
-                hashes.append(found[keep].view(np.int64))
+                code, value, slot = templates.words(text, **reading)
+                found = [(templates.windows(code, slot), slot)] if template else []
+                found += [(templates.phrases(value, w), None) for w in widths if not whole or w == min(window, len(value))]
+                for hashed, filled in found:
+                    keep = hashed != 0
+                    if bitmap is not None:
+                        keep &= bitmap[hashed >> np.uint64(64 - _FILTER_BITS)]
+                    for place in np.flatnonzero(keep).tolist():
+                        rows.append(row)
+                        places.append(place)
+                        at = np.flatnonzero(filled[place : place + window]) + place if filled is not None else np.zeros(0, np.int64)
+                        slots.append([{"at": a, "value": v} for a, v in zip(at.tolist(), value[at].view(np.int64).tolist(), strict=True)])
+                    hashes.append(hashed[keep].view(np.int64))
             yield pa.record_batch(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(np.concatenate([*hashes, np.zeros(0, np.int64)])),
                  pa.array(places, pa.int32()), pa.array(slots, kind)],
@@ -124,43 +158,67 @@ def template_windows(docs: DataFrame, window: int, wanted: np.ndarray | None = N
     return map_documents(docs, work, _WINDOWS)
 
 
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """(item_id, reading, hash, item_place, item_slots, windows, strict) of each benchmark item in each reading that can tell it.
+
+    ``windows`` counts the item's windows in the reading. Reading 0 is the
+    plain one; the others are templates: as it stands, in capitals throughout
+    (where names do not show) and in the middle of a sentence. A template
+    counts if all windows have enough words, or at least half of them and as
+    many as a window is wide. ``strict`` marks items without such a template.
+    """
+    asked = benchmark.where("item_id is not null").select(F.col("item_id").alias("doc_id"), "text")
+    readings = [{"template": False, "widths": tuple(range(1, window + 1)), "whole": True}, {}, {"names": False}, {"opening": False}]
+    rows = functools.reduce(DataFrame.union, [text_windows(asked, window, **r).withColumn("reading", F.lit(i)) for i, r in enumerate(readings)])
+    items = rows.select(
+        F.col("doc_id").alias("item_id"), "reading", "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
+    ).distinct().checkpoint()
+    item, plain = W.partitionBy("item_id"), F.col("reading") == 0
+    most = F.max(F.when(plain, F.col("windows"))).over(item)
+    sizes = (
+        items.groupBy("item_id", "reading").agg(F.countDistinct("item_place").alias("windows")).withColumn("most", most)
+        .where(plain | (F.col("windows") == F.col("most")) | ((F.col("windows") >= window) & (2 * F.col("windows") >= F.col("most"))))
+        .select("item_id", "reading", "windows", (F.max("reading").over(item) == 0).alias("strict"))
+    )
+    return items.join(sizes, ["item_id", "reading"]).checkpoint()
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 5, min_share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, share, place) for every benchmark item that a document holds.
 
-    ``share`` is the part of the item's template windows found in the document
-    in line and with consistent slots, at least ``min_share``; ``place`` is the
-    word at which the item starts. Null or empty texts, items with fewer words
-    than a window, and rows without an id leak nothing; repeated rows count
-    once. An item is also looked for in capitals throughout, where names do not
-    show, and in the middle of a sentence. Which hashes can match is first tested in a bitmap of fixed size;
-    the join with the benchmark then works for a benchmark of any size.
+    ``share`` is the part of the item's windows found in the document in line
+    and with consistent slots, at least ``min_share``, in the reading that
+    finds most; ``place`` is the word at which the item starts. An item that is
+    too short for a template, or mostly numbers, units and names, must stand
+    there word for word. So an item of one word is found wherever the word is.
+    Null or empty texts and rows without an id leak nothing; repeated rows
+    count once. Which hashes can match is first tested in a bitmap of fixed
+    size; the join with the benchmark then works for a benchmark of any size.
     """
     checkpoint_root(docs.sparkSession)
-    asked = benchmark.where("item_id is not null").select(F.col("item_id").alias("doc_id"), "text")
-    readings = [template_windows(asked, window, **reading) for reading in ({}, {"names": False}, {"opening": False})]
-    items = functools.reduce(DataFrame.union, readings).select(
-        F.col("doc_id").alias("item_id"), "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
-    ).distinct().checkpoint()
+    items = _item_windows(benchmark, window)
     bucket = F.shiftrightunsigned("hash", 64 - _FILTER_BITS).cast("int").alias("bucket")
     wanted = np.zeros(2**_FILTER_BITS, np.bool_)
     wanted[items.select(bucket).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
-    sizes = readings[0].groupBy(F.col("doc_id").alias("item_id")).agg(F.countDistinct("place").alias("windows"))
+    short = items.where((F.col("reading") == 0) & (F.col("windows") == 1)).select("hash")
+    widths = tuple(range(1, window + 1)) if short.take(1) else (window,)
 
     found = (
-        template_windows(docs, window, wanted).where("doc_id is not null").join(items, "hash")
-        .select("doc_id", "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("line"), "slots", "item_slots")
+        text_windows(docs, window, wanted, widths=widths).where("doc_id is not null").join(items, "hash")
+        .select("doc_id", "item_id", "reading", "windows", "strict", "item_place", (F.col("place") - F.col("item_place")).alias("line"), "slots", "item_slots")
     )
     pairs = F.zip_with("item_slots", "slots", lambda old, new: F.struct(old["value"].alias("old"), new["value"].alias("new")))
-    lines = found.groupBy("doc_id", "item_id", "line").agg(
+    lines = found.groupBy("doc_id", "item_id", "reading", "windows", "strict", "line").agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
     old, new = (F.size(F.array_distinct(F.col(f"pairs.{side}"))) for side in ("old", "new"))
     consistent = lines.where((old == F.size("pairs")) & (new == F.size("pairs")))
+    share = F.least(F.col("found") / F.col("windows"), F.lit(1.0))
     return (
-        consistent.groupBy("doc_id", "item_id")
+        consistent.where(~F.col("strict") | (F.size("places") == F.col("windows"))).groupBy("doc_id", "item_id", "reading", "windows")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"), F.max_by("line", F.size("places")).alias("place"))
-        .join(sizes, "item_id").select("doc_id", "item_id", F.least(F.col("found") / F.col("windows"), F.lit(1.0)).alias("share"), "place")
-        .where(F.col("share") >= min_share)
+        .groupBy("doc_id", "item_id").agg(F.max(F.struct(share.alias("share"), "reading", "place")).alias("best"))
+        .select("doc_id", "item_id", "best.share", "best.place").where(F.col("share") >= min_share)
     )
 
 

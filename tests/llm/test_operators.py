@@ -112,6 +112,18 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark, docs, non
     assert decontaminate.benchmark_leaks(none, bench).count() == decontaminate.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_items_without_template_windows_are_found_word_for_word(spark):
+    items = {
+        1: "12 km 5 km 17 km 40 kg 3 kg", 2: "Which River Runs Through Old Vienna And New Budapest", 3: "blue whales sing",
+        4: "小明有多少个苹果和梨", 5: "The 12 km 5 km 7 km walk took us all over Rome 3 hours 4 min 9 sec",
+    }
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    texts = [(i, f"{prose(30, i)} {text} {prose(30, 50 + i)}") for i, text in items.items()]
+    texts += [(14, "他说：小明有多少个苹果和梨？不知道。"), (20, "12 km 5 km 17 km 40 kg 4 kg"), (21, "a walk took us all over town"), (22, "blue whales never sing"), (23, "小明有多少个梨")]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in found) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 4, 1.0), (5, 5, 1.0), (14, 4, 1.0)]
+
+
 def test_quality_on_held_out_texts(spark, docs, none):
     good = [(i, prose(60, i), i % 2) for i in range(400)]
     rows = spark.createDataFrame([(i, t if y else t.upper().replace(" ", "!! "), y) for i, t, y in good], "doc_id long, text string, quality int")
