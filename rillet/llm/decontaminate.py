@@ -3,10 +3,9 @@
 Texts are canonicalised to templates: numbers, names and units become typed
 placeholders. Windows of five template words are hashed and joined with those
 of the benchmark. A document leaks an item if windows that line up cover
-enough of it and if the slots agree: whatever was put in place of one number
-or name must be the same throughout, and different for different ones. Texts
-are also read as plain words, which finds verbatim copies of items that are
-short or consist mostly of numbers, units and names.
+enough of it and if the slots agree: most numbers and names that stand in an
+item more than once were replaced by the same thing each time. Texts are also read as plain words, which finds verbatim copies of items that are short or
+consist mostly of numbers, units and names.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 import functools
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from ..session import checkpoint_root
 from .words import WordTable, map_documents, texts
@@ -183,12 +184,31 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return items.join(sizes, ["item_id", "reading"]).checkpoint()
 
 
+@F.udf(returnType=ArrayType(IntegerType()), useArrow=False)
+def _strayed(windows: list | None) -> list[int] | None:
+    """Places of the windows with a slot that got another value than its equals mostly did; null if too many did.
+
+    One repeated value may always come apart, since numbers can be equal by
+    chance; of several, at least half must hold together.
+    """
+    values: dict[int, dict[int, int]] = {}
+    for _, slots in windows or []:
+        for at, old, new in slots:
+            values.setdefault(old, {})[at] = new
+    repeated = [set(new.values()) for new in values.values() if len(new) > 1]
+    if sum(len(new) > 1 for new in repeated) > max(1, len(repeated) / 2):
+        return None
+    usual = {old: Counter(new for _, new in sorted(at.items())).most_common(1)[0][0] for old, at in values.items()}
+    return [place for place, slots in windows or [] if any(new != usual[old] for _, old, new in slots)]
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 5, min_share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, share, place) for every benchmark item that a document holds.
 
     ``share`` is the part of the item's windows found in the document in line
     and with consistent slots, at least ``min_share``, in the reading that
-    finds most; ``place`` is the word at which the item starts. An item that is
+    finds most. Windows with a stray slot value count neither as found nor as
+    missing, if they are fewer than the others. ``place`` is the word at which the item starts. An item that is
     too short for a template, or mostly numbers, units and names, must stand
     there word for word. So an item of one word is found wherever the word is.
     Null or empty texts and rows without an id leak nothing; repeated rows
@@ -207,17 +227,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 5, m
         text_windows(docs, window, wanted, widths=widths).where("doc_id is not null").join(items, "hash")
         .select("doc_id", "item_id", "reading", "windows", "strict", "item_place", (F.col("place") - F.col("item_place")).alias("line"), "slots", "item_slots")
     )
-    pairs = F.zip_with("item_slots", "slots", lambda old, new: F.struct(old["value"].alias("old"), new["value"].alias("new")))
+    pairs = F.zip_with("item_slots", "slots", lambda old, new: F.struct(old["at"].alias("at"), old["value"].alias("old"), new["value"].alias("new")))
     lines = found.groupBy("doc_id", "item_id", "reading", "windows", "strict", "line").agg(
-        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        F.collect_set(F.struct("item_place", pairs.alias("slots"))).alias("hits")
+    ).where(~F.col("strict") | (F.size("hits") == F.col("windows")))
+    slots = F.flatten("hits.slots")
+    changes = F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s["old"], s["new"]))))
+    split = changes > F.size(F.array_distinct(F.transform(slots, lambda s: s["old"])))
+    agreed = (
+        lines.withColumn("split", split).withColumn("stray", _strayed(F.when(F.col("split"), F.col("hits"))))
+        .where("stray is not null").withColumn("places", F.array_except("hits.item_place", "stray"))
     )
-    old, new = (F.size(F.array_distinct(F.col(f"pairs.{side}"))) for side in ("old", "new"))
-    consistent = lines.where((old == F.size("pairs")) & (new == F.size("pairs")))
-    share = F.least(F.col("found") / F.col("windows"), F.lit(1.0))
+    every = lambda column: F.array_distinct(F.flatten(F.collect_set(column)))
+    share = F.col("found") / (F.col("windows") - F.col("left_out"))
     return (
-        consistent.where(~F.col("strict") | (F.size("places") == F.col("windows"))).groupBy("doc_id", "item_id", "reading", "windows")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"), F.max_by("line", F.size("places")).alias("place"))
-        .groupBy("doc_id", "item_id").agg(F.max(F.struct(share.alias("share"), "reading", "place")).alias("best"))
+        agreed.groupBy("doc_id", "item_id", "reading", "windows")
+        .agg(every("places").alias("places"), every("stray").alias("stray"), F.max_by("line", F.size("places")).alias("place"))
+        .withColumn("found", F.size("places")).withColumn("left_out", F.size(F.array_except("stray", "places")))
+        .where("found > left_out").groupBy("doc_id", "item_id").agg(F.max(F.struct(share.alias("share"), "reading", "place")).alias("best"))
         .select("doc_id", "item_id", "best.share", "best.place").where(F.col("share") >= min_share)
     )
 

@@ -124,6 +124,14 @@ def test_items_without_template_windows_are_found_word_for_word(spark):
     assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in found) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 4, 1.0), (5, 5, 1.0), (14, 4, 1.0)]
 
 
+def test_changed_numbers_may_become_equal_or_different(spark):
+    item = "In the box there are {} red and {} blue balls, so how many balls are left when you take out all of the green ones first?"
+    bench = spark.createDataFrame([(1, item.format(3, 5)), (2, item.replace("balls", "pens").format(3, 3))], "item_id long, text string")
+    texts = [(1, item.format(4, 4)), (2, item.replace("balls", "pens").format(4, 6)), (3, item.format(7, 8))]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_quality_on_held_out_texts(spark, docs, none):
     good = [(i, prose(60, i), i % 2) for i in range(400)]
     rows = spark.createDataFrame([(i, t if y else t.upper().replace(" ", "!! "), y) for i, t, y in good], "doc_id long, text string, quality int")
