@@ -3,8 +3,10 @@
 The mix is cut into a fixed number of blocks of equal word counts. Blocks go
 to sources like seats to parties, by highest quotients, and consecutive seats
 form shards, so every shard has whole quotas close to the targets. A source's
-documents, in seeded order, form one stream of words cut into the same blocks;
-a seeded choice says which blocks are taken once more than the others.
+documents, in seeded order, form one stream of words. A large source is cut into
+equal blocks of about that size; a seeded choice says which are taken once more
+than the others. Any other source is cut in two where its target asks for it, and
+the first part is taken once more than the second.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 _BUCKETS = 4096
+#: A source of so many blocks is large: whole blocks bring it within a thousandth of its target.
+_LARGE = 1024
 
 
 def word_count(text: str | Column) -> Column:
@@ -91,17 +95,21 @@ def mix_sources(
     sources = (
         targets.alias("t").join(block_seats(targets, blocks, shards).alias("b"), F.expr("t.source <=> b.source"), "left")
         .select("t.*", F.coalesce("blocks_taken", F.lit(0)).alias("blocks_taken"))
-        .withColumn("block", _block(F.sum("source_size").over(W.partitionBy()), blocks))
-        .withColumn("own_blocks", F.ceil(F.col("source_size") / F.col("block")).cast("long"))
+        .withColumn("own_blocks", F.round(F.col("source_size") / _block(F.sum("source_size").over(W.partitionBy()), blocks)).cast("long"))
+        .withColumn("large", F.col("own_blocks") >= _LARGE)
+        .withColumn("rounds", F.when(F.col("large"), F.expr("blocks_taken div own_blocks")).otherwise(F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))))
+        .withColumn("cut", F.when(~F.col("large"), F.round(F.col("target") - F.col("rounds") * F.col("source_size")).cast("long")))
     )
     order = W.partitionBy("source").orderBy(F.xxhash64("place", F.col("source"), F.lit(seed)), "place")
-    extra = F.col("blocks_taken") % F.col("own_blocks")
-    width = F.least("block", F.col("source_size") - F.col("place") * F.col("block"))
+    once_more = F.when(F.col("large"), F.row_number().over(order) <= F.expr("blocks_taken % own_blocks")).otherwise(F.col("place") == 0)
+    along = W.partitionBy("source").orderBy("place")
     chosen = (
-        sources.where("own_blocks > 0").withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own_blocks") - 1)))
-        .withColumn("times", F.least(F.floor(F.col("blocks_taken") / F.col("own_blocks")) + (F.row_number().over(order) <= extra).cast("long"), F.lit(max_repeats)))
-        .withColumn("before", F.coalesce(F.sum(F.col("times") * width).over(W.partitionBy("source").orderBy("place").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
-        .select("source", "place", "times", "before")
+        sources.where("source_size > 0").withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("large"), F.col("own_blocks") - 1).otherwise(1))))
+        .withColumn("start", F.when(F.col("large"), F.expr("(place * source_size + own_blocks - 1) div own_blocks")).otherwise(F.col("place") * F.col("cut")))
+        .withColumn("width", F.coalesce(F.lead("start").over(along), "source_size") - F.col("start"))
+        .withColumn("times", F.least(F.col("rounds") + once_more.cast("long"), F.lit(max_repeats)))
+        .withColumn("before", F.coalesce(F.sum(F.col("times") * F.col("width")).over(along.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
+        .select("source", "place", "start", "times", "before")
     )
     offsets = buckets.withColumn(
         "offset", F.coalesce(F.sum("words").over(W.partitionBy("source").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
@@ -109,14 +117,15 @@ def mix_sources(
     placed = (
         sized.alias("d").join(offsets.alias("o"), F.expr("d.source <=> o.source and d.bucket = o.bucket")).select("d.*", "offset")
         .withColumn("end", F.col("offset") + F.sum("size").over(W.partitionBy("source", "bucket").orderBy("draw", "doc_id", "tie").rowsBetween(W.unboundedPreceding, 0)))
-        .alias("d").join(F.broadcast(sources.alias("s")), F.expr("d.source <=> s.source")).select("d.*", "source_size", "target", "block")
+        .alias("d").join(F.broadcast(sources.alias("s")), F.expr("d.source <=> s.source")).select("d.*", "source_size", "target", "large", "own_blocks", "cut")
     )
     for side, at in (("first", F.col("end") - F.col("size")), ("last", F.col("end"))):
-        blocks_at = F.broadcast(chosen.select(F.col("source").alias("of"), "place", "times", "before"))
+        stands = F.expr("if(large, greatest(at - 1, 0) * own_blocks div source_size, cast(greatest(at - 1, 0) >= cut as long))")
+        blocks_at = F.broadcast(chosen.select(F.col("source").alias("of"), "place", "start", "times", "before"))
         placed = (
-            placed.withColumn("at", at).join(blocks_at, F.expr("source <=> of and place = greatest(at - 1, 0) div block"), "left")
-            .withColumn(side, F.coalesce(F.col("before") + F.col("times") * (F.col("at") - F.col("place") * F.col("block")), F.lit(0)))
-            .drop("at", "of", "place", "times", "before")
+            placed.withColumn("at", at).withColumn("stands", stands).join(blocks_at, F.expr("source <=> of and place = stands"), "left")
+            .withColumn(side, F.coalesce(F.col("before") + F.col("times") * (F.col("at") - F.col("start")), F.lit(0)))
+            .drop("at", "stands", "of", "place", "start", "times", "before")
         )
     taken = (F.col("last") - F.col("first")).cast("long")
     draw = F.pmod(F.xxhash64("draw", "tie"), F.lit(1 << 20)) / float(1 << 20)

@@ -155,6 +155,14 @@ def test_mix_comes_near_its_targets(docs, none):
     assert mixing.mix_sources(none).count() == 0 and mixing.mix_sources(docs.where("doc_id in (103, 104)")).agg(F.sum("taken")).first()[0] == 0
 
 
+def test_small_sources_reach_their_targets_beside_large_ones(spark):
+    sizes = {"a": 10, "b": 150, "c": 37, "d": 700, None: 90}
+    small = spark.createDataFrame([(i, "w " * n, source) for i, (source, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    large = spark.range(1000, 1600).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 5000).alias("text"), F.concat(F.lit("x"), F.col("id") % 2).alias("source"))
+    rows = mixing.mix_sources(small.union(large)).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(rows) == 7 and all(abs(r["taken"] - r["target"]) <= 1 + 0.001 * r["target"] * (r["source_size"] > 1000) for r in rows)
+
+
 def test_license_places_and_labels(spark, docs, none):
     text = "MIT license, mit LICENSE; the GNU General Public License. Permission is hereby also granted, free of charge, to any person obtaining a copy"
     rows = spark.createDataFrame([(1, text), (2, "apache; license"), (3, None), (4, "ä mit licenses")], "doc_id long, text string")
