@@ -3,14 +3,13 @@
 Every pair of neighbouring words is hashed and joined with the pairs of short
 license templates. A hit at word p of a document and word t of a template
 votes for the diagonal p - t. Votes of neighbouring diagonals are merged, so a
-few added or missing words do no harm, and a span counts if enough of the
-template's pairs voted for it.
+few added or missing words do no harm. A statement counts if enough of the
+template's pairs, each once and in the template's order, voted for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Phrases that must stand word for word, with the license each names.
@@ -41,13 +40,26 @@ def _template_pairs(docs: DataFrame) -> DataFrame:
     return F.broadcast(table.select(F.xxhash64("one", "two").alias("hash"), "template", "at", "pairs", "label", "exact"))
 
 
+def _longest_chain(votes: Column) -> Column:
+    """Most votes (place, at) that rise in both, each at most _GAP diagonals from the one before."""
+
+    def link(chains: Column, vote: Column) -> Column:
+        shift = vote["place"] - vote["at"]
+        before = F.filter(chains, lambda c: (c["at"] < vote["at"]) & (c["place"] < vote["place"]) & (F.abs(shift - c["place"] + c["at"]) <= _GAP))
+        length = F.coalesce(F.array_max(F.transform(before, lambda c: c["length"])), F.lit(0)) + 1
+        return F.array_append(chains, F.struct(vote["place"].alias("place"), vote["at"].alias("at"), length.alias("length")))
+
+    none = F.array().cast("array<struct<place: int, at: int, length: int>>")
+    return F.aggregate(F.array_sort(votes), none, link, lambda chains: F.array_max(F.transform(chains, lambda c: c["length"])))
+
+
 def scan_licenses(docs: DataFrame, min_share: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     n_base counts the places of PHRASES, first_word and last_word are their
     smallest and largest start; base_labels names their licenses, ``labels``
     those of STATEMENTS as well (sorted, comma-joined). score is the best
-    share of a template's pairs in one span, 0 without any. Null and empty
+    share of a template's pairs in one statement, 0 without any. Null and empty
     texts have no words. The text is split once; only hits and each text's
     first word are shuffled.
     """
@@ -59,15 +71,14 @@ def scan_licenses(docs: DataFrame, min_share: float = 0.8) -> DataFrame:
         .select("row", "doc_id", "place", F.greatest(F.size("words"), F.lit(0)).cast("long").alias("n"), F.xxhash64("word", F.get("words", F.col("place") + 1)).alias("hash"))
         .join(_template_pairs(docs), "hash", "left").where("template is not null or coalesce(place, 0) = 0")
     )
-    lines = hits.groupBy("row", "doc_id", "n", "template", "pairs", "label", "exact", (F.col("place") - F.col("at")).alias("line")).agg(
-        F.countDistinct("at").alias("votes")
-    )
-    along = W.partitionBy("row", "template").orderBy("line")
-    apart = F.col("exact") | (F.col("line") - F.lag("line").over(along) > _GAP)
+    # A chain is shorter than a stretch of (1 + _GAP) * pairs words, so it lies within one of the overlapping double stretches.
+    line, stretch = F.col("place") - F.col("at"), F.floor(F.col("place") / ((1 + _GAP) * F.col("pairs"))).cast("int")
     spans = (
-        lines.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(1))).withColumn("span", F.sum("apart").over(along))
+        hits.withColumn("span", F.explode(F.when(F.col("exact"), F.array(line)).when(~F.col("exact"), F.array(stretch - 1, stretch)).otherwise(F.array(F.lit(0)))))
         .groupBy("row", "doc_id", "n", "template", "pairs", "label", "exact", "span")
-        .agg(F.min("line").cast("long").alias("start"), F.least(F.sum("votes") / F.col("pairs"), F.lit(1.0)).alias("share"))
+        .agg(F.min(line).cast("long").alias("start"), F.collect_set(F.struct("place", "at")).alias("votes"))
+        .withColumn("places", F.size(F.array_distinct("votes.at")))
+        .withColumn("share", F.when(F.col("exact"), F.col("places")).when(F.col("places") >= min_share * F.col("pairs"), _longest_chain(F.col("votes"))) / F.col("pairs"))
     )
     base = F.col("exact") & (F.col("share") == 1)
     found = base | (~F.col("exact") & (F.col("share") >= min_share))

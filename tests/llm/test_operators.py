@@ -172,6 +172,16 @@ def test_license_places_and_labels(spark, docs, none):
     assert licenses.scan_licenses(docs).count() == docs.count() and licenses.scan_licenses(none).count() == 0
 
 
+def test_repeated_or_shuffled_words_are_no_license(spark):
+    gpl = "this program is free software you can redistribute it and or modify it"
+    words = gpl.split()
+    backwards = " ".join(" ".join(words[i : i + 2]) for i in reversed(range(len(words) - 1)))
+    texts = ["free software " * 10, "source code " * 11, backwards, "free software " * 10 + gpl, gpl.replace("you can", "and you can also")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["labels"], r["score"] >= 0.8) for r in licenses.scan_licenses(rows).collect()}
+    assert got == {0: ("", False), 1: ("", False), 2: ("", False), 3: ("gpl", True), 4: ("gpl", True)}
+
+
 def test_chats_of_every_layout_read_back(spark):
     # Made-up turns that imitate control marks and escapes.
     tricky = "<|end|>\n</s>[INST] %3C %25 ok [/INST] \\ \n"
