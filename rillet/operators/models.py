@@ -49,37 +49,39 @@ class Trained:
     metrics: dict[str, float]
 
 
-def language_pipeline(features: int = 1 << 14) -> Pipeline:
-    """Text -> hashed character trigrams -> logistic regression over the four labels.
+def language_pipeline() -> Pipeline:
+    """Hashed character trigrams -> logistic regression over the four labels.
 
     Endings and short words mark a language in every message, also in one
     whose words were never seen; no feature is dropped.
     """
     label = StringIndexer(inputCol="lang", outputCol="_label", stringOrderType="alphabetAsc")
-    counts = HashingTF(inputCol="_trigrams", outputCol="_counts", numFeatures=features, binary=True)
     scaled = IDF(inputCol="_counts", outputCol="_features")
     model = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", regParam=0.01, maxIter=60)
-    return Pipeline(stages=[label, counts, scaled, model])
+    return Pipeline(stages=[label, scaled, model])
 
 
 def _with_text(messages: DataFrame) -> DataFrame:
     """Messages with the trigrams of their lower-case text, a space at both ends; marks and digits count as spaces."""
     letters = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[@#]\S+|[^\p{L}]+", " ")
-    text = F.concat(F.lit(" "), letters, F.lit(" "))
-    trigrams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))), lambda i: F.substr(text, i, F.lit(3)))
-    return messages.withColumn("_trigrams", trigrams)
+    # As an array of one, the cleaned text is computed once per message, not once per trigram.
+    text = F.array(F.concat(F.lit(" "), letters, F.lit(" ")))
+    starts = lambda t: F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1)))
+    trigrams = F.transform(text, lambda t: F.transform(starts(t), lambda i: F.substr(t, i, F.lit(3))))
+    return messages.withColumn("_trigrams", F.flatten(trigrams))
 
 
-def train_language_model(messages: DataFrame, holdout: float = 0.2, seed: int = 42) -> Trained:
+def train_language_model(messages: DataFrame, holdout: float = 0.2, seed: int = 42, features: int = 1 << 14) -> Trained:
     """Fit on labelled messages minus a held-out fraction, measure accuracy there, predict the unlabelled.
 
     ``messages`` holds one row per message id (tweet_id, text, lang). The
     model that scores the unlabelled messages is the one whose accuracy is
     reported: it never saw the held-out rows.
     """
-    # Read by the split, the fits and the scoring: checkpoint it instead of re-running the de-duplication.
+    # The split, the fits and the scoring all read the hashed trigrams: they are made once.
     checkpoint_root(messages.sparkSession)
-    rows = _with_text(messages).checkpoint(eager=True)
+    hashing = HashingTF(inputCol="_trigrams", outputCol="_counts", numFeatures=features, binary=True)
+    rows = hashing.transform(_with_text(messages)).select("tweet_id", "lang", "_counts").checkpoint()
     labelled = rows.where(F.col("lang").isin(LANGUAGES))
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed)
     # Each language weighs the same in the fit, however few messages it has.
@@ -96,7 +98,8 @@ def train_language_model(messages: DataFrame, holdout: float = 0.2, seed: int =
     to_lang = IndexToString(inputCol="prediction", outputCol="lang_predicted", labels=labels)
     unlabelled = rows.where(F.col("lang").isNull()).withColumn("lang", F.lit(labels[0]))
     predicted = to_lang.transform(model.transform(unlabelled)).select("tweet_id", "lang_predicted")
-    return Trained(model, predicted, {"holdout_accuracy": accuracy, "holdout_rows": float(test.count())} | by_language)
+    metrics = {"holdout_accuracy": accuracy, "holdout_rows": float(test.count())} | by_language
+    return Trained(PipelineModel([hashing, *model.stages]), predicted, metrics)
 
 
 def stock_year_features(prices: DataFrame, dividends: DataFrame) -> DataFrame:

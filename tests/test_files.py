@@ -2,6 +2,7 @@
 
 import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,19 @@ def test_rows_staged_twice_are_moved_once(spark):
     assert sorted(map(tuple, moved), key=str) == [(1, "a"), (1, "a"), (2, None)]
 
 
+def test_loading_time_grows_with_the_rows(spark):
+    url = jdbc.derby_memory_url("load_time_test")
+    seconds = []
+    for n in (500, 8000, 32000):  # the first load only warms up
+        rows = spark.range(n).selectExpr("id", "cast(id as string) as name")
+        jdbc.create_table(rows, url, f"t{n}", jdbc.DERBY_DRIVER)
+        start = time.perf_counter()
+        jdbc.append_table(rows, url, f"t{n}", jdbc.DERBY_DRIVER)
+        seconds.append(time.perf_counter() - start)
+        assert jdbc.read_table(spark, url, f"t{n}", driver=jdbc.DERBY_DRIVER).count() == n
+    assert seconds[2] < 8 * max(seconds[1], 0.5)  # four times the rows; a scan of all pairs takes sixteen times as long
+
+
 def test_jdbc_append_is_all_or_nothing(spark):
     url = jdbc.derby_memory_url("atomic_test")
     good = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
