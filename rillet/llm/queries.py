@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.tables import read_table
-from . import decontaminate, language_model, licenses, mixing, quality, simhash, token_shards, vectors
+from . import alignment, decontaminate, language_model, licenses, mixing, quality, resampling, simhash, token_shards, vectors, warc
 
 
 def _held_out(parts: int, part: int) -> Column:
@@ -62,3 +62,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector."""
     return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives; returns the records read back from them."""
+    return warc.read_archives(spark, warc.write_archives(read_table(spark, data_dir, "pages"))).drop("url")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"))
