@@ -28,17 +28,19 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                  "count_price_rated", "count_dividend_rated", "count_both_rated", "report_price_rated",
                  "report_dividend_rated", "report_both_rated", "rating_report_summary", "rating_counts_by_year",
                  "preview_rows", "approx_distinct_symbols_by_year", "approx_per_variance_quantiles",
-                 "rating_changes", "symbol_spelling_variants", "exchange_share_by_year", "stock_total_return", "rating_backtest"]),
+                 "rating_changes", "symbol_spelling_variants", "exchange_share_by_year", "stock_total_return", "rating_backtest",
+                 "dividend_yield_at_payment", "trading_gaps"]),
         (scores, ["keyvalue_scan", "parse_score", "parse_age_score_text", "parse_age_score_struct",
                   "malformed_records", "age_band", "score_validation_report", "avg_score_by_gender",
                   "avg_score_by_band", "avg_score_by_band_struct", "map_only_extract",
-                  "approx_median_score_by_band", "score_trend_by_age"]),
+                  "approx_median_score_by_band", "score_trend_by_age", "score_standings"]),
         (words, ["word_count", "tokenize", "top_words", "word_totals", "approx_distinct_words"]),
         (tweets, ["tweet_dedup", "mention_count", "player_mentions", "hourly_mentions", "approx_top_hashtags",
-                  "player_pairs", "player_conversations", "message_search_index"]),
+                  "player_pairs", "player_conversations", "message_search_index", "influential_handles"]),
         (files, ["delimited_scan_prices", "delimited_scan_dividends", "price_line_rejects", "dividend_line_rejects",
                  "csv_to_jdbc", "jdbc_import", "jdbc_export", "external_table", "managed_table", "stock_etl",
-                 "stock_rating_upsert", "late_price_corrections", "corrected_price_table", "database_import"]),
+                 "stock_rating_upsert", "late_price_corrections", "corrected_price_table", "price_as_known_on",
+                 "rating_revisions", "database_import"]),
         (counts, ["streaming_word_count", "streaming_avg_score_by_gender"]),
         (messages, ["streaming_player_mentions", "streaming_hourly_mentions", "streaming_tweet_dedup"]),
         (prices, ["streaming_price_ingest", "streaming_stock_rating"]),

@@ -19,7 +19,7 @@ aside from the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rillet.functions import (
     age_band,
@@ -220,3 +220,19 @@ def score_trend_by_age(lines: DataFrame, column: str = "value") -> DataFrame:
     slope = F.when(F.col("_ages_differ"), F.col("_cxy") / F.col("_vx"))
     intercept = F.coalesce(F.col("_my") - slope * F.col("_mx"), F.col("_my"))
     return agg.select("gender", "n", slope.alias("slope"), intercept.alias("intercept"))
+
+
+def score_standings(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Every valid record with its place by score within age band and gender, and the group's size.
+
+    Equal scores share a place and the places after them are skipped. A group
+    may hold most records, so places come from counting each group's scores,
+    of which there are few, and not from sorting its records.
+    """
+    name = field(split_fields(F.col("line")), 2).alias("name")
+    people = accepted(lines, "strict", column).select("band", "gender", name, "age", "score")
+    counts = people.groupBy("band", "gender", "score").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("band", "gender")
+    higher = F.sum("n").over(group.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1))
+    places = counts.select("band", "gender", "score", (F.coalesce(higher, F.lit(0)) + 1).alias("place"), F.sum("n").over(group).alias("group_size"))
+    return people.join(places, ["band", "gender", "score"]).select("band", "gender", "name", "age", "score", "place", "group_size")

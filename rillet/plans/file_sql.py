@@ -139,6 +139,27 @@ SELECT xchange, stock_symbol, CAST(trade_date AS DATE) AS trade_date, opening_pr
 FROM p QUALIFY row_number() OVER (PARTITION BY xchange, stock_symbol, trade_date
                                   ORDER BY feed DESC, source_file DESC, line_no DESC) = 1"""
 
+_HISTORY = f"""p AS ({_PASSING}
+UNION ALL {_PASSING.replace("price_lines", "price_update_lines").replace("0 AS feed", "1 AS feed")}),
+d AS (SELECT *, TRY_CAST(substr(source_file, 13, 10) AS DATE) AS known_from FROM p
+      WHERE regexp_full_match(substr(source_file, 13, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+o AS (SELECT * FROM d WHERE known_from IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY xchange, stock_symbol, trade_date, known_from
+                                 ORDER BY feed DESC, source_file DESC, line_no DESC) = 1),
+h AS (SELECT xchange, stock_symbol, CAST(trade_date AS DATE) AS trade_date, opening_price, high_price, low_price, closing_price,
+             stock_volume, adjusted_close, known_from,
+             lead(known_from) OVER (PARTITION BY xchange, stock_symbol, trade_date ORDER BY known_from) AS known_until FROM o)"""
+PRICE_AS_KNOWN_ON_SQL = f"WITH {_HISTORY} SELECT * FROM h"
+
+RATING_REVISIONS_SQL = f"""WITH {_HISTORY},
+days AS (SELECT DISTINCT known_from AS file_day FROM h),
+k AS (SELECT file_day, stock_symbol, year(trade_date) AS year, max(closing_price) - min(closing_price) AS spread, avg(CAST(closing_price AS DOUBLE)) AS mean
+      FROM days JOIN h ON known_from <= file_day AND (known_until IS NULL OR known_until > file_day) GROUP BY ALL),
+r AS (SELECT file_day, stock_symbol, year, CASE WHEN mean <> 0 THEN
+        CAST(greatest(0, 11 - greatest(1, ceil(CAST(spread AS DOUBLE) / mean * 100 / 5))) AS INTEGER) END AS new_prating FROM k),
+l AS (SELECT *, lag(new_prating) OVER (PARTITION BY stock_symbol, year ORDER BY file_day) AS old_prating FROM r)
+SELECT file_day, stock_symbol, year, old_prating, new_prating FROM l WHERE old_prating IS DISTINCT FROM new_prating"""
+
 DATABASE_IMPORT_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count({column}) AS filled_count FROM {table}"
     for table, columns in (

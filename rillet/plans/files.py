@@ -250,6 +250,19 @@ def corrected_price_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     return corrections.apply_price_lines(spark, target, read_table(spark, data_dir, "price_update_lines"), 1)
 
 
+def price_as_known_on(spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Store the history of all prices through the first and the later files; return it, or the prices known on ``as_of``."""
+    target = out_dir or run_dir(spark, "price_as_known_on")
+    corrections.add_to_history(spark, target, price_lines(spark, data_dir), 0)
+    corrections.add_to_history(spark, target, read_table(spark, data_dir, "price_update_lines"), 1)
+    return corrections.price_history(spark, target, as_of)
+
+
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a yearly price rating that newly delivered files made."""
+    return corrections.rating_revisions(price_as_known_on(spark, data_dir))
+
+
 def _digest(table: DataFrame) -> tuple:
     """Row count and an order-free hash of all rows, nulls told apart by column."""
     columns = [F.col(c) for c in table.columns]

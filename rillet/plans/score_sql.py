@@ -109,3 +109,8 @@ FROM strict GROUP BY gender"""
 # Exact per-group score lists, for checking the rank bound of the approximate median.
 SCORES_BY_BAND_SQL = f"""WITH {_FIELDS}, {_STRICT}
 SELECT {_band('age')} AS band, gender, list(score ORDER BY score) AS scores FROM strict GROUP BY 1, 2"""
+
+SCORE_STANDINGS_SQL = f"""WITH {_FIELDS}, {_STRICT.replace("AS gender", "AS gender, f[2] AS name")}
+SELECT {_band('age')} AS band, gender, name, age, score,
+  rank() OVER (PARTITION BY {_band('age')}, gender ORDER BY score DESC) AS place,
+  count(*) OVER (PARTITION BY {_band('age')}, gender) AS group_size FROM strict"""

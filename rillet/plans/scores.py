@@ -122,3 +122,8 @@ def map_only_extract(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_tsv(records, f"{target}/result")
     write_parquet(sc.malformed_records(lines, "strict"), f"{target}/skipped")
     return records
+
+
+def score_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's place by score within their age band and gender."""
+    return sc.score_standings(score_lines(spark, data_dir))

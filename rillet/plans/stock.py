@@ -153,3 +153,13 @@ def stock_total_return(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's mean return and fall for every rating value."""
     return returns.rating_backtest(rating_table(spark, data_dir), stock_total_return(spark, data_dir))
+
+
+def dividend_yield_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dividend as a share of the stock's last price before it."""
+    return returns.dividend_yield_at_payment(prices(spark, data_dir), dividends(spark, data_dir))
+
+
+def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of market days on which a stock has no price."""
+    return returns.trading_gaps(prices(spark, data_dir))

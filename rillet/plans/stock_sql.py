@@ -178,3 +178,23 @@ SELECT rating_kind, rating, count(*) AS stock_years, count(t.year) AS followed,
        avg(total_return) AS mean_return, avg(max_drawdown) AS mean_drawdown
 FROM k LEFT JOIN t ON t.stock_symbol = k.stock_symbol AND t.year = k.year + 1
 WHERE rating IS NOT NULL AND k.stock_symbol IS NOT NULL AND k.year IS NOT NULL GROUP BY 1, 2"""
+
+_DAY_PRICES = """quoted AS (
+  SELECT stock_symbol, trade_date AS price_date, avg(CAST(closing_price AS DOUBLE)) AS price FROM daily_price
+  WHERE stock_symbol IS NOT NULL AND trade_date <> DATE '1900-01-01' AND closing_price > 0 AND isfinite(closing_price) GROUP BY ALL)"""
+
+DIVIDEND_YIELD_AT_PAYMENT_SQL = f"""WITH {_DAY_PRICES},
+paid AS (SELECT stock_symbol, div_date, dividend FROM dividends
+         WHERE stock_symbol IS NOT NULL AND div_date IS NOT NULL AND isfinite(dividend))
+SELECT p.stock_symbol, div_date, dividend, price_date, price, CAST(dividend AS DOUBLE) / price AS dividend_yield
+FROM paid p ASOF LEFT JOIN quoted q ON p.stock_symbol = q.stock_symbol AND p.div_date > q.price_date"""
+
+TRADING_GAPS_SQL = """WITH days AS (
+  SELECT DISTINCT stock_symbol, trade_date AS day FROM daily_price WHERE stock_symbol IS NOT NULL AND trade_date <> DATE '1900-01-01'
+    AND closing_price IS NOT NULL AND NOT isnan(closing_price)),
+life AS (SELECT stock_symbol, min(day) AS first_day, max(day) AS last_day FROM days GROUP BY ALL),
+market AS (SELECT day, row_number() OVER (ORDER BY day) AS number FROM (SELECT DISTINCT day FROM days)),
+missing AS (
+  SELECT stock_symbol, m.day, number - row_number() OVER (PARTITION BY stock_symbol ORDER BY m.day) AS run
+  FROM life JOIN market m ON m.day BETWEEN first_day AND last_day ANTI JOIN days d ON d.stock_symbol = life.stock_symbol AND d.day = m.day)
+SELECT stock_symbol, min(day) AS first_missing, max(day) AS last_missing, count(*) AS missing_days FROM missing GROUP BY stock_symbol, run"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.operators import topics
+from rillet.operators import influence, topics
 from rillet.operators import tweets as tw
 from rillet.session import run_dir, unique_name
 from rillet.sources.catalog import create_database
@@ -60,3 +60,8 @@ def message_search_index(spark: SparkSession, data_dir: str, out_dir: str | None
     path = f"{out_dir or run_dir(spark, 'message_search_index')}/index"
     topics.write_search_index(tweets(spark, data_dir), path)
     return spark.read.parquet(path)
+
+
+def influential_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with the answers they drew and their influence."""
+    return influence.influential_handles(tweets(spark, data_dir))

@@ -91,6 +91,11 @@ CASES = {
     "late_price_corrections": (files.late_price_corrections, file_sql.LATE_PRICE_CORRECTIONS_SQL),
     "corrected_price_table": (files.corrected_price_table, file_sql.CORRECTED_PRICE_TABLE_SQL),
     "database_import": (files.database_import, file_sql.DATABASE_IMPORT_SQL),
+    "price_as_known_on": (files.price_as_known_on, file_sql.PRICE_AS_KNOWN_ON_SQL),
+    "rating_revisions": (files.rating_revisions, file_sql.RATING_REVISIONS_SQL),
+    "dividend_yield_at_payment": (stock.dividend_yield_at_payment, stock_sql.DIVIDEND_YIELD_AT_PAYMENT_SQL),
+    "trading_gaps": (stock.trading_gaps, stock_sql.TRADING_GAPS_SQL),
+    "score_standings": (scores.score_standings, score_sql.SCORE_STANDINGS_SQL),
 }
 
 
@@ -101,7 +106,8 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["stock_rating", "avg_score_by_band", "word_count", "player_mentions",
-                                  "price_line_rejects", "stock_etl"])
+                                  "price_line_rejects", "stock_etl", "price_as_known_on", "rating_revisions",
+                                  "dividend_yield_at_payment", "trading_gaps", "score_standings"])
 def test_matches_sql_on_small_tables(spark, small_dir, name):
     job, sql = CASES[name]
     assert_same(spark_rows(job(spark, small_dir)), duck_rows(sql, small_dir))
