@@ -30,7 +30,7 @@ class Layout:
 
     def read(self) -> Column:
         """The canonical turns of column ``record``."""
-        return F.expr(self.turns.replace("$.", f"from_json(record, '{self.schema}')."))
+        return F.expr(self.turns.replace("$.", f"from_json(record, '{self.schema}', map('maxStringLen', '{2**31 - 1}'))."))
 
 
 _ROLE = "case {0} when 'human' then 'user' when 'gpt' then 'assistant' else coalesce({0}, '') end"
@@ -62,9 +62,18 @@ def unescape(text: Column) -> Column:
     return text
 
 
+#: A JSON string; possessive, so its length doesn't matter.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
 def fingerprint(record: Column) -> Column:
-    """Hash of a JSON record's nested field paths; fields that are null count as text."""
-    return F.xxhash64(F.replace(F.schema_of_variant(F.try_parse_json(record)), F.lit("VOID"), F.lit("STRING")))
+    """Hash of a JSON record's nested field paths; fields that are null count as text.
+
+    Texts are blanked first: parsing for the paths alone has a limit on their length.
+    """
+    names = F.regexp_replace(record, rf"({_STRING}\s*:)|{_STRING}", "$1")
+    fields = F.schema_of_variant(F.try_parse_json(F.regexp_replace(names, r":(?=\s*[,}])", ':""')))
+    return F.xxhash64(F.replace(fields, F.lit("VOID"), F.lit("STRING")))
 
 
 def format_chats(records: DataFrame) -> DataFrame:

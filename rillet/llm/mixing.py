@@ -1,12 +1,15 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is cut into a fixed number of blocks of equal word counts. Blocks go
-to sources like seats to parties, by highest quotients, and consecutive seats
-form shards, so every shard has whole quotas close to the targets. A source's
-documents, in seeded order, form one stream of words. A large source is cut into
-equal blocks of about that size; a seeded choice says which are taken once more
-than the others. Any other source is cut in two where its target asks for it, and
-the first part is taken once more than the second.
+The mix is made of blocks of equal word counts, given to sources like seats to
+parties: the next block goes to the source with the highest quotient
+target / (2 * blocks so far + 1). For a block size this has a closed form, the
+target in blocks rounded to the nearest whole number, also for any first part of
+the mix; so every shard has a whole quota of each source. Small sources use
+finer blocks, halved until their target is a thousand blocks or a block is a word.
+
+A source's documents, in seeded order, form one stream of words that is cut into
+blocks. All are taken equally often, but for a seeded, evenly spread choice that
+is taken once more.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 _BUCKETS = 4096
-#: A source of so many blocks is large: whole blocks bring it within a thousandth of its target.
-_LARGE = 1024
+#: Blocks in the target of every source, at least, unless they would be less than a word.
+_FINE = 1024
 
 
 def word_count(text: str | Column) -> Column:
@@ -48,90 +51,71 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
     return rows.select("source", "source_size", F.least(F.col("most").cast("double"), F.coalesce(final, F.lit(0.0)) * F.col("weight")).alias("target"))
 
 
-def _block(total: Column, blocks: int) -> Column:
-    """Words in a block, when about ``blocks`` of them make up the total."""
-    return F.greatest(F.ceil(total / blocks), F.lit(1)).cast("long")
+def apportion(targets: DataFrame, blocks: int) -> DataFrame:
+    """Add ``own_blocks``, the blocks that a source is cut into, and ``seats``, how many the mix takes, repeats included.
 
+    The largest block is the ``blocks``-th part of all words.
+    """
+    largest = F.greatest(F.sum("source_size").over(W.partitionBy()) / blocks, F.lit(1.0))
+    halvings = F.greatest(F.ceil(F.log2(largest * _FINE / F.greatest("target", F.lit(1.0)))), F.lit(0))
+    own = F.greatest(F.round(F.col("source_size") / F.greatest(largest / F.pow(F.lit(2.0), halvings), F.lit(1.0))), F.lit(1.0)).cast("long")
+    seats = F.floor(F.col("target") * F.col("own_blocks") / F.greatest("source_size", F.lit(1)) + 0.5).cast("long")
+    return targets.withColumn("own_blocks", own).withColumn("seats", seats)
 
-def block_seats(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
-    """(source, quotas, blocks_taken): how many blocks each source gets in all and in each shard.
 
-    Quotient k of a source is target / (2k + 1). Two divisors, one a little too
-    high and one a little too low, bracket each source's seats, so only the
-    seats between them and none far below the threshold are ranked.
-    """
-    total, sources = F.sum("source_size").over(W.partitionBy()), F.count("*").over(W.partitionBy())
-    seats = F.round(total / _block(total, blocks))
-    most = F.ceil(F.col("target") * (F.col("seats") + F.col("sources") / 2 + 1) / F.col("total") + 0.5).cast("int")
-    ranked = (
-        targets.withColumns({"total": total, "sources": sources, "seats": seats}).where("target > 0")
-        .select("source", "target", "seats", F.explode(F.sequence(F.lit(0), most)).alias("k"))
-        .withColumn("rank", F.row_number().over(W.orderBy((F.col("target") / (2 * F.col("k") + 1)).desc(), F.col("source").asc_nulls_last(), "k")) - 1)
-        .where("rank < seats")
-    )
-    per_shard = ranked.groupBy("source", F.floor(F.col("rank") * shards / F.col("seats")).cast("int").alias("shard")).agg(F.count("*").alias("n"))
-    return per_shard.groupBy("source").agg(
-        F.sum("n").alias("blocks_taken"), F.map_from_entries(F.array_sort(F.collect_list(F.struct("shard", "n")))).alias("quotas")
-    )
+def shard_quotas(seats: DataFrame, shards: int) -> DataFrame:
+    """(source, shard, quota): the blocks of each source in each shard of the mix."""
+    upto = lambda shard: F.floor(F.col("seats") * shard / shards + 0.5).cast("long")
+    each = seats.select("source", "seats", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    return each.select("source", "shard", (upto(F.col("shard") + 1) - upto(F.col("shard"))).alias("quota"))
+
+
+def _taken_before(at: Column, phase: Column) -> Column:
+    """Words that the mix takes from the first ``at`` words of a source."""
+    place = at * F.col("own_blocks") / F.col("source_size")
+    block, more = F.floor(place), F.col("seats") % F.col("own_blocks") / F.col("own_blocks")
+    chosen = lambda blocks: F.floor(blocks * more + phase)
+    extra = chosen(block) + (place - block) * (chosen(block + 1) - chosen(block))
+    return F.floor(F.expr("seats div own_blocks") * at + extra * F.col("source_size") / F.col("own_blocks") + 1e-6).cast("long")
 
 
 def mix_sources(
     docs: DataFrame, *, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, blocks: int = 16384, shards: int = 64, seed: int = 17
 ) -> DataFrame:
-    """One row per row of ``docs``: doc_id, size, source_size, target, taken, copies.
+    """One row per row of ``docs``: doc_id, size, source_size, target, taken, copies, shard.
 
     ``taken`` counts the document's words in the taken blocks, repeats
     included; ``copies`` rounds taken / size to whole documents by a seeded
-    draw. Documents without words take nothing. A null source is a source of
-    its own. Order and choice hang on the seed and doc_id only, ties on the
-    text's hash. Only tables with a row per source or block are broadcast:
-    ``blocks`` bounds them.
+    draw. ``shard`` is the one whose quota of the source holds the first word
+    taken from the document, null if none is. Documents without words take
+    nothing. A null source is a source of its own. Order and choice hang on the
+    seed and doc_id only, ties on the text's hash.
     """
     sized = docs.select(
         "doc_id", "source", word_count("text").alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"), F.xxhash64("text").alias("tie")
     ).withColumn("bucket", F.pmod("draw", F.lit(_BUCKETS)))
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
-    targets = source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
-    sources = (
-        targets.alias("t").join(block_seats(targets, blocks, shards).alias("b"), F.expr("t.source <=> b.source"), "left")
-        .select("t.*", F.coalesce("blocks_taken", F.lit(0)).alias("blocks_taken"))
-        .withColumn("own_blocks", F.round(F.col("source_size") / _block(F.sum("source_size").over(W.partitionBy()), blocks)).cast("long"))
-        .withColumn("large", F.col("own_blocks") >= _LARGE)
-        .withColumn("rounds", F.when(F.col("large"), F.expr("blocks_taken div own_blocks")).otherwise(F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))))
-        .withColumn("cut", F.when(~F.col("large"), F.round(F.col("target") - F.col("rounds") * F.col("source_size")).cast("long")))
-    )
-    order = W.partitionBy("source").orderBy(F.xxhash64("place", F.col("source"), F.lit(seed)), "place")
-    once_more = F.when(F.col("large"), F.row_number().over(order) <= F.expr("blocks_taken % own_blocks")).otherwise(F.col("place") == 0)
-    along = W.partitionBy("source").orderBy("place")
-    chosen = (
-        sources.where("source_size > 0").withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("large"), F.col("own_blocks") - 1).otherwise(1))))
-        .withColumn("start", F.when(F.col("large"), F.expr("(place * source_size + own_blocks - 1) div own_blocks")).otherwise(F.col("place") * F.col("cut")))
-        .withColumn("width", F.coalesce(F.lead("start").over(along), "source_size") - F.col("start"))
-        .withColumn("times", F.least(F.col("rounds") + once_more.cast("long"), F.lit(max_repeats)))
-        .withColumn("before", F.coalesce(F.sum(F.col("times") * F.col("width")).over(along.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
-        .select("source", "place", "start", "times", "before")
-    )
-    offsets = buckets.withColumn(
-        "offset", F.coalesce(F.sum("words").over(W.partitionBy("source").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    sources = apportion(source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats), blocks)
+    before = F.sum("words").over(W.partitionBy("source").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1))
+    streams = (
+        buckets.withColumn("offset", F.coalesce(before, F.lit(0))).alias("b").join(sources.alias("s"), F.expr("b.source <=> s.source"))
+        .select("b.source", "bucket", "offset", "source_size", "target", "own_blocks", "seats")
     )
+    along = W.partitionBy("source", "bucket").orderBy("draw", "doc_id", "tie").rowsBetween(W.unboundedPreceding, 0)
     placed = (
-        sized.alias("d").join(offsets.alias("o"), F.expr("d.source <=> o.source and d.bucket = o.bucket")).select("d.*", "offset")
-        .withColumn("end", F.col("offset") + F.sum("size").over(W.partitionBy("source", "bucket").orderBy("draw", "doc_id", "tie").rowsBetween(W.unboundedPreceding, 0)))
-        .alias("d").join(F.broadcast(sources.alias("s")), F.expr("d.source <=> s.source")).select("d.*", "source_size", "target", "large", "own_blocks", "cut")
+        sized.withColumn("end", F.sum("size").over(along)).alias("d")
+        .join(streams.alias("s"), F.expr("d.source <=> s.source and d.bucket = s.bucket"))
+        .select("doc_id", "d.source", "size", "draw", "tie", (F.col("offset") + F.col("end")).alias("end"), "source_size", "target", "own_blocks", "seats")
     )
-    for side, at in (("first", F.col("end") - F.col("size")), ("last", F.col("end"))):
-        stands = F.expr("if(large, greatest(at - 1, 0) * own_blocks div source_size, cast(greatest(at - 1, 0) >= cut as long))")
-        blocks_at = F.broadcast(chosen.select(F.col("source").alias("of"), "place", "start", "times", "before"))
-        placed = (
-            placed.withColumn("at", at).withColumn("stands", stands).join(blocks_at, F.expr("source <=> of and place = stands"), "left")
-            .withColumn(side, F.coalesce(F.col("before") + F.col("times") * (F.col("at") - F.col("start")), F.lit(0)))
-            .drop("at", "stands", "of", "place", "start", "times", "before")
-        )
-    taken = (F.col("last") - F.col("first")).cast("long")
-    draw = F.pmod(F.xxhash64("draw", "tie"), F.lit(1 << 20)) / float(1 << 20)
-    return placed.withColumn("taken", taken).select(
-        "doc_id", "size", F.col("source_size").cast("long"), "target", "taken",
-        F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + draw)).otherwise(0).cast("int").alias("copies"),
+    share = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) / float(1 << 20)
+    phase = share("source", F.lit(seed))
+    first, last = _taken_before(F.col("end") - F.col("size"), phase), _taken_before(F.col("end"), phase)
+    block = F.floor(F.col("first") * F.col("own_blocks") / F.col("source_size"))
+    shard = F.least(F.ceil((block + 0.5) * shards / F.col("seats")) - 1, F.lit(shards - 1)).cast("int")
+    return placed.withColumn("first", first).withColumn("taken", F.when(F.col("size") > 0, F.least(last - F.col("first"), F.col("size") * max_repeats)).otherwise(0)).select(
+        "doc_id", "size", F.col("source_size").cast("long"), "target", F.col("taken").cast("long"),
+        F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + share("draw", "tie"))).otherwise(0).cast("int").alias("copies"),
+        F.when(F.col("taken") > 0, shard).alias("shard"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import random
@@ -155,6 +156,26 @@ def test_mix_comes_near_its_targets(docs, none):
     assert mixing.mix_sources(none).count() == 0 and mixing.mix_sources(docs.where("doc_id in (103, 104)")).agg(F.sum("taken")).first()[0] == 0
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    """Equal blocks, given one by one: the same seats, also in every first part of the mix."""
+    shares = {"a": 50_000, "b": 20_000, "c": 29_000, None: 1_000}
+    targets = spark.createDataFrame([(s, n, float(n)) for s, n in shares.items()], "source string, source_size long, target double")
+    seats = mixing.apportion(targets, 200_000)
+    rows = {r["source"]: r["seats"] for r in seats.collect()}
+    quotients = sorted(((n / (2 * k + 1), str(s)) for s, n in shares.items() for k in range(n)), reverse=True)
+    assert rows == {s: Counter(name for _, name in quotients[: sum(rows.values())])[str(s)] for s in shares}
+    quotas = mixing.shard_quotas(seats, 7).groupBy("source").agg(F.sum("quota").alias("all"), F.min("quota"), F.max("quota")).collect()
+    assert all(r["all"] == rows[r["source"]] and r[3] - r[2] <= 1 for r in quotas)
+
+
+def test_the_mix_takes_what_was_apportioned(docs, monkeypatch):
+    rows = mixing.mix_sources(docs).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(r["taken"] > 0 for r in rows if r["target"] > 0)
+    whole = mixing.apportion
+    monkeypatch.setattr(mixing, "apportion", lambda *a: whole(*a).withColumn("seats", F.lit(0).cast("long")))
+    assert mixing.mix_sources(docs).agg(F.sum("taken")).first()[0] == 0
+
+
 def test_small_sources_reach_their_targets_beside_large_ones(spark):
     sizes = {"a": 10, "b": 150, "c": 37, "d": 700, None: 90}
     small = spark.createDataFrame([(i, "w " * n, source) for i, (source, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
@@ -196,6 +217,18 @@ def test_chats_of_every_layout_read_back(spark):
     assert read[1]["turns"][0] == ("user", tricky) and all(read[i]["turns"] is None for i in (5, 7, 8))
 
 
+def test_very_long_chats_read_back(spark):
+    """Texts beyond the usual limit of JSON parsers, with quotes and made-up marks; digests as Python takes them."""
+    long = '<|end|> "q\\\\" ' * 1_700_000
+    records = spark.range(1).select(
+        F.lit(5).alias("conv_id"), F.to_json(F.struct(F.lit("why?").alias("prompt"), F.repeat(F.lit('<|end|> "q\\\\" '), 1_700_000).alias("completion"))).alias("record")
+    )
+    found = chat.chat_digests(chat.format_chats(records)).first()
+    turns = f"user\nwhy?\nassistant\n{long}\n"
+    assert len(long) > 22_000_000 and found["n_turns"] == 2 and found["loss_chars"] == len(long)
+    assert found["turns_sha256"] == hashlib.sha256(turns.encode()).hexdigest() and found["loss_sha256"] == hashlib.sha256(long.encode()).hexdigest()
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(60, 16))
