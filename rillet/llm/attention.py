@@ -127,13 +127,13 @@ class Attention:
         pull = weight * (pull - (pull * weight).sum(axis=2, keepdims=True))
         return slope | {"query": table(own, pull @ key), "key": table(seen, pull.transpose(0, 2, 1) @ query), "distance": pull.sum(axis=0)}
 
-    def train(self, inputs: np.ndarray, targets: np.ndarray, blocks: np.ndarray, steps: int, batch: int = 256, seed: int = 4) -> None:
-        """Adam over random windows, with a falling step size."""
+    def train(self, inputs: np.ndarray, targets: np.ndarray, blocks: np.ndarray, steps: int, rate: float = 0.03, batch: int = 256, seed: int = 4) -> None:
+        """Adam over random windows, with a step size that falls from ``rate``."""
         rng = np.random.default_rng(seed)
         first, second = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
         for step in range(1, steps + 1 if len(blocks) else 1):
             for k, g in self._slopes(inputs, targets, rng.choice(blocks, batch)).items():
                 first[k] = (0.9 * first[k] + 0.1 * g).astype(np.float32)
                 second[k] = (0.98 * second[k] + 0.02 * g * g).astype(np.float32)
-                rate = 0.03 * (1 - 0.9 * step / steps) / (1 - 0.9**step)
-                self.w[k] -= (rate * first[k] / (np.sqrt(second[k] / (1 - 0.98**step)) + 1e-7)).astype(np.float32)
+                size = rate * (1 - 0.9 * step / steps) / (1 - 0.9**step)
+                self.w[k] -= (size * first[k] / (np.sqrt(second[k] / (1 - 0.98**step)) + 1e-7)).astype(np.float32)
