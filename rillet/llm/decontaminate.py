@@ -4,8 +4,10 @@ Texts are canonicalised to templates: numbers, names and units become typed
 placeholders. Windows of five template words are hashed and joined with those
 of the benchmark. A document leaks an item if windows that line up cover
 enough of it and if the slots agree: most numbers and names that stand in an
-item more than once were replaced by the same thing each time. Texts are also read as plain words, which finds verbatim copies of items that are short or
-consist mostly of numbers, units and names.
+item more than once were replaced by the same thing each time. A capitalised
+word that starts a sentence may be a name or not, so texts are read both ways.
+They are also read as plain words, which finds verbatim copies of items that are
+short or consist mostly of numbers, units and names.
 """
 
 from __future__ import annotations
@@ -79,11 +81,11 @@ class Templates:
         self.table = WordTable(_describe, (np.uint64, np.int8, np.bool_, np.bool_))
 
     def words(self, text: bytes, names: bool = True, opening: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per word its template code, its value and whether it fills a slot.
+        """Per word its kind, its value and whether it fills a slot.
 
-        A capital makes a name only inside a sentence, and only before small
-        letters; ``opening`` says whether the text starts a sentence. Without
-        ``names`` they are words like others.
+        A capital makes a name only before small letters, and fills a slot only
+        inside a sentence; ``opening`` says whether the text starts a sentence.
+        Without ``names`` they are words like others.
         """
         if not text.isascii():
             text = _UNSPACED.sub(rb" \g<0> ", text)
@@ -92,13 +94,28 @@ class Templates:
         start = np.concatenate([[opening], ends[:-1]])[: len(rows)]
         slot = (kind != _WORD) & ~((kind == _NAME) & (start if names else True))
         word = ~empty
-        return np.where(slot, kind.astype(np.uint64), value)[word], value[word], slot[word]
+        return kind[word], value[word], slot[word]
 
-    def windows(self, code: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    def _held(self, marks: np.ndarray) -> np.ndarray:
+        """How many marked words each window holds."""
+        return sum(marks[i : max(0, len(marks) - self.window + 1) + i].astype(np.int64) for i in range(self.window))
+
+    def windows(self, kind: np.ndarray, value: np.ndarray, slot: np.ndarray) -> np.ndarray:
         """Hashes of all template windows. One in which placeholders outnumber words says too little and gets hash zero."""
-        hashes = _hashes(code, self.window)
-        slots = sum(slot[i : i + len(hashes)].astype(np.int64) for i in range(self.window))
-        return np.where(2 * slots > self.window, np.uint64(0), hashes)
+        hashes = _hashes(np.where(slot, kind.astype(np.uint64), value), self.window)
+        return np.where(2 * self._held(slot) > self.window, np.uint64(0), hashes)
+
+    def readings(self, kind: np.ndarray, value: np.ndarray, slot: np.ndarray, capitals: str) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Window hashes and slots with capitals read as names ``inside`` sentences, in ``all`` places, or in ``both`` ways.
+
+        In both ways, a window without a capital at a sentence start comes once.
+        """
+        found = [(self.windows(kind, value, slot), slot)] if capitals != "all" else []
+        named = kind != _WORD
+        if capitals != "inside":
+            hashes = self.windows(kind, value, named)
+            found.append((hashes if capitals == "all" else np.where(self._held(named != slot) > 0, hashes, np.uint64(0)), named))
+        return found
 
     def phrases(self, value: np.ndarray, width: int) -> np.ndarray:
         """Hashes of all windows of ``width`` plain words. Below the full window only the first of equal ones keeps its hash."""
@@ -120,12 +137,13 @@ _WINDOWS = "doc_id long, hash long, place int, slots array<struct<at: int, value
 
 
 def text_windows(
-    docs: DataFrame, window: int, wanted: np.ndarray | None = None, *, template: bool = True, widths: tuple[int, ...] = (), whole: bool = False, **reading: bool
+    docs: DataFrame, window: int, wanted: np.ndarray | None = None, *, template: bool = True, capitals: str = "inside",
+    widths: tuple[int, ...] = (), whole: bool = False, **reading: bool
 ) -> DataFrame:
     """(doc_id, hash, place, slots) of the windows of each text; ``wanted`` is a bitmap that lets few other hashes pass.
 
-    ``template`` asks for template windows, ``reading`` is passed on to
-    ``Templates.words``; ``widths`` asks for windows of so many plain words,
+    ``template`` asks for template windows, ``capitals`` says which capitals
+    are names in them, ``reading`` is passed on to ``Templates.words``; ``widths`` asks for windows of so many plain words,
     which have no slots. With ``whole``, a width below ``window`` is for texts
     of just that length.
     """
@@ -137,8 +155,8 @@ def text_windows(
         for batch in batches:
             rows, hashes, places, slots = [], [], [], []
             for row, text in enumerate(texts(batch)):
-                code, value, slot = templates.words(text, **reading)
-                found = [(templates.windows(code, slot), slot)] if template else []
+                kind_of, value, slot = templates.words(text, **reading)
+                found = templates.readings(kind_of, value, slot, capitals) if template else []
                 found += [(templates.phrases(value, w), None) for w in widths if not whole or w == min(window, len(value))]
                 for hashed, filled in found:
                     keep = hashed != 0
@@ -164,12 +182,13 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
     ``windows`` counts the item's windows in the reading. Reading 0 is the
     plain one; the others are templates: as it stands, in capitals throughout
-    (where names do not show) and in the middle of a sentence. A template
+    (where names do not show), in the middle of a sentence, and with names at
+    the start of sentences. A template
     counts if all windows have enough words, or at least half of them and as
     many as a window is wide. ``strict`` marks items without such a template.
     """
     asked = benchmark.where("item_id is not null").select(F.col("item_id").alias("doc_id"), "text")
-    readings = [{"template": False, "widths": tuple(range(1, window + 1)), "whole": True}, {}, {"names": False}, {"opening": False}]
+    readings = [{"template": False, "widths": tuple(range(1, window + 1)), "whole": True}, {}, {"names": False}, {"opening": False}, {"capitals": "all"}]
     rows = functools.reduce(DataFrame.union, [text_windows(asked, window, **r).withColumn("reading", F.lit(i)) for i, r in enumerate(readings)])
     items = rows.select(
         F.col("doc_id").alias("item_id"), "reading", "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
@@ -224,7 +243,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 5, m
     widths = tuple(range(1, window + 1)) if short.take(1) else (window,)
 
     found = (
-        text_windows(docs, window, wanted, widths=widths).where("doc_id is not null").join(items, "hash")
+        text_windows(docs, window, wanted, capitals="both", widths=widths).where("doc_id is not null").join(items, "hash")
         .select("doc_id", "item_id", "reading", "windows", "strict", "item_place", (F.col("place") - F.col("item_place")).alias("line"), "slots", "item_slots")
     )
     pairs = F.zip_with("item_slots", "slots", lambda old, new: F.struct(old["at"].alias("at"), old["value"].alias("old"), new["value"].alias("new")))
@@ -250,6 +269,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 5, m
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; columns unchanged. Rows without doc_id stay."""
-    leaks = benchmark_leaks(docs, benchmark, **options).select("doc_id").distinct()
+    """``docs`` without the documents that hold a benchmark item; columns unchanged. Rows without doc_id stay.
+
+    An item of a single word is no reason to drop every document with that word.
+    """
+    told = F.trim("text").rlike(r"\S\s+\S|[^\x00-\x7F]{5}")
+    leaks = benchmark_leaks(docs, benchmark.where(told), **options).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)

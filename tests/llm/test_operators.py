@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import math
@@ -133,6 +134,28 @@ def test_changed_numbers_may_become_equal_or_different(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 2), (3, 1)]
 
 
+def test_renamed_items_whose_sentences_start_with_names(spark, docs):
+    # Made-up word problems; every sentence or all but one start with a name.
+    items = {
+        1: "Maria sells 14 red kites at the market in spring. Jonas buys 5 of them for his two sons. How many red kites does Maria still have to sell?",
+        2: "Each tray holds 12 muffins fresh from the oven. Peter fills 7 trays before lunch and eats 2 muffins. Peter then sells the rest to his aunt.",
+        3: "Ivan walks 3 km to the lake every morning. Olga swims across it in 25 minutes and waits. Ivan carries her dry clothes around the shore.",
+    }
+    other = {"Maria": "Petra", "Jonas": "Emil", "Peter": "Oscar", "Ivan": "Bruno", "Olga": "Clara", "14": "61", "12": "30", "25": "44"}
+    changed = {10 + i: functools.reduce(lambda t, names: t.replace(*names), other.items(), text) for i, text in items.items()}
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    texts = spark.createDataFrame([*changed.items(), (20, "Maria sells red kites. Jonas buys many of them. How nice!")], "doc_id long, text string")
+    found = decontaminate.benchmark_leaks(texts.union(docs.select("doc_id", "text")), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(11, 1), (12, 2), (13, 3)]
+
+
+def test_one_word_items_drop_no_documents(spark):
+    bench = spark.createDataFrame([(1, " Sheep "), (2, "blue whales sing")], "item_id long, text string")
+    texts = spark.createDataFrame([(1, "ten sheep run"), (2, "here blue whales sing")], "doc_id long, text string")
+    assert decontaminate.benchmark_leaks(texts, bench).count() == 2
+    assert [r["doc_id"] for r in decontaminate.drop_leaks(texts, bench).collect()] == [1]
+
+
 def test_quality_on_held_out_texts(spark, docs, none):
     good = [(i, prose(60, i), i % 2) for i in range(400)]
     rows = spark.createDataFrame([(i, t if y else t.upper().replace(" ", "!! "), y) for i, t, y in good], "doc_id long, text string, quality int")
