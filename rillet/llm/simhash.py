@@ -5,7 +5,8 @@ vantage points, fitted on a bounded sample, deals the distinct fingerprints
 out to shards by Hamming distance. By the triangle inequality two fingerprints
 within ``max_bits`` have distances to any vantage point that differ by at most
 ``max_bits``; so a fingerprint that close to a boundary is also sent across it,
-and each shard finds its pairs exactly. A shard that holds too many
+and each shard finds its pairs exactly, among fingerprints that agree in a whole
+group of bits. A shard that holds too many
 fingerprints, such as those of one very large group, is cut into blocks that
 are compared two by two.
 """
@@ -124,15 +125,24 @@ def block_pairs(first: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def close_components(bits: np.ndarray, max_bits: int) -> np.ndarray:
-    """For each fingerprint the smallest index reachable by steps of at most ``max_bits``; no pair list is kept."""
-    n = len(bits)
-    root, block = np.arange(n), max(1, 250_000 // max(n, 1))
-    for i in range(0, n, block):
-        near = np.flatnonzero(np.bitwise_count(bits[i : i + block, None] ^ bits[None, i:]) <= max_bits)
-        row, column = np.divmod(near, n - i)
-        off = row != column
-        if off.any():
-            root = merge(root, row[off] + i, column[off] + i)
+    """For each fingerprint the smallest index reachable by steps of at most ``max_bits``; no pair list is kept.
+
+    The bits are cut into one group more than may differ, so a close pair
+    agrees in a whole group at least; only fingerprints that do are compared.
+    """
+    root, cuts = np.arange(len(bits)), np.linspace(0, 64, max_bits + 2).astype(np.uint64)
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        group = (bits << np.uint64(64) - high) >> np.uint64(64) - high + low
+        order = np.argsort(group, kind="stable")
+        group, here, step = group[order], np.arange(len(bits)), 0
+        while len(here):  # each with the one ``step`` places on, as long as their groups agree
+            step += 1
+            here = here[: np.searchsorted(here, len(bits) - step)]
+            here = here[group[here] == group[here + step]]
+            a, b = order[here], order[here + step]
+            near = (np.bitwise_count(bits[a] ^ bits[b]) <= max_bits) & (root[a] != root[b])
+            if near.any():
+                root = merge(root, a[near], b[near])
     return root
 
 
