@@ -18,11 +18,13 @@ other pairs are looked up by a join, in which no key is frequent.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -63,7 +65,7 @@ def _byte_of() -> dict[str, int]:
 class PieceTable(dict):
     """Rows of encoded pieces: the ids of both sides, their lengths in bytes, and whether both spell the piece."""
 
-    def __init__(self, a: str, b: bytes, limit: int = 300_000) -> None:
+    def __init__(self, a: str, b: bytes, limit: int = 500_000) -> None:
         super().__init__()
         self.a, self.b, self.limit = Tokenizer.from_str(a), SentencePieceProcessor(model_proto=b), limit
         self.a.encode_special_tokens = True
@@ -75,30 +77,43 @@ class PieceTable(dict):
             bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.get_piece_size())
         ]
+        written = [str(i).encode() for i in range(max(size, len(self.b_bytes)))]
+        self.written = np.array(written, "S7"), np.array([len(w) for w in written])
         self._reset()
 
     def _reset(self) -> None:
         self.clear()
         self.right = array("b")
-        self.sides = [(array("q", [0]), array("q"), array("q")) for _ in "ab"]  # offsets, ids, lengths
+        self.sides = [(array("q", [0]), array("i"), array("i")) for _ in "ab"]  # offsets, ids, lengths
+
+    def _add(self, side: int, ids: list[list[int]], spelled: list[bytes], pieces: list[str]) -> np.ndarray:
+        """Store the ids of new pieces on one side; tells which of them their tokens spell."""
+        offsets, flat, lengths = self.sides[side]
+        new = [i for line in ids for i in line]
+        parts = [spelled[i] for i in new]
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+        offsets.frombytes((ends + len(flat)).tobytes())
+        flat.extend(new)
+        lengths.extend(map(len, parts))
+        if b"".join(parts) == (" " + " ".join(pieces)).encode():
+            return np.ones(len(pieces), np.int8)
+        cuts = zip([0, *ends.tolist()], ends.tolist(), pieces, strict=False)
+        return np.array([b"".join(parts[a:b]) == f" {piece}".encode() for a, b, piece in cuts], np.int8)
 
     def rows(self, pieces: list[str]) -> np.ndarray:
         """The row of each piece; new ones are encoded together."""
         if len(self) > self.limit:
             self._reset()
-        new = [p for p in dict.fromkeys(pieces) if p not in self]
-        a_ids = [e.ids for e in self.a.encode_batch([" " + p for p in new], add_special_tokens=False)]
-        for piece, *ids in zip(new, a_ids, self.b.encode(new, num_threads=1), strict=True):
-            self[piece] = len(self)
-            whole, right = b" " + piece.encode(), True
-            for side, spelled, (offsets, flat, lengths) in zip(ids, (self.a_bytes, self.b_bytes), self.sides, strict=True):
-                parts = [spelled[i] for i in side]
-                right &= b"".join(parts) == whole
-                flat.extend(side)
-                lengths.extend(map(len, parts))
-                offsets.append(len(flat))
-            self.right.append(right)
-        return np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+        rows = np.fromiter(map(self.get, pieces, repeat(-1)), np.int64, len(pieces))
+        absent = np.flatnonzero(rows < 0)
+        if len(absent):
+            new = list(dict.fromkeys(pieces[i] for i in absent))
+            a_ids = [e.ids for e in self.a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)]
+            right = self._add(0, a_ids, self.a_bytes, new) & self._add(1, self.b.encode(new, num_threads=1), self.b_bytes, new)
+            self.right.frombytes(right.tobytes())
+            self.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
+            rows[absent] = [self[pieces[i]] for i in absent]
+        return rows
 
 
 def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -109,11 +124,11 @@ def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _tokens(table: PieceTable, side: int, rows: np.ndarray, doc: np.ndarray) -> pd.DataFrame:
     """(doc, start, id) of one side's tokens, the pieces laid end to end."""
-    offsets, ids, lengths = (np.frombuffer(x, np.int64) for x in table.sides[side])
+    offsets, ids, lengths = (np.frombuffer(x, x.typecode) for x in table.sides[side])
     counts = offsets[rows + 1] - offsets[rows]
     found = _runs(offsets[rows], counts)
     lengths = lengths[found]
-    return pd.DataFrame({"doc": np.repeat(doc, counts), "start": np.cumsum(lengths) - lengths, "id": ids[found]})
+    return pd.DataFrame({"doc": np.repeat(doc, counts), "start": np.cumsum(lengths) - lengths, "id": ids[found].astype(np.int64)})
 
 
 def cover(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
@@ -136,48 +151,57 @@ def _groups(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumsum(x) - 1 for x in begins)
 
 
-def _sums(keys: list[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct rows of the key columns, in order, with the sum of their values."""
-    order = np.lexsort(keys[::-1])
-    keys, values = [k[order] for k in keys], values[order]
-    new = np.ones(len(order), bool)
-    if len(order):
-        new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-    first = np.flatnonzero(new)
-    return [k[first] for k in keys], np.add.reduceat(values, first) if len(first) else values
+def _sums(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, in order, with the sum of their values, or how often they occur."""
+    if values is None:
+        return np.unique(keys, return_counts=True)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(values[order], first) if len(first) else values
 
 
-def _linked(doc: np.ndarray, groups: tuple, ids: tuple, block: int = 4_000_000) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct (document, pair of ids) over all links within groups, with the number of links of each."""
-    (ga, ia), na = _sums([groups[0], ids[0]], np.ones(len(ids[0]), np.int64))
-    (gb, ib), nb = _sums([groups[1], ids[1]], np.ones(len(ids[1]), np.int64))
-    counts = np.bincount(gb, minlength=len(doc))
-    first, counts = (np.cumsum(counts) - counts)[ga], counts[ga]
+def _linked(doc: np.ndarray, groups: tuple, ids: tuple, block: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct documents and pairs of ids, as one number, over all links within groups, with the number of links of each."""
+    counts = np.bincount(groups[1], minlength=len(doc))
+    first, counts = (np.cumsum(counts) - counts)[groups[0]], counts[groups[0]]
     cuts = np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum() + block, block))
     found = []
-    for low, high in zip(cuts, [*cuts[1:], len(ga)], strict=True):
+    for low, high in zip(cuts, [*cuts[1:], len(counts)], strict=True):
         if high > low:
-            each, other = np.repeat(np.arange(low, high), counts[low:high]), _runs(first[low:high], counts[low:high])
-            found.append(_sums([doc[ga[each]], ia[each] << _BITS | ib[other]], na[each] * nb[other]))
-    keys = [np.concatenate([np.empty(0, np.int64), *(k[i] for k, _ in found)]) for i in (0, 1)]
-    times = np.concatenate([np.empty(0, np.int64), *(t for _, t in found)])
-    return _sums(keys, times) if len(found) > 1 else (keys, times)
+            other = ids[1][_runs(first[low:high], counts[low:high])]
+            found.append(_sums(np.repeat(doc[groups[0][low:high]] << 2 * _BITS | ids[0][low:high] << _BITS, counts[low:high]) | other))
+    return _joined(found)
 
 
-def _written(doc: np.ndarray, groups: tuple, ids: tuple, n_docs: int) -> tuple[bytes, np.ndarray]:
+def _joined(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several results of ``_sums`` as one."""
+    if len(found) == 1:
+        return found[0]
+    keys, values = (np.concatenate([np.empty(0, np.int64), *(f[i] for f in found)]) for i in (0, 1))
+    return _sums(keys, values)
+
+
+def _written(table: PieceTable, doc: np.ndarray, groups: tuple, ids: tuple, n_docs: int) -> tuple[bytes, np.ndarray]:
     """The groups as text, ``a1,a2|b1;...``, and where each document's part ends; every part ends in ``;``."""
-    group, side = np.concatenate(groups), np.repeat([0, 1], [len(ids[0]), len(ids[1])])
-    order = np.argsort(group * 2 + side, kind="stable")
-    group, side, number = group[order], side[order], np.concatenate(ids)[order]
-    last = np.ones(len(order), bool)
-    last[:-1] = (group[1:] != group[:-1]) | (side[1:] != side[:-1])
-    powers = 10 ** np.arange(6, -1, -1)
-    signs = np.zeros((len(order), 8), np.uint8)
-    signs[:, :7] = number[:, None] // powers % 10 + ord("0")
-    signs[:, :7][(number[:, None] < powers) & (powers > 1)] = 0
-    signs[:, 7] = np.where(last, np.where(side == 1, ord(";"), ord("|")), ord(","))
-    lengths = np.bincount(doc[group], weights=np.count_nonzero(signs, axis=1), minlength=n_docs)
-    return signs[signs != 0].tobytes(), np.cumsum(lengths).astype(np.int64)
+    numbers, lengths = table.written
+    after = [np.cumsum(np.bincount(g, minlength=len(doc))) for g in groups]
+    before_b = np.concatenate([[0], after[1]])
+    signs, sizes = np.zeros((len(ids[0]) + len(ids[1]), 8), np.uint8), np.zeros(n_docs)
+    for side, (group, own) in enumerate(zip(groups, ids, strict=True)):
+        place = np.arange(len(own)) + (after[0][group] if side else before_b[group])
+        last = np.diff(group, append=-1) != 0
+        signs[place, :7] = numbers[own].view(np.uint8).reshape(-1, 7)
+        signs[place, 7] = np.where(last, ord("|;"[side]), ord(","))
+        sizes += np.bincount(doc[group], weights=lengths[own] + 1, minlength=n_docs)
+    signs = signs.reshape(-1)
+    return signs[signs != 0].tobytes(), np.cumsum(sizes).astype(np.int64)
+
+
+@functools.lru_cache(maxsize=1)
+def shared_table(a: str, b: bytes) -> PieceTable:
+    """One table per Python worker, so later tasks find the pieces of earlier ones."""
+    return PieceTable(a, b)
 
 
 def _spans(text: str) -> Iterator[str]:
@@ -198,7 +222,7 @@ class _Batch:
         self.right = np.ones(size, bool)
         self.digests = [hashlib.sha256() for _ in range(size)]
         self.rest: list[bytes] = [b""] * size
-        self.links: list[tuple[list[np.ndarray], np.ndarray]] = []
+        self.links: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, docs: list[int], spans: list[str]) -> None:
         """Align one span of each of the given documents."""
@@ -218,7 +242,7 @@ class _Batch:
             np.bincount(a["doc"], minlength=self.size), np.bincount(b["doc"], minlength=self.size), np.bincount(of_group, minlength=self.size),
             np.bincount(of_group, weights=sizes[0] * sizes[1], minlength=self.size).astype(np.int64),
         ])
-        text, ends = _written(of_group, groups, ids, self.size)
+        text, ends = _written(self.table, of_group, groups, ids, self.size)
         for d in docs:
             if part := text[ends[d - 1] if d else 0 : ends[d]]:
                 self.digests[d].update(self.rest[d] + part[:-1])
@@ -227,10 +251,10 @@ class _Batch:
 
     def result(self, rows: np.ndarray, doc_ids: pa.Array) -> pa.RecordBatch:
         self.totals[~self.right] = 0
-        keys = [np.concatenate([np.empty(0, np.int64), *(k[i] for k, _ in self.links)]) for i in (0, 1)]
-        times = np.concatenate([np.empty(0, np.int64), *(t for _, t in self.links)])
-        kept = self.right[keys[0]]
-        (doc, pairs), times = _sums([k[kept] for k in keys], times[kept])
+        links, times = _joined(self.links)
+        kept = self.right[links >> 2 * _BITS]
+        links, times = links[kept], times[kept]
+        doc, pairs = links >> 2 * _BITS, links & ((1 << 2 * _BITS) - 1)
         offsets = pa.array(np.searchsorted(doc, np.arange(self.size + 1)), pa.int32())
         hashes = [d.hexdigest() if n else "" for d, n in zip(self.digests, self.totals[:, 0], strict=True)]
         return pa.record_batch(
@@ -282,7 +306,7 @@ def align_documents(docs: DataFrame, path: str, *, a: str | None = None, b: str
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table, row = PieceTable(*models.value), TaskContext.get().partitionId() << 40
+        table, row = shared_table(*models.value), TaskContext.get().partitionId() << 40
         for whole in batches:
             for start in range(0, whole.num_rows, _ROWS):
                 batch = whole.slice(start, _ROWS)
