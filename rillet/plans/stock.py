@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import ratings as rt
 from rillet.operators import reports as rp
-from rillet.operators import returns
+from rillet.operators import comovement, returns, suspects
 from rillet.session import checkpoint_root, run_dir
 from rillet.sources.sinks import write_tsv
 from rillet.sources.tables import read_table
@@ -163,3 +163,14 @@ def dividend_yield_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of market days on which a stock has no price."""
     return returns.trading_gaps(prices(spark, data_dir))
+
+
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices without which a stock's yearly price rating would be two or more points higher."""
+    return suspects.suspect_prices(prices(spark, data_dir))
+
+
+def co_moving_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stocks whose daily returns correlate."""
+    checkpoint_root(spark)
+    return comovement.co_moving_stocks(prices(spark, data_dir))

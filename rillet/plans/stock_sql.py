@@ -198,3 +198,32 @@ missing AS (
   SELECT stock_symbol, m.day, number - row_number() OVER (PARTITION BY stock_symbol ORDER BY m.day) AS run
   FROM life JOIN market m ON m.day BETWEEN first_day AND last_day ANTI JOIN days d ON d.stock_symbol = life.stock_symbol AND d.day = m.day)
 SELECT stock_symbol, min(day) AS first_missing, max(day) AS last_missing, count(*) AS missing_days FROM missing GROUP BY stock_symbol, run"""
+
+
+def _rated(high_less_low: str, mean: str) -> str:
+    """The price rating as a CASE over the range in percent of the mean."""
+    share = f"CAST(CAST({high_less_low} AS FLOAT) AS DOUBLE) / {mean} * 100"
+    edges = " ".join(f"WHEN {share} <= {5 * n} THEN {11 - n}" for n in range(1, 11))
+    return f"CAST(CASE WHEN {mean} = 0 THEN NULL {edges} ELSE 0 END AS INT)"
+
+
+SUSPECT_PRICES_SQL = f"""WITH e AS (
+  SELECT xchange, stock_symbol, trade_date, closing_price, year(trade_date) AS year, count(*) AS copies, sum(CAST(closing_price AS DOUBLE)) AS amount
+  FROM daily_price WHERE stock_symbol IS NOT NULL AND trade_date IS NOT NULL AND isfinite(closing_price) GROUP BY ALL),
+g AS (SELECT stock_symbol, year, {_rated("max(closing_price) - min(closing_price)", "(sum(amount) / sum(copies))")} AS prating
+      FROM e GROUP BY ALL HAVING count(*) >= 3),
+w AS (
+  SELECT a.xchange, a.stock_symbol, a.trade_date, a.closing_price, a.year,
+         {_rated("max(b.closing_price) - min(b.closing_price)", "(sum(b.amount) / sum(b.copies))")} AS prating_without
+  FROM e a JOIN e b ON a.stock_symbol = b.stock_symbol AND a.year = b.year
+    AND (a.xchange IS DISTINCT FROM b.xchange OR a.trade_date <> b.trade_date OR a.closing_price <> b.closing_price) GROUP BY ALL)
+SELECT xchange, stock_symbol, trade_date, closing_price, prating, prating_without
+FROM w JOIN g USING (stock_symbol, year) WHERE prating_without - prating >= 2"""
+
+CO_MOVING_STOCKS_SQL = f"""WITH {_DAY_PRICES},
+r AS (SELECT * FROM (
+  SELECT stock_symbol, price_date, price / lag(price) OVER (PARTITION BY stock_symbol ORDER BY price_date) - 1 AS change FROM quoted) WHERE change IS NOT NULL),
+c AS (SELECT a.stock_symbol AS stock_a, b.stock_symbol AS stock_b, count(*) AS days, corr(a.change, b.change) AS correlation
+      FROM r a JOIN r b ON a.price_date = b.price_date AND a.stock_symbol < b.stock_symbol GROUP BY ALL
+      HAVING count(*) >= 60 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change))
+SELECT * FROM c WHERE correlation >= 0.7"""

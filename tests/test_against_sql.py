@@ -95,6 +95,8 @@ CASES = {
     "rating_revisions": (files.rating_revisions, file_sql.RATING_REVISIONS_SQL),
     "dividend_yield_at_payment": (stock.dividend_yield_at_payment, stock_sql.DIVIDEND_YIELD_AT_PAYMENT_SQL),
     "trading_gaps": (stock.trading_gaps, stock_sql.TRADING_GAPS_SQL),
+    "suspect_prices": (stock.suspect_prices, stock_sql.SUSPECT_PRICES_SQL),
+    "co_moving_stocks": (stock.co_moving_stocks, stock_sql.CO_MOVING_STOCKS_SQL),
     "score_standings": (scores.score_standings, score_sql.SCORE_STANDINGS_SQL),
 }
 
@@ -107,7 +109,8 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", ["stock_rating", "avg_score_by_band", "word_count", "player_mentions",
                                   "price_line_rejects", "stock_etl", "price_as_known_on", "rating_revisions",
-                                  "dividend_yield_at_payment", "trading_gaps", "score_standings"])
+                                  "dividend_yield_at_payment", "trading_gaps", "score_standings", "suspect_prices",
+                                  "co_moving_stocks"])
 def test_matches_sql_on_small_tables(spark, small_dir, name):
     job, sql = CASES[name]
     assert_same(spark_rows(job(spark, small_dir)), duck_rows(sql, small_dir))
