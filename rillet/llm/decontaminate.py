@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from ..session import checkpoint_root
-from .words import WordTable, map_documents, texts
+from .words import WordTable, map_documents, row_key, texts
 
 #: Units of measure and currency, replaced by one placeholder.
 UNITS = frozenset(
@@ -269,10 +269,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 5, m
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; columns unchanged. Rows without doc_id stay.
+    """``docs`` without the rows whose text holds a benchmark item, whatever their doc_id; columns unchanged.
 
     An item of a single word is no reason to drop every document with that word.
     """
     told = F.trim("text").rlike(r"\S\s+\S|[^\x00-\x7F]{5}")
-    leaks = benchmark_leaks(docs, benchmark.where(told), **options).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(row_key().alias("row"), F.struct(*docs.columns).alias("doc"))
+    leaks = benchmark_leaks(keyed.select(F.col("row").alias("doc_id"), "doc.text"), benchmark.where(told), **options)
+    return keyed.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")

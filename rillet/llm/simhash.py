@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import checkpoint_root
 from .components import merge
-from .words import map_documents, texts
+from .words import map_documents, row_key, texts
 
 _CHUNK = 100_000
 
@@ -204,9 +204,16 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents whose group has a smaller doc_id; columns unchanged.
+    """One row of ``docs`` for each group of near copies, the one with the smallest doc_id; columns unchanged.
 
-    Rows without doc_id stay. Rows that repeat the kept doc_id stay too.
+    Rows are told apart by id and text together, so repeated and missing ids do
+    no harm: of equal rows one stays, and a row without an id stays if no other of its group has one.
     """
-    copies = near_duplicates(docs, **options).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(row_key().alias("row"), F.struct(*docs.columns).alias("doc"))
+    groups = near_duplicates(keyed.select(F.col("row").alias("doc_id"), "doc.text"), **options)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))["row"]
+    kept = (
+        keyed.select("row", "doc.doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row")
+        .groupBy("component_id").agg(first.alias("row"))
+    )
+    return keyed.join(kept.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

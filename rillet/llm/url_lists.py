@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
+_BUCKETS = 2**20
+
 
 def url_keys(url: Column) -> Column:
     """The list keys a URL answers to, most specific first: its path prefixes on the host, the host, its parent domains."""
@@ -44,22 +48,34 @@ def validity(entries: DataFrame) -> DataFrame:
     return daily.groupBy("entry").agg(days.alias("days")).select("entry", spans.alias("history"))
 
 
-def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+def filter_captures(captures: DataFrame, entries: DataFrame, spread: int = 16) -> DataFrame:
     """``captures`` (url, fetched_at and any other columns) with the columns rule, verdict and keep.
 
     The most specific entry that was listed at fetch time decides; an entry
     whose listing had ended says nothing. ``keep`` is false for ``block``.
     Captures without a rule, a usable URL or a fetch time are kept with null
     rule and verdict. Columns of ``captures`` named rule, verdict or keep are replaced.
+
+    Keys that no list can hold, such as most top-level domains, are dropped
+    before any shuffle, by the hashes of the listed ones (``_BUCKETS`` at most).
+    The others travel without the capture, and the captures of one listed
+    domain are dealt over ``spread`` tasks.
     """
+    checkpoint_root(captures.sparkSession)
     own = [c for c in captures.columns if c not in ("rule", "verdict", "keep")]
-    row = F.struct(*own).alias("capture")
-    numbered = captures.select(F.monotonically_increasing_id().alias("row"), row)
-    asked = numbered.select("row", "capture", F.posexplode_outer(url_keys(F.col("capture.url"))).alias("depth", "entry"))
-    now = F.filter("history", lambda h: (h["since"] <= F.to_date("capture.fetched_at")) & (h["until"].isNull() | (h["until"] > F.to_date("capture.fetched_at"))))
-    answered = (
-        asked.join(validity(entries), "entry", "left").withColumn("verdict", F.get(now, F.lit(0))["verdict"])
-        .withColumn("found", F.when(F.col("verdict") != "none", F.struct("depth", F.col("entry").alias("rule"), "verdict")))
+    numbered = captures.select(F.monotonically_increasing_id().alias("row"), F.struct(*own).alias("capture")).checkpoint()
+    lists = validity(entries).withColumn("bucket", F.pmod(F.xxhash64("entry"), F.lit(_BUCKETS)).cast("int")).checkpoint()
+    asked = (
+        numbered.select("row", F.to_date("capture.fetched_at").alias("day"), F.posexplode(url_keys(F.col("capture.url"))).alias("depth", "entry"))
+        .withColumn("bucket", F.pmod(F.xxhash64("entry"), F.lit(_BUCKETS)).cast("int"))
+        .join(F.broadcast(lists.select("bucket").distinct()), "bucket", "left_semi").withColumn("part", F.pmod("row", F.lit(spread)))
+    )
+    copies = lists.select("entry", "history", F.explode(F.expr(f"sequence(0L, {spread - 1}L)")).alias("part"))
+    now = F.filter("history", lambda h: (h["since"] <= F.col("day")) & (h["until"].isNull() | (h["until"] > F.col("day"))))
+    decided = (
+        asked.join(copies, ["entry", "part"]).withColumn("verdict", F.get(now, F.lit(0))["verdict"]).where("verdict != 'none'")
+        .groupBy("row").agg(F.min(F.struct("depth", F.col("entry").alias("rule"), "verdict")).alias("found"))
+    )
+    return numbered.join(decided, "row", "left").select(
+        "capture.*", "found.rule", "found.verdict", (F.coalesce("found.verdict", F.lit("allow")) != "block").alias("keep")
     )
-    decided = answered.groupBy("row").agg(F.any_value("capture").alias("capture"), F.min("found").alias("found"))
-    return decided.select("capture.*", "found.rule", "found.verdict", (F.coalesce("found.verdict", F.lit("allow")) != "block").alias("keep"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,8 @@ def texts(batch: pa.RecordBatch, column: int = 1) -> Iterator[bytes]:
 def map_documents(docs: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Run ``work`` over Arrow batches of (doc_id, text); other columns are not read."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, schema)
+
+
+def row_key() -> Column:
+    """A key that tells rows of (doc_id, text) apart, also where ids repeat or are missing; only equal rows share it."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.coalesce(F.col("text").cast("string"), F.lit("")))
