@@ -75,24 +75,53 @@ class Attention:
         state = np.tanh(w["self"][own.ravel()] + found @ w["mix"])
         return seen, own, query, key, value, weight, found, state
 
+    def _states(self, inputs: np.ndarray, block: np.ndarray, pooled: np.ndarray) -> np.ndarray:
+        """The hidden states that ``_attend`` gives, without what only training needs.
+
+        ``pooled`` holds the values and a last column of ones, all 0 for padding,
+        so one product gives the weighted sum and the sum of the weights.
+        """
+        w, own = self.w, inputs[block]
+        seen = np.concatenate([inputs[block - 1], own], axis=1)
+        weight = w["query"].take(own, axis=0) @ w["key"].take(seen, axis=0).transpose(0, 2, 1)
+        weight += w["distance"] + self.mask
+        np.exp(np.minimum(weight, 30, out=weight), out=weight)
+        found = (weight @ pooled.take(seen, axis=0)).reshape(-1, pooled.shape[1])
+        state = (found[:, :-1] / (found[:, -1:] + np.float32(1e-9))) @ w["mix"]
+        state += w["self"].take(own.ravel(), axis=0)
+        return np.tanh(state, out=state)
+
     def score(self, inputs: np.ndarray, targets: np.ndarray, blocks: np.ndarray, batch: int = 1024) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of every target, and of any word start in its place; each is scored once."""
         out, start = np.zeros(targets.shape, np.float32), np.zeros(targets.shape, np.float32)
+        pooled = np.column_stack([self.w["value"], np.ones(len(self.of), np.float32)])
+        pooled[_PAD] = 0
+        sums = np.column_stack([np.ones(len(self.begins)), self.begins]).astype(np.float32)
+        tables = [(np.ascontiguousarray(self.w["member"][m].T), self.w["member_bias"][m]) for m in self.members]
+        ones = np.ones(len(self.of), np.float32)
+        kinds, edges = self.of.astype(np.uint16), np.arange(len(self.members) + 1)
         for i in range(0, len(blocks), batch):
             block = blocks[i : i + batch]
-            state, target = self._attend(inputs, block)[-1], targets[block].ravel()
-            chance = np.exp(state @ self.w["class"] + self.w["class_bias"])
-            kind, total = self.of[target], chance.sum(axis=1)
-            log = np.log(chance[np.arange(len(kind)), kind] / total)
-            start[block] = np.log(chance[:, self.begins].sum(axis=1) / total).reshape(-1, STEP)
-            order = np.argsort(kind, kind="stable")
-            cuts = np.searchsorted(kind[order], np.arange(len(self.members) + 1))
-            for c, members in enumerate(self.members):
-                rows = order[cuts[c] : cuts[c + 1]]
-                if len(rows) and len(members) > 1:
-                    chance = np.exp(state[rows] @ self.w["member"][members].T + self.w["member_bias"][members])
-                    log[rows] += np.log(chance[np.arange(len(rows)), self.place[target[rows]]] / chance.sum(axis=1))
-            out[block] = log.reshape(-1, STEP)
+            target = targets[block].ravel()
+            order = np.argsort(kinds[target], kind="stable")
+            # Targets of one class stand together from here on.
+            target, state = target[order], np.concatenate([self._states(inputs, block[k : k + 128], pooled) for k in range(0, len(block), 128)]).take(order, axis=0)
+            kind, place, row = kinds[target], self.place[target], np.arange(len(target))
+            chance = state @ self.w["class"]
+            chance += self.w["class_bias"]
+            total = np.exp(chance, out=chance) @ sums
+            share = chance[row, kind] / total[:, 0]
+            cuts = np.searchsorted(kind, edges).tolist()
+            for (member, bias), a, b in zip(tables, cuts, cuts[1:]):
+                if a < b and len(bias) > 1:
+                    chance = state[a:b] @ member
+                    chance += bias
+                    np.exp(chance, out=chance)
+                    share[a:b] *= chance[row[: b - a], place[a:b]] / (chance @ ones[: len(bias)])
+            back = np.empty_like(order)
+            back[order] = row
+            out[block] = np.log(np.maximum(share, np.float32(1e-37)))[back].reshape(-1, STEP)
+            start[block] = np.log(total[:, 1] / total[:, 0])[back].reshape(-1, STEP)
         return out, start
 
     def _slopes(self, inputs: np.ndarray, targets: np.ndarray, block: np.ndarray) -> dict[str, np.ndarray]:
