@@ -9,7 +9,7 @@ template's pairs, each once and in the template's order, voted for it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Phrases that must stand word for word, with the license each names.
@@ -89,3 +89,48 @@ def scan_licenses(docs: DataFrame, min_share: float = 0.8) -> DataFrame:
         names(base).alias("base_labels"), names(found).alias("labels"),
         F.coalesce(F.max(F.when(found, F.col("share"))), F.lit(0.0)).alias("score"),
     ).drop("row")
+
+
+def _windows(texts: DataFrame, keep: list[str], width: int) -> DataFrame:
+    """``keep``, size, place and hash for every window of ``width`` words in the column text."""
+    words = texts.select(*keep, F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), F.lit(0)).alias("words"))
+    line = [F.get("words", F.col("place") + n) for n in range(width)]
+    return words.select(*keep, "words", F.posexplode("words").alias("place", "word")).where(F.col("place") + width <= F.size("words")).select(
+        *keep, F.size("words").alias("size"), "place", F.xxhash64(*line).alias("hash")
+    )
+
+
+def find_license_texts(docs: DataFrame, templates: DataFrame, *, min_share: float = 0.8, width: int = 5, shift: int = 20) -> DataFrame:
+    """Whole license texts in documents: (doc_id, label, first_word, last_word, share), one row per place.
+
+    ``templates`` has label and text, in any number and length. Every window of
+    ``width`` words that a document shares with a template votes for the diagonal
+    of their two places. Diagonals at most ``shift`` apart are one span: that is what
+    added and missing words cause. ``share`` is the part of the template's
+    windows, each counted once, that the span holds; spans under
+    ``min_share`` or much longer than the template give no row. Of one label's overlapping
+    places the best stays. Nulls and texts of fewer than ``width`` words hold nothing.
+    """
+    sought = _windows(templates.where("label is not null").select("label", "text").distinct().withColumn("template", F.xxhash64("label", "text")), ["template", "label"], width)
+    sought = sought.select("template", "label", "hash", F.col("place").alias("at"), (F.col("size") - width + 1).alias("windows"))
+    asked = _windows(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), ["row", "doc_id"], width).drop("size")
+    one = ["row", "doc_id", "template", "label", "windows"]
+    diagonals = (
+        asked.join(sought, "hash").groupBy(*one, (F.col("place") - F.col("at")).alias("line"))
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.collect_set("at").alias("places"))
+    )
+    by_line = Window.partitionBy("row", "template").orderBy("line")
+    apart = F.coalesce((F.col("line") - F.lag("line").over(by_line) > shift).cast("int"), F.lit(0))
+    spans = (
+        diagonals.withColumn("apart", apart).withColumn("span", F.sum("apart").over(by_line)).groupBy(*one, "span")
+        .agg(F.min("first").alias("first_word"), (F.max("last") + width - 1).alias("last_word"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
+        .withColumn("share", F.col("found") / F.col("windows"))
+        .where((F.col("share") >= min_share) & (F.col("last_word") - F.col("first_word") < 2 * (F.col("windows") + width)))
+    )
+    by_place = Window.partitionBy("row", "label").orderBy("first_word", F.desc("last_word"))
+    reach = F.max("last_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    place = F.sum(F.coalesce((F.col("first_word") > F.col("reach")).cast("int"), F.lit(0))).over(by_place.rowsBetween(Window.unboundedPreceding, 0))
+    best = F.max(F.struct("share", -F.col("first_word"), "last_word", "first_word")).alias("best")
+    return spans.withColumn("reach", reach).withColumn("place", place).groupBy("row", "doc_id", "label", "place").agg(best).select(
+        "doc_id", "label", F.col("best.first_word").cast("long").alias("first_word"), F.col("best.last_word").cast("long").alias("last_word"), "best.share"
+    )
