@@ -9,6 +9,8 @@ probability that a word ends at no extra cost.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 STEP = 16  # ids scored per window; as many before them are context only
@@ -37,6 +39,17 @@ def windows(lines: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray,
     return inputs, targets, scored, where
 
 
+def _sums_by_id(at: np.ndarray, parts: tuple[np.ndarray, ...], ids: int) -> list[np.ndarray]:
+    """For each part, the sum of its rows by the id that ``at`` gives them."""
+    widths = [part.shape[-1] for part in parts]
+    order = np.argsort(at.ravel().astype(np.uint16) if ids < 1 << 16 else at.ravel(), kind="stable")
+    found, first = np.unique(at.ravel()[order], return_index=True)
+    rows = np.concatenate([part.reshape(-1, width) for part, width in zip(parts, widths, strict=True)], axis=1)
+    sums = np.zeros((ids, sum(widths)), np.float32)
+    sums[found] = np.add.reduceat(rows[order], first, axis=0)
+    return np.split(sums, np.cumsum(widths)[:-1], axis=1)
+
+
 class Attention:
     """The model. Id 0 is padding; ``starts`` marks the ids that start a word, ``counts`` their frequency."""
 
@@ -133,36 +146,61 @@ class Attention:
         kind = self.of[target]
 
         def error(logits: np.ndarray, right: np.ndarray, scale: np.ndarray) -> np.ndarray:
-            chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-            chance /= chance.sum(axis=1, keepdims=True)
-            chance[np.arange(len(right)), right] -= 1
-            return chance * scale
+            logits -= logits.max(axis=1, keepdims=True)
+            chance = np.exp(logits, out=logits)
+            chance *= scale / chance.sum(axis=1, keepdims=True)
+            chance[np.arange(len(right)), right] -= scale[:, 0]
+            return chance
 
         off = error(state @ w["class"] + w["class_bias"], kind, real)
         slope = {"class": state.T @ off, "class_bias": off.sum(0), "member": np.zeros_like(w["member"]), "member_bias": np.zeros_like(w["member_bias"])}
         back = off @ w["class"].T
-        for c in np.unique(kind):
-            rows, members = np.flatnonzero(kind == c), self.members[c]
-            if len(members) > 1:
-                off = error(state[rows] @ w["member"][members].T + w["member_bias"][members], self.place[target[rows]], real[rows])
-                slope["member"][members], slope["member_bias"][members] = off.T @ state[rows], off.sum(0)
-                back[rows] += off @ w["member"][members]
+        # Targets of one class stand together, so each class is one slice.
+        order = np.argsort(kind.astype(np.uint16), kind="stable")
+        cuts = np.searchsorted(kind[order], np.arange(len(self.members) + 1)).tolist()
+        states, places, scale, inner = state[order], self.place[target[order]], real[order], np.zeros_like(back)
+        for members, a, b in zip(self.members, cuts, cuts[1:]):
+            if a < b and len(members) > 1:
+                table = w["member"][members]
+                off = error(states[a:b] @ table.T + w["member_bias"][members], places[a:b], scale[a:b])
+                slope["member"][members], slope["member_bias"][members] = off.T @ states[a:b], off.sum(0)
+                inner[a:b] = off @ table
+        back[order] += inner
         back *= 1 - state * state
-        table = lambda at, rows: np.stack([np.bincount(at.ravel(), r, ids) for r in rows.reshape(-1, rows.shape[-1]).T], axis=1)
-        slope["self"], slope["mix"] = table(own, back), found.T @ back
-        back = (back @ w["mix"].T).reshape(*own.shape, -1)
-        slope["value"] = table(seen, weight.transpose(0, 2, 1) @ back)
-        pull = back @ value.transpose(0, 2, 1)
+        slope["mix"] = found.T @ back
+        pooled = (back @ w["mix"].T).reshape(*own.shape, -1)
+        pull = pooled @ value.transpose(0, 2, 1)
         pull = weight * (pull - (pull * weight).sum(axis=2, keepdims=True))
-        return slope | {"query": table(own, pull @ key), "key": table(seen, pull.transpose(0, 2, 1) @ query), "distance": pull.sum(axis=0)}
+        slope["self"], slope["query"] = _sums_by_id(own, (back, pull @ key), ids)
+        slope["value"], slope["key"] = _sums_by_id(seen, (weight.transpose(0, 2, 1) @ pooled, pull.transpose(0, 2, 1) @ query), ids)
+        return slope | {"distance": pull.sum(axis=0)}
+
+    def _adam(self, slopes: dict[str, np.ndarray], moments: dict[str, tuple], step: int, rate: float) -> None:
+        """One step of Adam; ``moments`` carries its running means from step to step."""
+        for k, g in slopes.items():
+            first, second = moments.get(k, (np.float32(0), np.float32(0)))
+            first, second = moments[k] = (0.9 * first + 0.1 * g).astype(np.float32), (0.98 * second + 0.02 * g * g).astype(np.float32)
+            size = rate / (1 - 0.9**step)
+            self.w[k] -= (size * first / (np.sqrt(second / (1 - 0.98**step)) + 1e-7)).astype(np.float32)
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, blocks: np.ndarray, steps: int, rate: float = 0.03, batch: int = 256, seed: int = 4) -> None:
         """Adam over random windows, with a step size that falls from ``rate``."""
-        rng = np.random.default_rng(seed)
-        first, second = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
+        rng, moments = np.random.default_rng(seed), {}
         for step in range(1, steps + 1 if len(blocks) else 1):
-            for k, g in self._slopes(inputs, targets, rng.choice(blocks, batch)).items():
-                first[k] = (0.9 * first[k] + 0.1 * g).astype(np.float32)
-                second[k] = (0.98 * second[k] + 0.02 * g * g).astype(np.float32)
-                size = rate * (1 - 0.9 * step / steps) / (1 - 0.9**step)
-                self.w[k] -= (size * first[k] / (np.sqrt(second[k] / (1 - 0.98**step)) + 1e-7)).astype(np.float32)
+            self._adam(self._slopes(inputs, targets, rng.choice(blocks, batch)), moments, step, rate * (1 - 0.9 * step / steps))
+
+    def train_on_all(self, portions: Iterable[list[np.ndarray]], end: int, rate: float = 0.01, batch: int = 512, seed: int = 4) -> int:
+        """Adam over every window of every portion of sequences, each once; returns the number of windows.
+
+        Portions are read one at a time, so their number has no limit. The step
+        size falls with the steps taken.
+        """
+        rng, moments, step, seen = np.random.default_rng(seed), {}, 0, 0
+        for lines in portions:
+            inputs, targets, blocks, _ = windows(lines, end)
+            seen += len(blocks)
+            for some in np.array_split(rng.permutation(blocks), -(-len(blocks) // batch) or 1):
+                if len(some):
+                    step += 1
+                    self._adam(self._slopes(inputs, targets, some), moments, step, rate / (1 + step / 200) ** 0.5)
+        return seen

@@ -1,9 +1,8 @@
 """Scoring documents with a language model learnt from the corpus.
 
 Words and subwords are counted over all training documents; a small causal
-attention model over subword ids is trained on a share of them, by tasks whose
-weights are averaged. A word's probability
-is a fixed mixture of its share of the corpus and of the model's prediction in
+attention model over subword ids is trained on all of them, by tasks whose
+weights are averaged. A word's probability is a fixed mixture of its share of the corpus and of the model's prediction in
 context, so frequent words profit from the whole corpus and unseen words still
 get a sensible score. The model sees a text as its lower-case words.
 """
@@ -14,7 +13,7 @@ import copy
 import functools
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -151,26 +150,58 @@ def subword_counts(counts: DataFrame, ranks: bytes) -> np.ndarray:
     return seen
 
 
-def _trained(sample: DataFrame, network: Attention, ids: np.ndarray, ranks: bytes, workers: int, steps: int, rate: float) -> Attention:
-    """Each of ``workers`` tasks trains a copy of the network on its texts of ``sample``; returns the mean of the copies."""
-    shared = sample.sparkSession.sparkContext.broadcast((network, ids, ranks))
+def _first_training(docs: DataFrame, model: LanguageModel, steps: int) -> Attention:
+    """The network after ``steps`` steps on the texts of ``docs``, by one task: the common start of all others."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, ids, ranks = shared.value
-        encoding, lines = shared_pieces(ranks), []
-        for batch in batches:
-            for text in texts(batch):
-                words = b" ".join(text.lower().split()).decode("utf-8", "replace")
-                lines.append(np.append(ids[encoding.encode_ordinary(f" {words}" if words else "")], _END))
+        own, table = copy.deepcopy(shared.value.network), shared_subwords(shared.value)
+        lines = [table.of(text.lower().split())[0] for batch in batches for text in texts(batch)]
         if lines:
-            own = copy.deepcopy(network)
-            inputs, targets, blocks, _ = windows(lines, _END)
-            own.train(inputs, targets, blocks, steps, rate)
-            weights = np.concatenate([w.ravel() for w in own.w.values()])
-            yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(weights)], pa.int32()), pa.array(weights))], names=["weights"])
-
-    copies = sample.where(F.col("worker") < workers).repartitionById(workers, "worker").mapInArrow(work, "weights array<float>")
-    mean = copies.select(F.posexplode("weights").alias("place", "w")).groupBy("place").agg(F.avg("w").alias("w")).toPandas().sort_values("place")["w"]
+            own.train(*windows(lines, _END)[:3], steps)
+            yield _weights(own, 1)
+
+    return _mean_network(map_documents(docs.coalesce(1), work, _WEIGHTS), model.network)
+
+
+def _trained_on_all(docs: DataFrame, model: LanguageModel) -> Attention:
+    """Every task trains a copy of the network on all texts of its part of ``docs``; returns their mean by windows seen."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, table = copy.deepcopy(shared.value.network), shared_subwords(shared.value)
+
+        def portions() -> Iterator[list[np.ndarray]]:
+            lines, size = [], 0
+            for batch in batches:
+                for text in texts(batch):
+                    lines.append(table.of(text.lower().split())[0])
+                    size += len(lines[-1])
+                    if size > 500_000:
+                        yield lines
+                        lines, size = [], 0
+            yield lines
+
+        seen = own.train_on_all(portions(), _END)
+        if seen:
+            yield _weights(own, seen)
+
+    return _mean_network(map_documents(docs, work, _WEIGHTS), model.network)
+
+
+_WEIGHTS = "seen long, weights array<float>"
+
+
+def _weights(network: Attention, seen: int) -> pa.RecordBatch:
+    weights = np.concatenate([w.ravel() for w in network.w.values()]).astype(np.float32)
+    return pa.record_batch([pa.array([seen], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(weights)], pa.int32()), pa.array(weights))], names=["seen", "weights"])
+
+
+def _mean_network(copies: DataFrame, network: Attention) -> Attention:
+    """``network`` with the mean weights of its trained copies; unchanged where there are none."""
+    each = copies.select("seen", F.posexplode("weights").alias("place", "w"))
+    mean = each.groupBy("place").agg((F.sum(F.col("w") * F.col("seen")) / F.sum("seen")).alias("w")).toPandas().sort_values("place")["w"]
+    network = copy.deepcopy(network)
     if len(mean):
         cuts = np.cumsum([w.size for w in network.w.values()])[:-1]
         parts = np.split(mean.to_numpy(np.float32), cuts)
@@ -179,17 +210,16 @@ def _trained(sample: DataFrame, network: Attention, ids: np.ndarray, ranks: byte
 
 
 def fit_language_model(
-    docs: DataFrame, counts: DataFrame, *, ranks: bytes | None = None, per_worker: int = 1200, one_in: int = 64,
+    docs: DataFrame, counts: DataFrame, *, ranks: bytes | None = None, first_texts: int = 1200,
     vocabulary: int = 2048, steps: int = 400, prior: float = 0.2, seed: int = 9
 ) -> LanguageModel:
     """Train on ``docs``, whose words are counted in ``counts``.
 
     Word and subword counts come from all texts. The network tells the
     ``vocabulary`` most frequent subwords apart; the others share one id and are
-    told apart by their frequency. It learns from one text in ``one_in`` and
-    ``per_worker`` more, picked by a hash: one task trains it on the first
-    ``per_worker`` texts, then as many tasks as there are such portions
-    train it on, each on its own, and their weights are averaged. No text is
+    told apart by their frequency. It learns from every text: one task gives it
+    a start on about ``first_texts`` of them, then each task trains a copy on all
+    texts of its part of ``docs``, and the copies are averaged. No text is
     brought to the driver.
     """
     checkpoint_root(docs.sparkSession)
@@ -205,17 +235,11 @@ def fit_language_model(
     spaced = np.array([encoding.decode_single_token_bytes(i)[:1] == b" " for i in range(len(seen))], np.bool_)
     often = np.concatenate([[0, documents, seen[others].sum()], seen[known]])
     network = Attention(often, np.concatenate([[False, True, False], spaced[known]]))
-    wanted = min(documents, documents / one_in + per_worker)
-    workers, draw = max(1, round(wanted / per_worker)), F.xxhash64("doc_id", "text", F.lit(seed))
-    sample = (
-        docs.where(F.pmod(draw, F.lit(1 << 30)) < int(wanted / max(documents, 1) * (1 << 30)))
-        .select(F.pmod(F.xxhash64(draw), F.lit(workers)).cast("int").alias("worker"), F.col("text").cast("string").alias("text")).checkpoint()
-    )
-    network = _trained(sample, network, ids, ranks, 1, steps, 0.03)
-    if workers > 1:
-        network = _trained(sample, network, ids, ranks, workers, steps // 2, 0.01)
     common = counts.where(F.col("n") * _COMMON > total + documents).select("hash", "n").toPandas()
-    return LanguageModel(network, ids, rare, spaced, ranks, dict(zip(common["hash"].tolist(), common["n"].tolist(), strict=True)), total + documents, documents, prior)
+    model = LanguageModel(network, ids, rare, spaced, ranks, dict(zip(common["hash"].tolist(), common["n"].tolist(), strict=True)), total + documents, documents, prior)
+    start = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30)) < int(min(1.0, first_texts / max(documents, 1)) * (1 << 30))
+    model = replace(model, network=_first_training(docs.where(start), model, steps))
+    return replace(model, network=_trained_on_all(docs, model))
 
 
 def _score_texts(model: LanguageModel, table: _Subwords, lines: list[bytes]) -> Iterator[tuple]:

@@ -295,3 +295,18 @@ def test_base_score_matches_its_formula(spark, docs, none):
     assert sorted(round(r["base_score"], 4) for r in scored) == expected and all(r["score"] < 0 for r in scored)
     empty = language_model.word_counts(none).checkpoint()
     assert language_model.score_documents(none, language_model.fit_language_model(none, empty), empty).count() == 0
+
+
+def test_language_model_learns_from_every_text(spark):
+    lines = [f"red green blue stone {n % 5} river cloud" for n in range(40)]
+
+    def weights(lines: list[str]) -> np.ndarray:
+        train = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").coalesce(1)
+        model = language_model.fit_language_model(train, language_model.word_counts(train).checkpoint(), first_texts=0)
+        return model.network.w["query"]
+
+    # The same words in another order in one text: only a model that reads this text can tell.
+    plain = weights(lines)
+    for changed in (0, 39):
+        other = [" ".join(reversed(line.split())) if n == changed else line for n, line in enumerate(lines)]
+        assert not np.array_equal(plain, weights(other))
