@@ -3,13 +3,16 @@
 Prices are reduced to one per stock and day first. The stocks are then dealt
 into blocks, and each task correlates two blocks by matrix products, so a task
 holds two blocks of series, never more than a calendar long, and only the pairs
-that qualify leave it. At a correlation of 0.7, hashing into candidates would
+that qualify leave it. Every series travels once per block, so there are few
+blocks, and more only where one would not fit a task. At a correlation of 0.7, hashing into candidates would
 keep a seventh of all unrelated pairs for 98 % of the related ones, at more
 shuffling than the blocks need; the products are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
@@ -28,6 +31,14 @@ def _series(rows: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return value, known
 
 
+def _in_tiles(rows: pd.DataFrame, other: pd.DataFrame, min_correlation: float, min_days: int, tile: int = 256) -> Iterator[pd.DataFrame]:
+    """What ``correlated`` finds for ``tile`` stocks of each side at a time, which bounds the matrices."""
+    for a in range(0, len(rows), tile):
+        for b in range(a if other is rows else 0, len(other), tile):
+            found = correlated(rows[a : a + tile], other[b : b + tile], min_correlation, min_days)
+            yield found.drop_duplicates(["stock_a", "stock_b"]) if other is rows and a == b else found
+
+
 def correlated(rows: pd.DataFrame, other: pd.DataFrame, min_correlation: float, min_days: int) -> pd.DataFrame:
     """The pairs of a stock in ``rows`` and a later one in ``other`` that qualify.
 
@@ -54,11 +65,14 @@ def correlated(rows: pd.DataFrame, other: pd.DataFrame, min_correlation: float,
     return pd.DataFrame(found, columns=["stock_a", "stock_b", "days", "correlation"])
 
 
-def co_moving_stocks(prices: DataFrame, min_correlation: float = 0.7, min_days: int = 60, block: int = 256) -> DataFrame:
+def co_moving_stocks(prices: DataFrame, min_correlation: float = 0.7, min_days: int = 60, block: int = 256,
+                     blocks: int = 8, block_days: int = 8_000_000) -> DataFrame:
     """(stock_a, stock_b, days, correlation): pairs whose returns correlate over at least ``min_days`` common days.
 
     A return compares a day's price with the stock's own previous one. Constant
-    returns have no correlation. The result is exact.
+    returns have no correlation. The result is exact. There are ``blocks`` blocks,
+    or as many as keep each at about ``block_days`` returns; a task compares
+    ``block`` stocks with as many others at a time.
     """
     before = F.lag("price").over(Window.partitionBy("stock_symbol").orderBy("day"))
     changes = day_prices(prices).withColumn("change", F.col("price") / before - 1).where("change is not null")
@@ -66,15 +80,15 @@ def co_moving_stocks(prices: DataFrame, min_correlation: float = 0.7, min_days:
         changes.groupBy("stock_symbol").agg(F.array_sort(F.collect_list(F.struct(F.unix_date("day").alias("day"), "change"))).alias("line"))
         .where(F.size("line") >= max(min_days, 2)).select("stock_symbol", F.col("line.day").alias("days"), F.col("line.change").alias("returns")).checkpoint()
     )
-    blocks = -(-series.count() // block) or 1
+    returns = series.agg(F.coalesce(F.sum(F.size("days")), F.lit(0))).first()[0]
+    blocks = max(blocks, -(-returns // block_days))
     own = F.pmod(F.xxhash64("stock_symbol"), F.lit(blocks)).cast("int")
     dealt = series.withColumn("own", own).withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     dealt = dealt.select("stock_symbol", "days", "returns", "own", F.least("own", "partner").alias("a"), F.greatest("own", "partner").alias("b"))
 
-    def pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = key
-        first, second = rows[rows["own"] == a], rows[rows["own"] == b]
-        found = correlated(first, second, min_correlation, min_days) if len(first) and len(second) else pd.DataFrame(columns=["stock_a", "stock_b", "days", "correlation"])
-        return found.drop_duplicates(["stock_a", "stock_b"]) if a == b else found
+    def pairs(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (a, b), rows = key, pd.concat(batches, ignore_index=True)
+        first = rows[rows["own"] == a]
+        yield from _in_tiles(first, first if a == b else rows[rows["own"] == b], min_correlation, min_days, block)
 
     return dealt.groupBy("a", "b").applyInPandas(pairs, _PAIRS)

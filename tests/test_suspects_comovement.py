@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from rillet.operators import comovement, suspects
@@ -57,3 +58,15 @@ def test_pairs_match_every_pair_compared(spark, block):
 def test_no_prices(spark):
     none = spark.createDataFrame([], PRICES)
     assert suspects.suspect_prices(none).collect() == comovement.co_moving_stocks(none).collect() == []
+
+
+def test_pairs_do_not_depend_on_tiles():
+    rng = np.random.default_rng(5)
+    market = rng.normal(size=80)
+    lines = [market + rng.normal(scale=0.1 + n % 3, size=80) for n in range(11)]
+    rows = pd.DataFrame({"stock_symbol": [f"S{n:02}" for n in range(11)], "days": [np.arange(80)] * 11, "returns": lines})
+    whole, tiled = (
+        pd.concat(comovement._in_tiles(rows, rows, 0.5, 60, tile)).sort_values(["stock_a", "stock_b"], ignore_index=True) for tile in (256, 3)
+    )
+    pd.testing.assert_frame_equal(whole, tiled)
+    assert len(whole) > 5 and not whole.duplicated(["stock_a", "stock_b"]).any()
