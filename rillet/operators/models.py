@@ -64,11 +64,9 @@ def language_pipeline() -> Pipeline:
 def _with_text(messages: DataFrame) -> DataFrame:
     """Messages with the trigrams of their lower-case text, a space at both ends; marks and digits count as spaces."""
     letters = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[@#]\S+|[^\p{L}]+", " ")
-    # As an array of one, the cleaned text is computed once per message, not once per trigram.
-    text = F.array(F.concat(F.lit(" "), letters, F.lit(" ")))
-    starts = lambda t: F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1)))
-    trigrams = F.transform(text, lambda t: F.transform(starts(t), lambda i: F.substr(t, i, F.lit(3))))
-    return messages.withColumn("_trigrams", F.flatten(trigrams))
+    # At each letter the two after it are looked at too; a text of two spaces is one short trigram.
+    trigrams = F.regexp_extract_all(F.concat(F.lit(" "), letters, F.lit(" ")), F.lit("(?=(.{3}|^.{2}$))."), F.lit(1))
+    return messages.withColumn("_trigrams", trigrams)
 
 
 def train_language_model(messages: DataFrame, holdout: float = 0.2, seed: int = 42, features: int = 1 << 14) -> Trained:
@@ -83,7 +81,8 @@ def train_language_model(messages: DataFrame, holdout: float = 0.2, seed: int =
     hashing = HashingTF(inputCol="_trigrams", outputCol="_counts", numFeatures=features, binary=True)
     rows = hashing.transform(_with_text(messages)).select("tweet_id", "lang", "_counts").checkpoint()
     labelled = rows.where(F.col("lang").isin(LANGUAGES))
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed)
+    # A split sorts its rows whenever it is read, so its parts are kept.
+    train, test = (part.checkpoint() for part in labelled.randomSplit([1.0 - holdout, holdout], seed))
     # Each language weighs the same in the fit, however few messages it has.
     counts = {r["lang"]: r["count"] for r in train.groupBy("lang").count().collect()}
     weight = F.lit(1.0)

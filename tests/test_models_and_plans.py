@@ -93,3 +93,8 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, small_dir):
     for df in [wd.word_count(text), stock.price_stats(spark, small_dir), sc.avg_score_by_band_struct(score_lines)]:
         plan = _plan(df)
         assert "partial_" in plan and "Exchange hashpartitioning" in plan
+
+
+def test_trigrams_of_messages(spark):
+    rows = spark.createDataFrame([("Ab 1c!",), ("",), (None,), ("é",)], "text string")
+    assert [r["_trigrams"] for r in md._with_text(rows).collect()] == [[" ab", "ab ", "b c", " c ", "c  "], ["  "], ["  "], [" é "]]
