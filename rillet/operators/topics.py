@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rillet.functions import hashtags
 from rillet.functions.text import simple_upper
 from rillet.operators.components import connected_components
+from rillet.session import run_dir
 
 #: A word of the index: a maximal run of Unicode letters, decimal digits and '_'.
 WORD = "[\\p{L}\\p{Nd}_]+"
@@ -59,26 +60,36 @@ def player_conversations(tweets: DataFrame) -> DataFrame:
     )
 
 
-def write_search_index(tweets: DataFrame, path: str) -> None:
+def write_search_index(tweets: DataFrame, path: str, task_messages: int = 50_000) -> None:
     """Store (word, tweet_id, occurrences, weight) ordered by word; fails if ``path`` exists.
 
     ``weight`` is occurrences x ln(messages with words / messages with this
     word). Files hold ranges of words and their row groups are ordered, so a
     filter on ``word`` skips nearly all of them; a frequent word is spread over
-    several files.
+    several files. Words are taken from the texts once. The counts of words in
+    over a thousandth of the messages, of which there can be few, go to every
+    task, so no task has to hold all messages of a frequent word. There is a
+    task per ``task_messages`` rows, so a task's memory does not grow with them.
     """
+    spark = tweets.sparkSession
     found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
-    messages = tweets.select("tweet_id", found.alias("words")).where(F.size("words") > 0).distinct()
-    postings = (
-        messages.select("tweet_id", F.explode("words").alias("word")).select("tweet_id", simple_upper(F.col("word")).alias("word"))
-        .groupBy("word", "tweet_id").agg(F.count(F.lit(1)).alias("occurrences"))
+    tasks = -(-tweets.count() // task_messages) or 1
+    messages = tweets.select("tweet_id", "text").repartition(tasks, "tweet_id").select("tweet_id", found.alias("words")).where(F.size("words") > 0).distinct()
+    staged = run_dir(spark, "postings")
+    (
+        messages.select("tweet_id", F.posexplode("words").alias("place", "word")).select("tweet_id", "place", simple_upper(F.col("word")).alias("word"))
+        .groupBy("word", "tweet_id").agg(F.count(F.lit(1)).alias("occurrences"), F.count_if(F.col("place") == 0).alias("begun")).write.parquet(staged)
     )
+    postings = spark.read.parquet(staged)
     spread = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    total = messages.select(F.count(F.lit(1))).scalar()
-    weight = F.col("occurrences") * F.ln(total / F.col("n"))
+    # Every message begins with one of its words.
+    total = postings.agg(F.coalesce(F.sum("begun"), F.lit(0))).first()[0]
+    frequent = F.broadcast(spread.where(F.col("n") * 1000 > total))
+    rare = postings.join(frequent, "word", "left_anti").join(spread.where(F.col("n") * 1000 <= total), "word")
+    weight = F.col("occurrences") * F.ln(F.lit(total) / F.col("n"))
     (
-        postings.join(spread, "word").select("word", "tweet_id", "occurrences", weight.alias("weight"))
-        .repartitionByRange("word", "tweet_id").sortWithinPartitions("word", "tweet_id").write.parquet(path)
+        postings.join(frequent, "word").unionByName(rare).select("word", "tweet_id", "occurrences", weight.alias("weight"))
+        .repartitionByRange(tasks, "word", "tweet_id").sortWithinPartitions("word", "tweet_id").write.parquet(path)
     )
 
 

@@ -54,3 +54,15 @@ def test_search_reads_the_index(spark, tmp_path):
     path = str(tmp_path / "index")
     topics.write_search_index(spark.createDataFrame(texts, "tweet_id long, text string"), path)
     assert [(r["tweet_id"], r["occurrences"]) for r in topics.search(spark, path, "SERVE").collect()] == [(1, 2), (2, 1)]
+
+
+def test_search_index_is_the_same_whatever_the_number_of_tasks(spark, tmp_path):
+    rows = [(n, f"common w{n % 7} common") for n in range(40)] + [(1, "common w1 common"), (41, None), (42, "!")]
+    tweets = spark.createDataFrame(rows, "tweet_id long, text string")
+    found = []
+    for name, size in (("one", 1000), ("many", 5)):
+        topics.write_search_index(tweets, str(tmp_path / name), task_messages=size)
+        found.append(sorted(map(tuple, spark.read.parquet(str(tmp_path / name)).collect())))
+    assert found[0] == found[1] and len(found[0]) == 80
+    assert all(row[2:] == (2, 0.0) for row in found[0] if row[0] == "COMMON")
+    assert len(list((tmp_path / "many").glob("*.parquet"))) > 4
