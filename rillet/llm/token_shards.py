@@ -166,13 +166,20 @@ def write_shards(
 
         def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             rows = pa.Table.from_batches(held)
+            held.clear()
+            # The ids stand end to end already: the payload is their buffer, not a copy.
+            ids = rows["ids"].combine_chunks()
+            first, last = np.frombuffer(ids.buffers()[1], np.int32)[[ids.offset, ids.offset + len(ids)]].tolist()
+            payload = pa.Array.from_buffers(pa.binary(), 1, [None, pa.array([0, last - first], pa.int32()).buffers()[1], ids.buffers()[2].slice(first, last - first)])
             return pa.record_batch(
                 [rows["shard"][:1].combine_chunks(), rows["slot"][:1].combine_chunks(), pa.array([2 * length], pa.int32()),
-                 pa.array([b"".join(rows["ids"].to_pylist())], pa.binary()), pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                 payload, pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
                  pa.array([rows["part"].to_pylist()], pa.list_(pa.int32())), pa.array([rows["n_tokens"].to_pylist()], pa.list_(pa.int32()))],
                 names=names,
             )
 
+        # All texts are encoded by now, so their pieces need no memory any more.
+        shared_encoder.cache_clear()
         held: list[pa.RecordBatch] = []
         for batch in batches:
             shard = batch.column(0).to_numpy()
