@@ -39,15 +39,17 @@ def windows(lines: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray,
     return inputs, targets, scored, where
 
 
-def _sums_by_id(at: np.ndarray, parts: tuple[np.ndarray, ...], ids: int) -> list[np.ndarray]:
-    """For each part, the sum of its rows by the id that ``at`` gives them."""
-    widths = [part.shape[-1] for part in parts]
-    order = np.argsort(at.ravel().astype(np.uint16) if ids < 1 << 16 else at.ravel(), kind="stable")
-    found, first = np.unique(at.ravel()[order], return_index=True)
-    rows = np.concatenate([part.reshape(-1, width) for part, width in zip(parts, widths, strict=True)], axis=1)
-    sums = np.zeros((ids, sum(widths)), np.float32)
-    sums[found] = np.add.reduceat(rows[order], first, axis=0)
-    return np.split(sums, np.cumsum(widths)[:-1], axis=1)
+def _sums_by_id(at: np.ndarray, rows: np.ndarray, ids: int) -> np.ndarray:
+    """The sum of the rows by the id that ``at`` gives them; rows have an even width."""
+    at = at.ravel().astype(np.uint16) if ids < 1 << 16 else at.ravel()
+    order = np.argsort(at, kind="stable")
+    at = at.take(order)
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    sums = np.zeros((ids, rows.shape[-1]), np.float32)
+    # Seen as complex numbers, two columns are added at a time.
+    pairs = rows.reshape(-1, rows.shape[-1]).take(order, axis=0).view(np.complex64)
+    sums[at.take(first)] = np.add.reduceat(pairs, first, axis=0).view(np.float32)
+    return sums
 
 
 class Attention:
@@ -75,21 +77,8 @@ class Attention:
         }
         self.mask = np.where(np.arange(2 * STEP)[None] <= np.arange(STEP)[:, None] + STEP, 0, -1e4).astype(np.float32)
 
-    def _attend(self, inputs: np.ndarray, block: np.ndarray) -> tuple:
-        w = self.w
-        seen, own = np.concatenate([inputs[block - 1], inputs[block]], axis=1), inputs[block]
-        query, key, value = w["query"][own], w["key"][seen], w["value"][seen]
-        weight = query @ key.transpose(0, 2, 1)
-        weight += w["distance"] + self.mask
-        weight += np.where(seen == _PAD, np.float32(-1e4), np.float32(0))[:, None]
-        np.exp(np.minimum(weight, 30, out=weight), out=weight)
-        weight /= weight.sum(axis=2, keepdims=True) + np.float32(1e-9)
-        found = (weight @ value).reshape(-1, value.shape[2])
-        state = np.tanh(w["self"][own.ravel()] + found @ w["mix"])
-        return seen, own, query, key, value, weight, found, state
-
     def _states(self, inputs: np.ndarray, block: np.ndarray, pooled: np.ndarray) -> np.ndarray:
-        """The hidden states that ``_attend`` gives, without what only training needs.
+        """The hidden state after each id of the blocks.
 
         ``pooled`` holds the values and a last column of ones, all 0 for padding,
         so one product gives the weighted sum and the sum of the weights.
@@ -139,49 +128,87 @@ class Attention:
 
     def _slopes(self, inputs: np.ndarray, targets: np.ndarray, block: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean loss over the blocks' targets."""
-        w, ids = self.w, len(self.of)
-        seen, own, query, key, value, weight, found, state = self._attend(inputs, block)
+        w, ids, own = self.w, len(self.of), inputs[block]
+        size, hidden = w["mix"].shape
+        seen = np.concatenate([inputs[block - 1], own], axis=1)
+        query, key, value = w["query"].take(own, axis=0), w["key"].take(seen, axis=0), w["value"].take(seen, axis=0)
+        weight = query @ key.transpose(0, 2, 1)
+        weight += w["distance"] + self.mask
+        np.exp(np.minimum(weight, 30, out=weight), out=weight)
+        weight *= (seen != _PAD).astype(np.float32)[:, None]
+        weight *= (1 / (weight @ np.ones(2 * STEP, np.float32) + np.float32(1e-9)))[:, :, None]
+        found = weight @ value
+        state = found.reshape(-1, size) @ w["mix"]
+        state += w["self"].take(own.ravel(), axis=0)
+        np.tanh(state, out=state)
+
+        # Targets of one class stand together from here on, so each class is one slice.
+        # The last column of ``full`` is 1 and meets the biases.
         target = targets[block].ravel()
-        real = (target != _PAD).astype(np.float32)[:, None] / max(1, int((target != _PAD).sum()))
-        kind = self.of[target]
+        order = np.argsort(self.of.astype(np.uint16).take(target), kind="stable")
+        target, full = target.take(order), np.ones((len(order), hidden + 1), np.float32)
+        full[:, :hidden] = state.take(order, axis=0)
+        state = full[:, :hidden]
+        kind, place = self.of.take(target), self.place.take(target)
+        real = (target != _PAD).astype(np.float32)
+        real /= max(1, int(real.sum()))
 
         def error(logits: np.ndarray, right: np.ndarray, scale: np.ndarray) -> np.ndarray:
-            logits -= logits.max(axis=1, keepdims=True)
-            chance = np.exp(logits, out=logits)
-            chance *= scale / chance.sum(axis=1, keepdims=True)
-            chance[np.arange(len(right)), right] -= scale[:, 0]
+            chance = np.exp(np.minimum(logits, 80, out=logits), out=logits)
+            chance *= (scale / (chance @ np.ones(chance.shape[1], np.float32)))[:, None]
+            chance.ravel()[np.arange(0, chance.size, chance.shape[1]) + right] -= scale
             return chance
 
-        off = error(state @ w["class"] + w["class_bias"], kind, real)
-        slope = {"class": state.T @ off, "class_bias": off.sum(0), "member": np.zeros_like(w["member"]), "member_bias": np.zeros_like(w["member_bias"])}
+        off = error(full @ np.vstack([w["class"], w["class_bias"]]), kind, real)
+        slope = {"class": full.T @ off}
         back = off @ w["class"].T
-        # Targets of one class stand together, so each class is one slice.
-        order = np.argsort(kind.astype(np.uint16), kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(len(self.members) + 1)).tolist()
-        states, places, scale, inner = state[order], self.place[target[order]], real[order], np.zeros_like(back)
+        tables = np.column_stack([w["member"], w["member_bias"]])
+        slopes = np.zeros_like(tables)
+        cuts = np.searchsorted(kind, np.arange(len(self.members) + 1)).tolist()
         for members, a, b in zip(self.members, cuts, cuts[1:]):
             if a < b and len(members) > 1:
-                table = w["member"][members]
-                off = error(states[a:b] @ table.T + w["member_bias"][members], places[a:b], scale[a:b])
-                slope["member"][members], slope["member_bias"][members] = off.T @ states[a:b], off.sum(0)
-                inner[a:b] = off @ table
-        back[order] += inner
+                table, rows = tables.take(members, axis=0), full[a:b]
+                off = error(rows @ table.T, place[a:b], real[a:b])
+                slopes[members] = off.T @ rows
+                back[a:b] += off @ table[:, :hidden]
+        slope |= {"class": slope["class"][:hidden], "class_bias": slope["class"][hidden], "member": slopes[:, :hidden], "member_bias": slopes[:, hidden]}
         back *= 1 - state * state
-        slope["mix"] = found.T @ back
-        pooled = (back @ w["mix"].T).reshape(*own.shape, -1)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        back = back.take(places, axis=0)
+
+        slope["mix"] = found.reshape(-1, size).T @ back
+        pooled = (back @ w["mix"].T).reshape(found.shape)
         pull = pooled @ value.transpose(0, 2, 1)
-        pull = weight * (pull - (pull * weight).sum(axis=2, keepdims=True))
-        slope["self"], slope["query"] = _sums_by_id(own, (back, pull @ key), ids)
-        slope["value"], slope["key"] = _sums_by_id(seen, (weight.transpose(0, 2, 1) @ pooled, pull.transpose(0, 2, 1) @ query), ids)
+        # The mean pull under the weights is the pull of the weighted sum.
+        pull -= np.einsum("bij,bij->bi", pooled, found)[:, :, None]
+        pull *= weight
+        rows = np.empty((*own.shape, hidden + size), np.float32)
+        rows[..., :hidden] = back.reshape(*own.shape, hidden)
+        np.matmul(pull, key, out=rows[..., hidden:])
+        slope["self"], slope["query"] = np.split(_sums_by_id(own, rows, ids), [hidden], axis=1)
+        rows = np.empty((*seen.shape, 2 * size), np.float32)
+        np.matmul(weight.transpose(0, 2, 1), pooled, out=rows[..., :size])
+        np.matmul(pull.transpose(0, 2, 1), query, out=rows[..., size:])
+        slope["value"], slope["key"] = np.split(_sums_by_id(seen, rows, ids), [size], axis=1)
         return slope | {"distance": pull.sum(axis=0)}
 
     def _adam(self, slopes: dict[str, np.ndarray], moments: dict[str, tuple], step: int, rate: float) -> None:
         """One step of Adam; ``moments`` carries its running means from step to step."""
+        size, scale = np.float32(rate / (1 - 0.9**step)), np.float32(1 / (1 - 0.98**step))
         for k, g in slopes.items():
-            first, second = moments.get(k, (np.float32(0), np.float32(0)))
-            first, second = moments[k] = (0.9 * first + 0.1 * g).astype(np.float32), (0.98 * second + 0.02 * g * g).astype(np.float32)
-            size = rate / (1 - 0.9**step)
-            self.w[k] -= (size * first / (np.sqrt(second / (1 - 0.98**step)) + 1e-7)).astype(np.float32)
+            first, second = moments.setdefault(k, (np.zeros_like(self.w[k]), np.zeros_like(self.w[k])))
+            first *= np.float32(0.9)
+            first += np.float32(0.1) * g
+            second *= np.float32(0.98)
+            square = g * g
+            square *= np.float32(0.02)
+            second += square
+            np.sqrt(np.multiply(second, scale, out=square), out=square)
+            square += np.float32(1e-7)
+            np.divide(first, square, out=square)
+            square *= size
+            self.w[k] -= square
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, blocks: np.ndarray, steps: int, rate: float = 0.03, batch: int = 256, seed: int = 4) -> None:
         """Adam over random windows, with a step size that falls from ``rate``."""

@@ -28,6 +28,7 @@ from .token_shards import PieceEncoder, read_ranks
 from .words import map_documents, texts
 
 _END, _RARE, _FIRST = 1, 2, 3
+_STOP = b"\n"  # stands for the end of a text among its words, which hold no white space
 _COMMON = 2**19
 
 
@@ -69,23 +70,37 @@ class LanguageModel:
 class _Subwords(dict):
     """Rows of words: where their ids stand in ``flat``, how many, hash, count if common, else -1, and rare share.
 
-    The new words of a text are encoded together. The table forgets its words
-    once it holds more than ``limit`` of them.
+    The new words of many texts are encoded together. The table forgets its words
+    once it holds more than ``limit`` of them. Row 0 is the end of a text.
     """
 
     def __init__(self, model: LanguageModel, limit: int = 600_000) -> None:
         super().__init__()
-        self.model, self.encode, self.limit = model, shared_pieces(model.ranks).encode_ordinary, limit
+        self.model, self.encode, self.limit = model, shared_pieces(model.ranks).encode_to_numpy, limit
         self.flat, self.used = np.zeros(1 << 20, np.int32), 0
         self.columns = [np.zeros(1 << 16, kind) for kind in (np.int64, np.int64, np.int64, np.int64, np.float64)]
+        self._start()
+
+    def _start(self) -> None:
+        self.clear()
+        self.new: list[bytes] = []
+        self[_STOP], self.flat[0], self.used = 0, _END, 1
+        for column, value in zip(self.columns, (0, 1, 0, self.model.documents, 0.0), strict=True):
+            column[0] = value
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        row = self[word] = len(self)
+        return row
 
     def _add(self, words: list[bytes]) -> None:
-        pieces = np.array(self.encode(" " + b" ".join(words).decode("utf-8", "replace")), np.int64)
+        """Fill the last rows, which belong to these words."""
+        pieces = self.encode(" " + b" ".join(words).decode("utf-8", "replace")).astype(np.int64)
         first = np.flatnonzero(self.model.spaced[pieces])
         if len(first) != len(words):  # odd white space inside words can blur where they start
             each = [self.encode(" " + w.decode("utf-8", "replace")) for w in words]
             pieces, first = np.concatenate(each).astype(np.int64), np.cumsum([0, *map(len, each[:-1])])
-        at, end = len(self), len(self) + len(words)
+        at, end = len(self) - len(words), len(self)
         while end > len(self.columns[0]):
             self.columns = [np.concatenate([c, np.zeros_like(c)]) for c in self.columns]
         while self.used + len(pieces) > len(self.flat):
@@ -97,25 +112,54 @@ class _Subwords(dict):
         for column, value in zip(self.columns, values, strict=True):
             column[at:end] = value
         self.used += len(pieces)
-        self.update(zip(words, range(at, end), strict=True))
 
     def rows(self, words: list[bytes]) -> np.ndarray:
         if len(self) > self.limit:
-            self.clear()
-            self.used = 0
-        found = list(map(self.get, words))
-        if None in found:
-            self._add(list(dict.fromkeys(w for w, row in zip(words, found, strict=True) if row is None)))
-            found = map(self.__getitem__, words)
-        return np.fromiter(found, np.int64, len(words))
-
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, ...]:
-        """The ids of a text with the end id, the ids per word, and the words' hashes, counts and rare shares."""
+            self._start()
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.new:
+            self._add(self.new)
+            self.new = []
+        return found
+
+    def of(self, lines: list[bytes]) -> tuple[np.ndarray, ...]:
+        """All texts in a row, each with its end as a last word: the words per text, the ids, and the words' number of ids, hashes, counts and rare shares."""
+        words, sizes = [], np.zeros(len(lines), np.int64)
+        for i, line in enumerate(lines):
+            before = len(words)
+            words += line.lower().split()
+            words.append(_STOP)
+            sizes[i] = len(words) - before
         rows = self.rows(words)
-        start, length, key, count, rare = (c[rows] for c in self.columns)
-        before = np.cumsum(length) - length
-        line = self.flat[np.repeat(start - before, length) + np.arange(length.sum())]
-        return np.append(line, _END), np.append(length, 1), key, count, rare
+        start, length, key, count, rare = (c.take(rows) for c in self.columns)
+        start -= np.cumsum(length) - length
+        ids = np.repeat(start, length)
+        ids += np.arange(len(ids))
+        return sizes, self.flat.take(ids), length, key, count, rare
+
+    def ids(self, lines: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text with the end id."""
+        sizes, ids, length, *_ = self.of(lines)
+        return _cut(ids, np.add.reduceat(length, np.cumsum(sizes) - sizes)) if lines else []
+
+
+def _cut(row: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    ends = np.cumsum(sizes).tolist()
+    return [row[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def _portions(batches: Iterable[pa.RecordBatch], size: int = 1_000_000) -> Iterator[list[bytes]]:
+    """The texts of all batches in portions of about ``size`` bytes."""
+    held, used = [], 0
+    for batch in batches:
+        for text in texts(batch):
+            held.append(text)
+            used += len(text)
+            if used > size:
+                yield held
+                held, used = [], 0
+    if held:
+        yield held
 
 
 @functools.lru_cache(maxsize=1)
@@ -156,7 +200,7 @@ def _first_training(docs: DataFrame, model: LanguageModel, steps: int) -> Attent
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, table = copy.deepcopy(shared.value.network), shared_subwords(shared.value)
-        lines = [table.of(text.lower().split())[0] for batch in batches for text in texts(batch)]
+        lines = [ids for portion in _portions(batches) for ids in table.ids(portion)]
         if lines:
             own.train(*windows(lines, _END)[:3], steps)
             yield _weights(own, 1)
@@ -173,10 +217,10 @@ def _trained_on_all(docs: DataFrame, model: LanguageModel) -> Attention:
 
         def portions() -> Iterator[list[np.ndarray]]:
             lines, size = [], 0
-            for batch in batches:
-                for text in texts(batch):
-                    lines.append(table.of(text.lower().split())[0])
-                    size += len(lines[-1])
+            for held in _portions(batches):
+                for ids in table.ids(held):
+                    lines.append(ids)
+                    size += len(ids)
                     if size > 500_000:
                         yield lines
                         lines, size = [], 0
@@ -242,24 +286,24 @@ def fit_language_model(
     return replace(model, network=_trained_on_all(docs, model))
 
 
-def _score_texts(model: LanguageModel, table: _Subwords, lines: list[bytes]) -> Iterator[tuple]:
-    """Per text: tokens, common ones known, their log count, the score without rare words' counts, and the rare words."""
-    parts = [table.of(line.split()) for line in (t.lower() for t in lines)]
-    inputs, targets, blocks, where = windows([p[0] for p in parts], _END)
-    log, start = (x.ravel()[where].astype(np.float64) for x in model.network.score(inputs, targets, blocks))
-    at = 0
-    for line, lengths, key, count, rare in parts:
-        here, at = slice(at, at + len(line)), at + len(line)
-        first = np.cumsum(lengths) - lengths
-        begin = start[here][first]
-        word = np.add.reduceat(log[here], first) - begin
-        word[:-1] += begin[1:] + rare
-        count = np.append(count, model.documents)
-        share = np.where(count > 0, count, 0) / max(model.tokens, 1)
-        score = np.log10(model.prior * share + (1 - model.prior) * np.exp(np.maximum(word, -600)))
-        score = np.where((share > 0) | (word > -600), score, np.log10(1 - model.prior) + word / np.log(10))
-        new = np.flatnonzero(count < 0)
-        yield len(count), int((count > 0).sum()), float(np.log10(np.maximum(count, 0) + 1.0).sum()), float(score.sum()), key[new], word[new]
+def _score_texts(model: LanguageModel, table: _Subwords, lines: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Per text: tokens, common ones known, their log count, the score without rare words' counts, and the number of rare words; then those words."""
+    sizes, ids, lengths, key, count, rare = table.of(lines)
+    last, first = np.cumsum(sizes) - 1, np.cumsum(lengths) - lengths
+    texts_at = last + 1 - sizes
+    inputs, targets, blocks, where = windows(_cut(ids, np.add.reduceat(lengths, texts_at)), _END)
+    log, start = (x.ravel().take(where) for x in model.network.score(inputs, targets, blocks))
+    begin = start.take(first).astype(np.float64)
+    # A word ends where another or the end of the text may start.
+    after = np.append(begin[1:], 0) + rare
+    after[last] = 0
+    word = np.add.reduceat(log.astype(np.float64), first) - begin + after
+    share = np.maximum(count, 0) / max(model.tokens, 1)
+    score = np.log10(model.prior * share + (1 - model.prior) * np.exp(np.maximum(word, -600)))
+    score = np.where((share > 0) | (word > -600), score, np.log10(1 - model.prior) + word / np.log(10))
+    new = np.flatnonzero(count < 0)
+    known, logs, scores = (np.add.reduceat(x, texts_at) for x in ((count > 0).astype(np.int64), np.log10(np.maximum(count, 0) + 1.0), score))
+    return sizes, known, logs, scores, np.diff(np.searchsorted(new, np.append(texts_at, len(count)))), key[new], word[new]
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
@@ -277,22 +321,14 @@ def score_documents(docs: DataFrame, model: LanguageModel, counts: DataFrame) ->
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, row = shared_subwords(shared.value), TaskContext.get().partitionId() << 33
         for batch in batches:
-            held, size, found = [], 0, []
-            for text in texts(batch):
-                held.append(text)
-                size += len(text)
-                if size > 1_000_000:
-                    found += _score_texts(shared.value, table, held)
-                    held, size = [], 0
-            found += _score_texts(shared.value, table, held) if held else []
-            tokens, known, logs, scores, rare, chance = zip(*found, strict=True) if found else [()] * 6
-            offsets = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*x, np.zeros(0, kind)]).astype(kind))) for x, kind in ((rare, np.int64), (chance, np.float32))]
-            yield pa.record_batch(
-                [pa.array(np.arange(row, row + len(found))), batch.column(0), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(logs, pa.float64()), pa.array(scores, pa.float64()), *lists], names=names,
-            )
-            row += len(found)
+            found = [_score_texts(shared.value, table, lines) for lines in _portions([batch])]
+            if not found:
+                continue
+            tokens, known, logs, scores, new, rare, chance = map(np.concatenate, zip(*found, strict=True))
+            offsets = pa.array(np.append(0, np.cumsum(new)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (rare, chance.astype(np.float32))]
+            yield pa.record_batch([pa.array(np.arange(row, row + len(tokens))), batch.column(0), *map(pa.array, (tokens, known, logs, scores)), *lists], names=names)
+            row += len(tokens)
 
     kinds = ("long", "long", "long", "long", "double", "double", "array<long>", "array<float>")
     scored = map_documents(docs, work, ", ".join(map(" ".join, zip(names, kinds, strict=True)))).checkpoint()

@@ -310,3 +310,20 @@ def test_language_model_learns_from_every_text(spark):
     for changed in (0, 39):
         other = [" ".join(reversed(line.split())) if n == changed else line for n, line in enumerate(lines)]
         assert not np.array_equal(plain, weights(other))
+
+
+def test_language_model_encodes_the_new_words_of_many_texts_together():
+    ranks = token_shards.read_ranks()
+    encoding = language_model.shared_pieces(ranks)
+    size = encoding.max_token_value + 1
+    spaced = np.array([encoding.decode_single_token_bytes(i)[:1] == b" " for i in range(size)])
+    model = language_model.LanguageModel(None, np.arange(size, dtype=np.int32), np.zeros(size), spaced, ranks, {}, 9, 3, 0.2)
+    table, calls = language_model._Subwords(model), []
+    encode = table.encode
+    table.encode = lambda text: calls.append(text) or encode(text)
+    lines = [b"Red stone", b"", b" \t", b"blue  river\nred", b"stone"]
+    found = table.ids(lines)
+    assert len(calls) == 1
+    for line, ids in zip(lines, found, strict=True):
+        words = line.decode().lower().split()
+        assert ids.tolist() == [*(i for w in words for i in encoding.encode_ordinary(f" {w}")), 1]
